@@ -11,7 +11,21 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_lake.plans import gold, silver
+from commerce_lake.plans import (
+    baskets,
+    customers,
+    delivery,
+    geo,
+    gold,
+    insights,
+    models,
+    quality,
+    reviews,
+    sales,
+    silver,
+    sketches,
+)
+from commerce_lake.schemas import RAW_TABLES
 from commerce_lake.sources import read_raw
 
 
@@ -58,6 +72,14 @@ class Lake:
             self.raw("customers"), self.raw("order_headers"), self.raw("order_payments")
         )
 
+    @cached_property
+    def unique_customers(self) -> DataFrame:
+        return silver.unique_customers(self.raw("customers"))
+
+    @cached_property
+    def unique_sellers(self) -> DataFrame:
+        return silver.unique_sellers(self.raw("sellers"))
+
     @cached_property
     def located_orders(self) -> DataFrame:
         return gold.located_orders(self.orders, self.profile)
@@ -66,10 +88,32 @@ class Lake:
     def category_sales(self) -> DataFrame:
         return gold.category_sales(self.items, self.products, self.orders, self.profile)
 
+    @cached_property
+    def category_units(self) -> DataFrame:
+        """category_sales without its final sort, for further aggregation."""
+        return gold.category_sales(self.items, self.products, self.orders, self.profile, ordered=False)
+
     @cached_property
     def payment_mix(self) -> DataFrame:
         return gold.payment_mix(self.payments, self.orders, self.profile)
 
+    @cached_property
+    def payment_counts(self) -> DataFrame:
+        """payment_mix without its final sort, for further aggregation."""
+        return gold.payment_mix(self.payments, self.orders, self.profile, ordered=False)
+
+    @cached_property
+    def zip_centroids(self) -> DataFrame:
+        return geo.zip_centroids(self.raw("geolocation"))
+
+    @cached_property
+    def rfm(self) -> DataFrame:
+        return customers.rfm_values(self.orders, self.profile, self.payments)
+
+    @cached_property
+    def copurchase_pairs(self) -> DataFrame:
+        return baskets.category_copurchase_pairs(self.items, self.products)
+
 
 # Silver ---------------------------------------------------------------------
 
@@ -167,3 +211,320 @@ def delivery_status_mix(spark: SparkSession, root: str) -> DataFrame:
     """Status-based on-time, late and early shares by location and month."""
     lake = Lake(spark, root)
     return gold.delivery_status_mix(lake.orders, lake.profile)
+
+
+# Dashboards -----------------------------------------------------------------
+
+
+def top_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Three best-selling categories per customer region."""
+    return insights.top_categories(Lake(spark, root).category_units)
+
+
+def regional_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, units, revenue and mean price and freight per region and month."""
+    lake = Lake(spark, root)
+    return insights.regional_sales(lake.items, lake.orders, lake.profile)
+
+
+def delivery_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    """Date-based early, on-time and late deliveries by location and month."""
+    lake = Lake(spark, root)
+    return insights.delivery_punctuality(lake.orders, lake.profile)
+
+
+def payment_preferences(spark: SparkSession, root: str) -> DataFrame:
+    """Count, share and rank of payment methods per region."""
+    return insights.payment_preferences(Lake(spark, root).payment_counts)
+
+
+def review_score_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean review score and five-star share per region."""
+    lake = Lake(spark, root)
+    return insights.review_score_trend(lake.reviews, lake.orders, lake.profile)
+
+
+def category_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per state, per region and in total."""
+    return insights.category_rollup(Lake(spark, root).category_units)
+
+
+def region_category_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold over every combination of region, category and year."""
+    return insights.region_category_cube(Lake(spark, root).category_units)
+
+
+def payment_method_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Payment parts per purchase month, one column per method."""
+    lake = Lake(spark, root)
+    return insights.payment_method_pivot(lake.payments, lake.orders)
+
+
+def top_sellers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Five sellers with the most revenue from each customer state."""
+    lake = Lake(spark, root)
+    return insights.top_sellers_by_state(lake.items, lake.orders, lake.profile)
+
+
+def order_value_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Mean order value by customer location and purchase month."""
+    lake = Lake(spark, root)
+    return insights.order_value_by_location(lake.items, lake.located_orders)
+
+
+# Sellers, products, payments -------------------------------------------------
+
+
+def seller_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Seller scorecard: units, orders, revenue, review score, late share."""
+    lake = Lake(spark, root)
+    return sales.seller_performance(lake.sellers, lake.items, lake.orders, lake.reviews)
+
+
+def seller_customer_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Items and mean freight from seller state to customer state."""
+    lake = Lake(spark, root)
+    return sales.seller_customer_flows(lake.items, lake.sellers, lake.orders, lake.profile)
+
+
+def shipping_deadline_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Items handed to the carrier after the seller's deadline, per seller."""
+    lake = Lake(spark, root)
+    return sales.shipping_deadline_breaches(lake.items, lake.orders)
+
+
+def freight_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Price, freight and freight share per product category."""
+    lake = Lake(spark, root)
+    return sales.freight_share_by_category(lake.items, lake.products)
+
+
+def monthly_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Item revenue per month and its change against the previous month."""
+    lake = Lake(spark, root)
+    return sales.monthly_revenue_growth(lake.items, lake.orders)
+
+
+def top_products_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Ten best-selling products within each category."""
+    lake = Lake(spark, root)
+    return sales.top_products_by_category(lake.items, lake.products)
+
+
+def order_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per number of items and distinct products."""
+    return sales.order_size_distribution(Lake(spark, root).items)
+
+
+def installment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Payment parts and amounts per method and installment count."""
+    return sales.installment_profile(Lake(spark, root).payments)
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose payments differ from their items plus freight."""
+    lake = Lake(spark, root)
+    return sales.reconcile_payments(lake.items, lake.payments)
+
+
+def product_size_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Products, mean weight and size classes per category."""
+    return sales.product_size_mix(Lake(spark, root).products)
+
+
+def translated_products(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned products with their English category name."""
+    lake = Lake(spark, root)
+    return sales.translated_products(lake.products, lake.raw("product_category_translation"))
+
+
+# Customers -------------------------------------------------------------------
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly first-purchase cohorts and their repeat-purchase shares."""
+    lake = Lake(spark, root)
+    return customers.cohort_retention(lake.orders, lake.profile)
+
+
+def repeat_buyer_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers and repeat buyers per customer state."""
+    lake = Lake(spark, root)
+    return customers.repeat_buyer_rate_by_state(lake.orders, lake.profile)
+
+
+def rfm_values(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value per person."""
+    return Lake(spark, root).rfm
+
+
+def customer_identity_map(spark: SparkSession, root: str) -> DataFrame:
+    """Customer records, states and orders per person."""
+    lake = Lake(spark, root)
+    return customers.customer_identity_map(lake.orders, lake.profile)
+
+
+# Delivery and reviews --------------------------------------------------------
+
+
+def delivery_delay_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per delivery delay in days."""
+    return delivery.delivery_delay_histogram(Lake(spark, root).orders)
+
+
+def review_score_by_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Mean review score per delivery delay band."""
+    lake = Lake(spark, root)
+    return delivery.review_score_by_delay(lake.reviews, lake.orders)
+
+
+def approval_latency_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and median approval minutes per purchase month."""
+    return delivery.approval_latency_by_month(Lake(spark, root).orders)
+
+
+def canceled_share_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Share of canceled or unavailable order rows per month."""
+    return delivery.canceled_share_by_month(Lake(spark, root).orders)
+
+
+def carrier_handoff_time(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and median hours to carrier hand-off per seller."""
+    lake = Lake(spark, root)
+    return delivery.carrier_handoff_time(lake.items, lake.orders)
+
+
+def review_response_time(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and median review answer hours per month."""
+    return delivery.review_response_time(Lake(spark, root).raw("order_reviews"))
+
+
+def review_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word frequencies of review comments per score."""
+    return reviews.review_word_counts(Lake(spark, root).raw("order_reviews"))
+
+
+def duplicate_review_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Review ids filed against more than one order."""
+    return reviews.duplicate_review_ids(Lake(spark, root).reviews)
+
+
+# Data quality ----------------------------------------------------------------
+
+
+def orphan_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose reference points nowhere, per relation."""
+    return quality.orphan_report(Lake(spark, root).raw)
+
+
+def raw_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL, NaN, distinct and repeat counts per raw column."""
+    lake = Lake(spark, root)
+    return quality.raw_quality_profile({name: lake.raw(name) for name in RAW_TABLES})
+
+
+def quarantine_invalid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order rows that fail validation, with their reasons."""
+    lake = Lake(spark, root)
+    return quality.quarantine_invalid_orders(lake.raw("order_headers"), lake.raw("customers"))
+
+
+def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes between re-sent rows of the same order."""
+    return quality.order_status_transitions(Lake(spark, root).raw("order_headers"))
+
+
+def late_order_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows arriving more than a day behind newer orders."""
+    return quality.late_order_arrivals(Lake(spark, root).raw("order_headers"))
+
+
+# Geography and baskets -------------------------------------------------------
+
+
+def zip_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """One centre point per zip prefix."""
+    return Lake(spark, root).zip_centroids
+
+
+def customer_seller_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Customer-to-seller distances per customer state."""
+    lake = Lake(spark, root)
+    return geo.customer_seller_distance(
+        lake.items, lake.orders, lake.unique_customers, lake.profile, lake.unique_sellers, lake.zip_centroids
+    )
+
+
+def category_copurchase_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Category pairs bought together in one order."""
+    return Lake(spark, root).copurchase_pairs
+
+
+def frequent_category_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Category sets bought together in at least 0.1% of orders."""
+    lake = Lake(spark, root)
+    return baskets.frequent_category_sets(lake.items, lake.products)
+
+
+def category_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of categories on the co-purchase graph."""
+    return baskets.category_pagerank(Lake(spark, root).copurchase_pairs)
+
+
+# Sketches and samples --------------------------------------------------------
+
+
+def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct persons per state and month."""
+    lake = Lake(spark, root)
+    return sketches.approx_distinct_buyers(lake.located_orders, lake.profile)
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate price percentiles per category."""
+    lake = Lake(spark, root)
+    return sketches.approx_price_quantiles(lake.items, lake.products)
+
+
+def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers holding more than 1% of item rows."""
+    return sketches.approx_top_sellers(Lake(spark, root).items)
+
+
+def sample_orders_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """About 1% of located orders of every state."""
+    return sketches.sample_orders_by_state(Lake(spark, root).located_orders)
+
+
+# Models ----------------------------------------------------------------------
+
+
+def review_score_model(spark: SparkSession, root: str) -> DataFrame:
+    """Low-review probability per labelled order."""
+    lake = Lake(spark, root)
+    return models.review_score_model(lake.reviews, lake.orders, lake.items)
+
+
+def review_text_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Low-score probability of review comments from their text."""
+    return models.review_text_classifier(Lake(spark, root).raw("order_reviews"))
+
+
+def delivery_days_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted delivery days for open orders."""
+    lake = Lake(spark, root)
+    distances = geo.order_distances(
+        lake.items, lake.orders, lake.unique_customers, lake.unique_sellers, lake.zip_centroids
+    )
+    return models.delivery_days_model(lake.orders, lake.items, lake.profile, lake.sellers, distances)
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """RFM segments of persons."""
+    return models.customer_segments(Lake(spark, root).rfm)
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Product recommendations per person."""
+    lake = Lake(spark, root)
+    return models.product_recommendations(lake.items, lake.orders, lake.profile)

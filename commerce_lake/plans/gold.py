@@ -97,9 +97,16 @@ def ticket_by_location(items: DataFrame, orders: DataFrame, profile: DataFrame)
 
 
 def category_sales(
-    items: DataFrame, products: DataFrame, orders: DataFrame, profile: DataFrame
+    items: DataFrame,
+    products: DataFrame,
+    orders: DataFrame,
+    profile: DataFrame,
+    ordered: bool = True,
 ) -> DataFrame:
-    """Item units per product category, largest first; items of unknown products drop out."""
+    """Item units per product category, largest first; items of unknown products drop out.
+
+    ``ordered=False`` skips the final sort for callers that aggregate further.
+    """
     with_category = items.select("order_id", "product_id").join(
         products.select("product_id", "product_category_name"), "product_id"
     )
@@ -107,7 +114,7 @@ def category_sales(
         located(with_category, orders, profile),
         ["product_category_name"],
         {"units_sold": F.count(F.lit(1))},
-        largest_first="units_sold",
+        largest_first="units_sold" if ordered else None,
     )
 
 
@@ -125,13 +132,15 @@ def orders_by_location(orders: DataFrame, profile: DataFrame) -> DataFrame:
     return mart(located_periods(orders, profile), [], {"order_count": F.count(F.lit(1))})
 
 
-def payment_mix(payments: DataFrame, orders: DataFrame, profile: DataFrame) -> DataFrame:
-    """Payment parts per method, largest first."""
+def payment_mix(
+    payments: DataFrame, orders: DataFrame, profile: DataFrame, ordered: bool = True
+) -> DataFrame:
+    """Payment parts per method, largest first (unsorted with ``ordered=False``)."""
     return mart(
         located(payments.select("order_id", "payment_method"), orders, profile),
         ["payment_method"],
         {"payment_count": F.count(F.lit(1))},
-        largest_first="payment_count",
+        largest_first="payment_count" if ordered else None,
     )
 
 
