@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from commerce_lake.functions import exact_sum, pct_half_up
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def person_orders(orders: DataFrame, profile: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def customer_identity_map(orders: DataFrame, profile: DataFrame) -> DataFrame:
         "customer_unique_id",
         "customer_ids",
         "states",
-        F.coalesce("orders", _ZERO).alias("orders"),
+        F.coalesce("orders", _zero()).alias("orders"),
         "first_purchase",
         "last_purchase",
     )

@@ -15,7 +15,8 @@ from commerce_lake.functions import (
 from commerce_lake.operators import top_k_per_group
 from commerce_lake.plans.gold import located
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def late_orders(orders: DataFrame) -> DataFrame:
@@ -57,8 +58,8 @@ def seller_performance(
             "seller_id",
             "state",
             "region",
-            F.coalesce("items_sold", _ZERO).alias("items_sold"),
-            F.coalesce("order_count", _ZERO).alias("order_count"),
+            F.coalesce("items_sold", _zero()).alias("items_sold"),
+            F.coalesce("order_count", _zero()).alias("order_count"),
             F.coalesce(F.round("_revenue", 2).cast("double"), F.lit(0.0)).alias("revenue"),
             "avg_review_score",
             "late_pct",
