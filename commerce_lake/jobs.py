@@ -25,8 +25,10 @@ from commerce_lake.plans import (
     silver,
     sketches,
 )
+from commerce_lake.plans import layers
 from commerce_lake.schemas import RAW_TABLES
-from commerce_lake.sources import read_raw
+from commerce_lake.session import lake_root
+from commerce_lake.sources import catalog, read_raw
 
 
 class Lake:
@@ -528,3 +530,73 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Product recommendations per person."""
     lake = Lake(spark, root)
     return models.product_recommendations(lake.items, lake.orders, lake.profile)
+
+
+# Lake layers -----------------------------------------------------------------
+
+
+def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the raw tables into bronze Parquet and report their row counts."""
+    return layers.bronze_ingest(spark, root, lake_root(spark, root))
+
+
+def silver_build(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh bronze from the raw drop, then write the silver tables from it."""
+    lake = lake_root(spark, root)
+    layers.bronze_ingest(spark, root, lake)
+    return layers.silver_build(spark, lake)
+
+
+def gold_build(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh bronze and silver, then write the gold marts from silver."""
+    lake = lake_root(spark, root)
+    layers.bronze_ingest(spark, root, lake)
+    layers.silver_build(spark, lake)
+    return layers.gold_build(spark, lake)
+
+
+def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run bronze, silver and gold in order, resuming a stopped run."""
+    return layers.medallion_refresh(spark, root, lake_root(spark, root))
+
+
+def discover_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Describe and register the nine raw datasets of a drop."""
+    return catalog.discover_tables(spark, root, names=RAW_TABLES)
+
+
+# Monthly revenue, orders and mean freight per region, joining a gold mart
+# with the silver tables it summarises.
+REGION_MONTH_SQL = """
+SELECT o.region, o.year, o.month,
+       SUM(o.order_count) AS order_rows,
+       FIRST(r.revenue) AS item_revenue,
+       FIRST(r.avg_freight) AS avg_freight
+FROM gold_orders_by_location o
+LEFT JOIN (
+  SELECT c.region, s.year, s.month,
+         ROUND(SUM(CAST(i.price AS DECIMAL(38, 6))), 2) AS revenue,
+         ROUND(AVG(CAST(i.freight_cost AS DECIMAL(38, 6))), 2) AS avg_freight
+  FROM silver_order_items i
+  JOIN silver_orders s ON i.order_id = s.order_id
+  JOIN silver_customers c ON s.customer_id = c.customer_id
+  GROUP BY c.region, s.year, s.month
+) r ON o.region = r.region AND o.year = r.year AND o.month = r.month
+GROUP BY o.region, o.year, o.month
+"""
+
+
+def register_lake(spark: SparkSession, root: str) -> None:
+    """Register raw (bronze_*), silver_* and gold_* views computed from a raw drop."""
+    lake = Lake(spark, root)
+    views = {f"bronze_{name}": lake.raw(name) for name in RAW_TABLES}
+    frames = layers.silver_frames(lake.raw)
+    views.update({f"silver_{name}": df for name, df in frames.items()})
+    views.update({f"gold_{name}": df for name, df in layers.gold_frames(lambda n: frames[n]).items()})
+    catalog.register_views(views)
+
+
+def query_lake(spark: SparkSession, root: str, sql: str = REGION_MONTH_SQL) -> DataFrame:
+    """Ad-hoc SQL over the registered bronze, silver and gold views of a drop."""
+    register_lake(spark, root)
+    return catalog.query_lake(spark, sql)

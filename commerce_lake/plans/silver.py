@@ -201,13 +201,26 @@ def customer_payment_stats(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def customer_locations(customers: DataFrame) -> DataFrame:
+    """Cleaned location per customer_id: the profile's columns that need no order data."""
+    people = unique_customers(customers)
+    state = F.coalesce(F.col("customer_state"), F.lit(UNKNOWN))
+    return people.select(
+        "customer_id",
+        "customer_unique_id",
+        F.coalesce(F.col("customer_city"), F.lit(UNKNOWN)).alias("city"),
+        state.alias("state"),
+        state_region(state).alias("region"),
+    )
+
+
 def customer_profile(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per customer_id: cleaned location plus raw order and payment statistics.
 
     Statistics come from the raw feeds, so dropped or repeated order rows
     still count; order customer ids unknown to customers give no row.
     """
-    people = unique_customers(customers)
+    located = customer_locations(customers)
     order_stats = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count_if(F.col("order_status") == "delivered").alias("delivered_orders"),
@@ -225,20 +238,19 @@ def customer_profile(customers: DataFrame, orders: DataFrame, payments: DataFram
             *[F.sum(f"_{t}").alias(f"payments_{t}") for t in _PAYMENT_TYPES],
         )
     )
-    state = F.coalesce(F.col("customer_state"), F.lit(UNKNOWN))
     zero = F.lit(0).cast("bigint")
     ticket = F.when(F.coalesce(F.col("_nan"), zero) > 0, F.lit(0.0)).otherwise(
         F.coalesce(half_up_ratio(F.col("_sum"), F.col("_n")), F.lit(0.0))
     )
     return (
-        people.join(order_stats, "customer_id", "left")
+        located.join(order_stats, "customer_id", "left")
         .join(pay_stats, "customer_id", "left")
         .select(
             "customer_id",
             "customer_unique_id",
-            F.coalesce(F.col("customer_city"), F.lit(UNKNOWN)).alias("city"),
-            state.alias("state"),
-            state_region(state).alias("region"),
+            "city",
+            "state",
+            "region",
             F.coalesce("total_orders", zero).alias("total_orders"),
             F.coalesce("delivered_orders", zero).alias("delivered_orders"),
             ticket.alias("average_ticket"),

@@ -1,6 +1,7 @@
 """Readers and writers for the raw, bronze, silver and gold layers."""
 
 from commerce_lake.sources.tables import (
+    path_exists,
     read_csv,
     read_parquet,
     read_raw,
@@ -10,6 +11,7 @@ from commerce_lake.sources.tables import (
 )
 
 __all__ = [
+    "path_exists",
     "read_csv",
     "read_parquet",
     "read_raw",

@@ -19,6 +19,14 @@ from commerce_lake.schemas import RAW_TABLES
 log = logging.getLogger(__name__)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible filesystem."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a raw table inside a data drop."""
     return f"{root.rstrip('/')}/{name}.parquet"
