@@ -29,6 +29,8 @@ from commerce_lake.plans import layers
 from commerce_lake.schemas import RAW_TABLES
 from commerce_lake.session import lake_root
 from commerce_lake.sources import catalog, read_raw
+from commerce_lake.streaming import ingest, merge
+from commerce_lake.streaming import marts as stream_marts
 
 
 class Lake:
@@ -600,3 +602,54 @@ def query_lake(spark: SparkSession, root: str, sql: str = REGION_MONTH_SQL) -> D
     """Ad-hoc SQL over the registered bronze, silver and gold views of a drop."""
     register_lake(spark, root)
     return catalog.query_lake(spark, sql)
+
+
+# Streams ---------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
+    base = f"{lake_root(spark, root)}/streams/{job}"
+    return f"{base}/data", f"{base}/_checkpoint"
+
+
+def stream_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Continuously append the order, item, payment and review feeds to bronze."""
+    data, checkpoint = _stream_dirs(spark, root, "bronze")
+    return ingest.stream_bronze_ingest(spark, root, data, checkpoint)
+
+
+def dedupe_order_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The order feed without exact re-sent rows, first arrivals kept."""
+    data, checkpoint = _stream_dirs(spark, root, "dedupe_orders")
+    return ingest.dedupe_order_stream(spark, root, data, checkpoint)
+
+
+def stream_orders_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Orders-by-location mart kept current from the order feed."""
+    data, checkpoint = _stream_dirs(spark, root, "orders_by_location")
+    return stream_marts.stream_orders_by_location(spark, root, read_raw(spark, root, "customers"), data, checkpoint)
+
+
+def windowed_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly order counts with a one-day watermark."""
+    data, checkpoint = _stream_dirs(spark, root, "hourly_orders")
+    return stream_marts.windowed_order_counts(spark, root, data, checkpoint)
+
+
+def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Running daily orders, items and revenue from the order and item feeds."""
+    data, checkpoint = _stream_dirs(spark, root, "daily_sales")
+    landing = data.rsplit("/", 1)[0] + "/landing"
+    return stream_marts.stream_daily_sales(spark, root, data, landing, checkpoint)
+
+
+def upsert_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Orders merged by order_id from the order feed, latest row winning."""
+    data, checkpoint = _stream_dirs(spark, root, "order_upserts")
+    return merge.upsert_order_status(spark, root, data, checkpoint)
+
+
+def merge_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Item rows merged by key so the table equals a rebuild of silver items."""
+    data, checkpoint = _stream_dirs(spark, root, "item_merges")
+    return merge.merge_order_items(spark, root, data, checkpoint)

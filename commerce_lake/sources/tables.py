@@ -94,12 +94,14 @@ def write_partitioned(
     path: str,
     keys: Sequence[str],
     sort_within: Sequence = (),
+    only_present_partitions: bool = False,
 ) -> int:
     """Replace a dataset partitioned by ``keys``, stale partitions included.
 
     Rows are rebalanced on the partition keys first, so each task writes few
-    files per partition value, and optionally sorted within each file.
-    Returns the rows written.
+    files per partition value, and optionally sorted within each file.  With
+    ``only_present_partitions`` only the partitions that receive rows are
+    replaced and all others are kept.  Returns the rows written.
     """
     keys = list(keys)
     if not keys:
@@ -110,7 +112,7 @@ def write_partitioned(
     observed, obs = _count_while_writing(shaped, f"write:{path}")
     (
         observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic" if only_present_partitions else "static")
         .partitionBy(*keys)
         .parquet(path)
     )
