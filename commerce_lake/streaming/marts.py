@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -132,6 +133,8 @@ DAILY_SALES = StructType(
         StructField("revenue", DoubleType()),
     ]
 )
+# Stored layout: daily rows in one partition per purchase month.
+_DAILY_STORED = StructType(list(DAILY_SALES.fields) + [StructField("year", _I), StructField("month", _I)])
 
 
 def daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -160,8 +163,8 @@ def stream_daily_sales(
 
     Both feeds run through one streaming query, so their micro-batches are
     processed one after another.  Each batch lands its rows, finds the
-    purchase days its order ids touch (among orders landed so far) and
-    recomputes just those days, replacing their partitions of the table.
+    purchase months its order ids touch (among orders landed so far) and
+    recomputes just those months, replacing their partitions of the table.
     """
     order_cols = [f.name for f in ORDER_HEADERS.fields]
     item_cols = [f.name for f in ORDER_ITEMS.fields]
@@ -184,13 +187,12 @@ def stream_daily_sales(
         all_orders = silver.clean_orders(order_log.read(spark).drop("batch_id"))
         all_items = silver.clean_order_items(item_log.read(spark).drop("batch_id"))
         touched_ids = new_orders.select("order_id").unionByName(new_items.select("order_id")).distinct()
-        days = (
-            all_orders.join(touched_ids, "order_id", "left_semi")
-            .select(F.to_date("order_purchase_timestamp").alias("purchase_date"))
-            .distinct()
+        months = all_orders.join(touched_ids, "order_id", "left_semi").select(*gold.PERIOD).distinct()
+        scoped = all_orders.join(F.broadcast(months), gold.PERIOD, "left_semi")
+        fresh = daily_sales(scoped, all_items).select(
+            "*", F.year("purchase_date").alias("year"), F.month("purchase_date").alias("month")
         )
-        fresh = daily_sales(all_orders, all_items).join(days, "purchase_date", "left_semi")
-        write_partitioned(fresh, table_path, ["purchase_date"], only_present_partitions=True)
+        write_partitioned(fresh, table_path, gold.PERIOD, only_present_partitions=True)
 
     query = (
         orders.unionByName(items)
@@ -202,7 +204,7 @@ def stream_daily_sales(
     run_available(query)
     if not path_exists(spark, table_path):
         return spark.createDataFrame([], DAILY_SALES)
-    return read_parquet(spark, table_path, DAILY_SALES)
+    return read_parquet(spark, table_path, _DAILY_STORED).select(*[f.name for f in DAILY_SALES.fields])
 
 
 # Raw tables whose new rows can change gold marts.
@@ -263,13 +265,20 @@ def incremental_gold_refresh(
         raw = {name: log.read(spark).drop("batch_id") for name, log in logs.items()}
         periods = touched_periods(new, raw)
         frames = silver_frames(lambda name: raw[name] if name in raw else spark.createDataFrame([], RAW_TABLES[name]))
-        scoped = dict(frames)
-        scoped["orders"] = frames["orders"].join(periods, gold.PERIOD, "left_semi")
-        for mart, df in gold_frames(lambda name: scoped[name]).items():
-            sort = [F.col(SORTED_MARTS[mart]).desc()] if mart in SORTED_MARTS else []
-            write_partitioned(
-                df, f"{gold_path.rstrip('/')}/{mart}", gold.PERIOD, sort_within=sort, only_present_partitions=True
-            )
+        # The touched months' silver rows feed all seven marts: keep them
+        # for the batch instead of recomputing the cleaning seven times.
+        scoped = {name: df for name, df in frames.items() if name != "sellers"}
+        scoped["orders"] = frames["orders"].join(F.broadcast(periods), gold.PERIOD, "left_semi")
+        scoped = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in scoped.items()}
+        try:
+            for mart, df in gold_frames(lambda name: scoped[name]).items():
+                sort = [F.col(SORTED_MARTS[mart]).desc()] if mart in SORTED_MARTS else []
+                write_partitioned(
+                    df, f"{gold_path.rstrip('/')}/{mart}", gold.PERIOD, sort_within=sort, only_present_partitions=True
+                )
+        finally:
+            for df in scoped.values():
+                df.unpersist()
     parts = []
     for mart in gold.MARTS:
         path = f"{gold_path.rstrip('/')}/{mart}"
