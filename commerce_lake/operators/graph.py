@@ -11,38 +11,42 @@ from commerce_lake.session import cut_lineage
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_iterations: int = 200,
+    tolerance: float = 1e-12,
+    max_iterations: int = 300,
     check_every: int = 10,
 ) -> DataFrame:
     """Stationary PageRank of a weighted directed graph with uniform teleport.
 
     ``edges`` has columns src, dst, weight (> 0).  A walker leaves a node
     along an out-edge with probability proportional to its weight; a node
-    without out-edges teleports uniformly.  Each iteration is one join and
-    one aggregation; every ``check_every`` iterations the ranks are
-    checkpointed (cutting the plan's lineage) and the L1 change is measured.
-    Returns node, rank with ranks summing to 1.
+    without out-edges jumps to any node uniformly (it gets an edge of equal
+    weight to every node).  Each iteration is one join and one aggregation
+    over the edge list; every ``check_every`` iterations the ranks are
+    checkpointed, which cuts the plan's lineage, and the L1 change since the
+    last check decides whether to stop.  Returns node, rank (summing to 1).
     """
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = cut_lineage(nodes)
+    nodes = cut_lineage(
+        edges.select(F.col("src").alias("node"))
+        .union(edges.select(F.col("dst").alias("node")))
+        .distinct()
+    )
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
+    dangling = nodes.join(edges.select(F.col("src").alias("node")), "node", "left_anti")
+    jumps = dangling.select(F.col("node").alias("src")).join(
+        nodes.select(F.col("node").alias("dst")), how="inner", on=F.lit(True)
+    ).withColumn("weight", F.lit(1.0)) if dangling.limit(1).count() else None
+    all_edges = edges.select("src", "dst", "weight") if jumps is None else edges.select("src", "dst", "weight").unionByName(jumps)
+    out_weight = all_edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     transitions = cut_lineage(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))
+        all_edges.join(out_weight, "src").select(
+            "src", "dst", (F.col("weight") / F.col("_out")).alias("_p")
+        )
     )
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     previous = ranks
     for i in range(1, max_iterations + 1):
-        dangling = (
-            ranks.join(has_out, "node", "left")
-            .where(F.col("_has_out").isNull())
-            .agg(F.coalesce(F.sum("rank"), F.lit(0.0)))
-            .scalar()
-        )
         flow = (
             ranks.join(transitions, ranks["node"] == transitions["src"])
             .groupBy(F.col("dst").alias("node"))
@@ -50,10 +54,7 @@ def pagerank(
         )
         ranks = nodes.join(flow, "node", "left").select(
             "node",
-            (
-                F.lit((1.0 - damping) / n)
-                + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + dangling / F.lit(float(n)))
-            ).alias("rank"),
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
         )
         if i % check_every == 0:
             ranks = cut_lineage(ranks)
@@ -65,5 +66,6 @@ def pagerank(
             previous = ranks
             if change is not None and change < tolerance:
                 break
-    total = ranks.agg(F.sum("rank")).scalar()
-    return ranks.select("node", (F.col("rank") / total).alias("rank"))
+    ranks = cut_lineage(ranks)
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -54,9 +54,9 @@ def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
         (F.coalesce("delay_days", F.lit(0)) > 0).cast("double").alias("is_late"),
         F.coalesce("delivery_days", F.lit(0.0)).alias("delivery_days"),
         F.coalesce("promised_days", F.lit(0.0)).alias("promised_days"),
-        "undelivered",
-        "canceled",
-        "unavailable",
+        F.coalesce("undelivered", F.lit(0.0)).alias("undelivered"),
+        F.coalesce("canceled", F.lit(0.0)).alias("canceled"),
+        F.coalesce("unavailable", F.lit(0.0)).alias("unavailable"),
         F.coalesce("approval_minutes", F.lit(0)).cast("double").alias("approval_minutes"),
         F.coalesce("n_items", F.lit(0)).cast("double").alias("n_items"),
         F.log1p(F.coalesce("basket_price", F.lit(0.0))).alias("log_price"),
@@ -115,12 +115,13 @@ def review_score_model(reviews: DataFrame, orders: DataFrame, items: DataFrame)
 def review_text_classifier(reviews_raw: DataFrame) -> DataFrame:
     """Probability that a review comment belongs to a low (1-2) score, from its text alone.
 
-    Text is lower-cased and accent-folded, split into letter runs, hashed
-    into term frequencies with IDF weights, and fed to a logistic regression.
+    Text is lower-cased and split into letter runs; words are hashed into
+    term frequencies with IDF weights and fed to a regularised logistic
+    regression.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
+    from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 
     rows = (
         reviews_raw.select("review_id", "order_id", "review_comment_message", "review_score")
@@ -131,7 +132,7 @@ def review_text_classifier(reviews_raw: DataFrame) -> DataFrame:
         "review_id",
         "order_id",
         "review_score",
-        F.regexp_replace(F.normalize(F.lower("review_comment_message"), F.lit("NFD")), r"\p{M}+", "").alias("text"),
+        F.lower("review_comment_message").alias("text"),
         (F.col("review_score") <= 2).cast("double").alias("label"),
         in_training("review_id", "order_id", "review_comment_message").alias("in_training"),
     )
@@ -139,11 +140,9 @@ def review_text_classifier(reviews_raw: DataFrame) -> DataFrame:
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False),
-            NGram(n=2, inputCol="words", outputCol="bigrams"),
-            SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
-            HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
+            LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.2),
         ]
     )
     model = pipeline.fit(data.where("in_training"))
