@@ -44,10 +44,13 @@ def _partition_columns(df: DataFrame, path: str) -> list[str]:
     files = df.inputFiles()
     if not files:
         return []
-    base = path.rstrip("/").split("://")[-1]
-    first = files[0].split("://")[-1]
-    rel = first[len(base):].strip("/").split("/")[:-1] if first.startswith(base) else []
-    return [seg.split("=", 1)[0] for seg in rel if "=" in seg]
+    # Folders between the dataset's own folder and the file name.
+    name = path.rstrip("/").split("/")[-1]
+    segments = files[0].split("/")
+    if name not in segments:
+        return []
+    start = len(segments) - 1 - segments[::-1].index(name)
+    return [seg.split("=", 1)[0] for seg in segments[start + 1 : -1] if "=" in seg]
 
 
 def discover_tables(

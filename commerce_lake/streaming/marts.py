@@ -25,11 +25,9 @@ from commerce_lake.schemas import ORDER_HEADERS, ORDER_ITEMS, RAW_TABLES
 from commerce_lake.sources import path_exists, read_parquet, write_partitioned
 from commerce_lake.streaming.feeds import (
     BatchLog,
-    event_time,
     latest_per_key,
     read_feed,
     run_available,
-    wall_clock,
 )
 
 _S, _I, _L = StringType(), IntegerType(), LongType()
@@ -81,6 +79,7 @@ WINDOW_COUNTS = StructType(
         StructField("window_start", TimestampNTZType()),
         StructField("window_end", TimestampNTZType()),
         StructField("order_count", _L),
+        StructField("_max_seen", TimestampNTZType()),
     ]
 )
 
@@ -91,38 +90,56 @@ def windowed_order_counts(
     table_path: str,
     checkpoint: str,
     window: str = "1 hour",
-    watermark: str = "1 day",
+    watermark_hours: int = 24,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Order rows per purchase-time window; rows older than the watermark are dropped.
-
-    The watermark trails the latest purchase time seen by ``watermark``;
-    once it passes a window, that window's state is evicted and later rows
-    for it are ignored, which bounds the state kept.
+    """Order rows per purchase-time window, dropping rows behind a watermark.
+
+    The watermark trails the latest purchase time of all earlier
+    micro-batches by ``watermark_hours``; a row older than it is late and
+    ignored, so windows behind the watermark are final.  Each batch adds its
+    on-time rows to the counts of the windows it touches and logs them with
+    the new latest purchase time, so a replayed batch recomputes the same
+    folder and a restart resumes from the log.
     """
     stream = read_feed(spark, feeds_root, "order_headers", max_files_per_trigger=max_files_per_trigger)
-    counts = (
-        stream.where(F.col("order_purchase_timestamp").isNotNull())
-        .withColumn("_event", event_time("order_purchase_timestamp"))
-        .withWatermark("_event", watermark)
-        .groupBy(F.window("_event", window).alias("_w"))
-        .agg(F.count(F.lit(1)).alias("order_count"))
-        .select(
-            wall_clock(F.col("_w.start")).alias("window_start"),
-            wall_clock(F.col("_w.end")).alias("window_end"),
-            "order_count",
-        )
+    events = stream.where(F.col("order_purchase_timestamp").isNotNull()).select(
+        F.col("order_purchase_timestamp").alias("_ts")
     )
     log = BatchLog(table_path, WINDOW_COUNTS)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = log.read(spark).where(F.col("batch_id") < batch_id)
+        seen = earlier.agg(F.max("_max_seen")).first()[0]
+        if seen is not None:
+            batch = batch.where(F.col("_ts") >= F.lit(seen) - F.expr(f"INTERVAL {watermark_hours} HOURS"))
+        newest = batch.agg(F.max("_ts")).first()[0]
+        latest = max(v for v in (seen, newest) if v is not None) if (seen or newest) else None
+        counts = batch.groupBy(F.window("_ts", window).alias("_w")).agg(F.count(F.lit(1)).alias("_new"))
+        previous = latest_per_key(earlier, ["window_start"]).select(
+            "window_start", F.col("order_count").alias("_old")
+        )
+        merged = counts.select(
+            F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "_new"
+        ).join(previous, "window_start", "left")
+        log.write(
+            merged.select(
+                "window_start",
+                "window_end",
+                (F.col("_new") + F.coalesce(F.col("_old"), F.lit(0))).alias("order_count"),
+                F.lit(latest).cast("timestamp_ntz").alias("_max_seen"),
+            ),
+            batch_id,
+        )
+
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
+        events.writeStream.foreachBatch(add_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_available(query)
-    return latest_per_key(log.read(spark), ["window_start"])
+    return latest_per_key(log.read(spark), ["window_start"]).select("window_start", "window_end", "order_count")
 
 
 DAILY_SALES = StructType(
