@@ -29,7 +29,9 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     No dedupe and no status filter: repeated rows stay.
     """
     ts = F.col("order_purchase_timestamp")
-    return orders.dropna(how="any", subset=["order_id", "customer_id", "order_purchase_timestamp"]).select(
+    # Plain IS NOT NULL predicates (rather than dropna) are pushed into the scan.
+    required = F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & ts.isNotNull()
+    return orders.where(required).select(
         "order_id",
         "customer_id",
         "order_status",
