@@ -59,3 +59,38 @@ def running_max_before(rows: DataFrame, value: str, out: str) -> DataFrame:
         .withColumn(out, F.greatest("_prefix", "_inner"))
         .drop("_file", "_block", "_inner", "_prefix")
     )
+
+
+def with_previous(
+    df: DataFrame, key: str, order: str, columns: list[str], slices: int | None = None
+) -> DataFrame:
+    """Add ``_prev_<c>`` for each column and ``_has_prev``: the previous row of the same key by ``order``.
+
+    Rows are range-partitioned by (key, order) into slices, so a key with a
+    huge number of rows is cut into consecutive slices on different tasks.
+    Inside a slice a window supplies the previous row; the first row of a
+    slice takes the last row of the key's preceding slice, found among the
+    per-slice last rows (at most one per slice and key).
+    """
+    from commerce_lake.session import cut_lineage
+
+    spark = df.sparkSession
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = cut_lineage(df.repartitionByRange(slices, key, order).withColumn("_slice", F.spark_partition_id()))
+    w = Window.partitionBy("_slice", key).orderBy(order)
+    local = sliced.select(
+        "*",
+        *[F.lag(c).over(w).alias(f"_local_{c}") for c in columns],
+        (F.row_number().over(w) == 1).alias("_slice_first"),
+    )
+    last = sliced.groupBy("_slice", key).agg(F.max_by(F.struct(*columns), F.col(order)).alias("_last"))
+    carry = last.select(
+        "_slice", key, F.lag("_last").over(Window.partitionBy(key).orderBy("_slice")).alias("_carry")
+    )
+    joined = local.join(carry, ["_slice", key], "left")
+    first = F.col("_slice_first")
+    return joined.select(
+        *df.columns,
+        *[F.when(first, F.col(f"_carry.{c}")).otherwise(F.col(f"_local_{c}")).alias(f"_prev_{c}") for c in columns],
+        (~first | F.col("_carry").isNotNull()).alias("_has_prev"),
+    )

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from commerce_lake.operators.arrival import arrival_order, running_max_before
+from commerce_lake.operators.arrival import arrival_order, running_max_before, with_previous
 
 # (left table, column, right table, column) of every reference between raw tables.
 REFERENCES = [
@@ -132,13 +132,14 @@ def valid_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def order_status_transitions(orders_raw: DataFrame) -> DataFrame:
     """Status changes between consecutive arrivals of the same order id."""
-    rows = arrival_order(orders_raw).where(F.col("order_id").isNotNull())
-    w = Window.partitionBy("order_id").orderBy("_arrival")
-    steps = rows.select(
+    rows = arrival_order(orders_raw).where(F.col("order_id").isNotNull()).select(
+        "order_id", "order_status", "_arrival"
+    )
+    steps = with_previous(rows, "order_id", "_arrival", ["order_status"]).select(
         "order_id",
-        F.lag("order_status").over(w).alias("from_status"),
+        F.col("_prev_order_status").alias("from_status"),
         F.col("order_status").alias("to_status"),
-        (F.row_number().over(w) > 1).alias("_has_prev"),
+        "_has_prev",
     )
     changed = steps.where(F.col("_has_prev") & ~F.col("from_status").eqNullSafe(F.col("to_status")))
     return changed.groupBy("from_status", "to_status").agg(

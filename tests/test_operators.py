@@ -204,3 +204,25 @@ def test_sample_rate_within_bounds(spark):
     assert abs(n - 2000) <= 4 * math.sqrt(0.01 * 0.99 * 200000) + 1
     other = sketches.sample_orders_by_state(df, 0.01, seed=6)
     assert other.exceptAll(sketches.sample_orders_by_state(df, 0.01, seed=5)).count() > 0
+
+
+def test_with_previous_crosses_slices_of_a_hot_key(spark):
+    from commerce_lake.operators.arrival import with_previous
+
+    random.seed(5)
+    rows = [("hot" if random.random() < 0.7 else f"k{i % 4}", i, random.choice(["a", "b", None])) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, pos long, s string")
+    got = {r.pos: (r._has_prev, r._prev_s) for r in with_previous(df, "k", "pos", ["s"], slices=7).collect()}
+    want, last = {}, {}
+    for k, pos, s in rows:
+        want[pos] = (k in last, last.get(k))
+        last[k] = s
+    assert got == want
+
+
+def test_exact_median_with_many_slices(spark):
+    random.seed(11)
+    rows = [("big", random.randint(0, 1000)) for _ in range(400)] + [("small", 3), ("small", 8)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r.g: r.m for r in exact_median(df, ["g"], "v", "m", slices=9).collect()}
+    assert got == {"big": float(statistics.median([v for g, v in rows if g == "big"])), "small": 5.5}
