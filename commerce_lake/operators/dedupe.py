@@ -27,8 +27,13 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     for i, c in enumerate(order_by):
         ranking.append(F.col(c).isNull().alias(f"_null{i}"))
         ranking.append(F.col(c).alias(f"_value{i}"))
-    survivor = F.min(F.struct(*ranking, F.struct(*rest).alias("_row"))).alias("_first")
+    if set(rest) <= set(order_by):
+        # The ordering already carries every column: no separate payload.
+        survivor = F.min(F.struct(*ranking)).alias("_first")
+        position = {c: i for i, c in enumerate(order_by)}
+        values = [F.col(f"_first._value{position[c]}").alias(c) for c in rest]
+    else:
+        survivor = F.min(F.struct(*ranking, F.struct(*rest).alias("_row"))).alias("_first")
+        values = [F.col(f"_first._row.{c}").alias(c) for c in rest]
     picked = df.groupBy(*keys).agg(survivor)
-    return picked.select(*keys, *[F.col(f"_first._row.{c}").alias(c) for c in rest]).select(
-        *df.columns
-    )
+    return picked.select(*keys, *values).select(*df.columns)
