@@ -8,12 +8,44 @@ from pyspark.sql import functions as F
 from commerce_lake.session import cut_lineage
 
 
+# Node counts up to this use matrix doubling; larger graphs use power iteration.
+DOUBLING_MAX_NODES = 300
+DOUBLING_STEPS = 7
+
+
+def _multiply(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Sparse matrix product of (i, j, v) tables as a join on the inner index."""
+    left = a.select("i", F.col("j").alias("_k"), F.col("v").alias("_a"))
+    right = b.select(F.col("i").alias("_k"), "j", F.col("v").alias("_b"))
+    return left.join(right, "_k").groupBy("i", "j").agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))
+
+
+def _pagerank_by_doubling(nodes: DataFrame, transitions: DataFrame, n: int, damping: float) -> DataFrame:
+    """Closed form r = (1 - d)/n * 1' * sum_k (d P)^k, summed by doubling.
+
+    S_2m = S_m + d^m P^m S_m and P^2m = P^m P^m, so ``DOUBLING_STEPS`` steps
+    sum 2^steps terms; the remainder is below d^(2^steps).
+    """
+    power = transitions.select(F.col("src").alias("i"), F.col("dst").alias("j"), F.col("_p").alias("v"))
+    total = nodes.select(F.col("node").alias("i"), F.col("node").alias("j"), F.lit(1.0).alias("v"))
+    m = 1
+    for step in range(DOUBLING_STEPS):
+        ahead = _multiply(power, total).withColumn("v", F.col("v") * F.lit(damping**m))
+        total = cut_lineage(total.unionByName(ahead).groupBy("i", "j").agg(F.sum("v").alias("v")))
+        if step + 1 < DOUBLING_STEPS:
+            power = cut_lineage(_multiply(power, power))
+        m *= 2
+    ranks = total.groupBy(F.col("j").alias("node")).agg((F.sum("v") * F.lit((1.0 - damping) / n)).alias("rank"))
+    ranks = nodes.join(ranks, "node", "left").select("node", F.coalesce("rank", F.lit(0.0)).alias("rank"))
+    return cut_lineage(ranks)
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-10,
     max_iterations: int = 300,
-    check_every: int = 10,
+    check_every: int = 20,
 ) -> DataFrame:
     """Stationary PageRank of a weighted directed graph with uniform teleport.
 
@@ -23,7 +55,9 @@ def pagerank(
     weight to every node).  Each iteration is one join and one aggregation
     over the edge list; every ``check_every`` iterations the ranks are
     checkpointed, which cuts the plan's lineage, and the L1 change since the
-    last check decides whether to stop.  Returns node, rank (summing to 1).
+    last check decides whether to stop.  Graphs of at most
+    ``DOUBLING_MAX_NODES`` nodes are solved by matrix doubling instead, in a
+    handful of joins.  Returns node, rank (summing to 1).
     """
     nodes = cut_lineage(
         edges.select(F.col("src").alias("node"))
@@ -44,6 +78,10 @@ def pagerank(
             "src", "dst", (F.col("weight") / F.col("_out")).alias("_p")
         )
     )
+    if n <= DOUBLING_MAX_NODES:
+        ranks = _pagerank_by_doubling(nodes, transitions, n, damping)
+        total = ranks.agg(F.sum("rank")).first()[0]
+        return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     previous = ranks
     for i in range(1, max_iterations + 1):

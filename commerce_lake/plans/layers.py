@@ -193,3 +193,22 @@ def medallion_refresh(spark: SparkSession, raw_root: str, lake: str, resume: boo
             rows.append((layer, r[0], r[1]))
     progress.finish()
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+
+
+def quarantine_orders(spark: SparkSession, raw_root: str, lake: str) -> DataFrame:
+    """Validate raw orders: write valid rows for cleaning and rejected rows with reasons.
+
+    Valid rows go to ``<lake>/bronze/order_headers_valid`` and rejected rows
+    to ``<lake>/quarantine/order_headers``.  Returns (table_name, row_count)
+    for both, counted from the writes.
+    """
+    from commerce_lake.plans import quality
+
+    checked = quality.validate_orders(read_raw(spark, raw_root, "order_headers"), read_raw(spark, raw_root, "customers"))
+    valid = checked.where(F.size("reasons") == 0).drop("reasons")
+    rejected = checked.where(F.size("reasons") > 0)
+    audit = [
+        ("valid", write_parquet(valid, layer_path(lake, "bronze", "order_headers_valid"))),
+        ("rejected", write_parquet(rejected, layer_path(lake, "quarantine", "order_headers"))),
+    ]
+    return spark.createDataFrame(audit, AUDIT)

@@ -226,3 +226,35 @@ def test_exact_median_with_many_slices(spark):
     df = spark.createDataFrame(rows, "g string, v long")
     got = {r.g: r.m for r in exact_median(df, ["g"], "v", "m", slices=9).collect()}
     assert got == {"big": float(statistics.median([v for g, v in rows if g == "big"])), "small": 5.5}
+
+
+def test_category_pagerank_on_real_pairs(spark):
+    import numpy as np
+
+    from commerce_lake import jobs
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.001")
+    pairs = jobs.category_copurchase_pairs(spark, root).collect()
+    got = {r.category: r.score for r in jobs.category_pagerank(spark, root).collect()}
+    nodes = sorted({p.category_a for p in pairs} | {p.category_b for p in pairs})
+    assert set(got) == set(nodes)
+    idx = {n: i for i, n in enumerate(nodes)}
+    m = np.zeros((len(nodes), len(nodes)))
+    for p in pairs:
+        m[idx[p.category_a], idx[p.category_b]] += p.orders_both
+        m[idx[p.category_b], idx[p.category_a]] += p.orders_both
+    m = m / m.sum(axis=1, keepdims=True)
+    n = len(nodes)
+    # The exact fixed point: r = (1 - d) / n + d * r M, solved directly.
+    r = np.linalg.solve(np.eye(n) - 0.85 * m.T, np.full(n, 0.15 / n))
+    r = r / r.sum()
+    for node in nodes:
+        assert abs(got[node] - r[idx[node]]) <= 1e-4 * r[idx[node]]
+
+
+def test_pagerank_power_iteration_path(spark, monkeypatch):
+    from commerce_lake.operators import graph
+
+    monkeypatch.setattr(graph, "DOUBLING_MAX_NODES", 0)
+    test_pagerank_matches_power_iteration(spark)
