@@ -91,6 +91,11 @@ class Progress:
         self._write([("_run", "complete", 0)], "append")
 
 
+def ingest_table(spark: SparkSession, raw_root: str, lake: str, name: str) -> int:
+    """Copy one raw table unchanged to ``<lake>/bronze/<name>``; returns the rows written."""
+    return write_parquet(read_raw(spark, raw_root, name), layer_path(lake, "bronze", name))
+
+
 def bronze_ingest(spark: SparkSession, raw_root: str, lake: str, progress: Progress | None = None) -> DataFrame:
     """Copy the nine raw tables unchanged into bronze; one audit row per table.
 
@@ -100,7 +105,7 @@ def bronze_ingest(spark: SparkSession, raw_root: str, lake: str, progress: Progr
     audit = []
     for name in RAW_TABLES:
         def step(name=name) -> int:
-            return write_parquet(read_raw(spark, raw_root, name), layer_path(lake, "bronze", name))
+            return ingest_table(spark, raw_root, lake, name)
 
         n = progress.run("bronze", name, step) if progress else step()
         audit.append((name, n))

@@ -2,6 +2,7 @@
 
 from commerce_lake.sources.tables import (
     path_exists,
+    read_catalog_table,
     read_csv,
     read_parquet,
     read_raw,
@@ -12,6 +13,7 @@ from commerce_lake.sources.tables import (
 
 __all__ = [
     "path_exists",
+    "read_catalog_table",
     "read_csv",
     "read_parquet",
     "read_raw",

@@ -35,7 +35,10 @@ def list_datasets(spark: SparkSession, root: str) -> dict[str, str]:
         name = status.getPath().getName()
         if name.startswith(("_", ".")):
             continue
-        table = name[: -len(".parquet")] if name.endswith(".parquet") else name
+        table = name
+        for ext in (".parquet", ".csv"):
+            if name.endswith(ext):
+                table = name[: -len(ext)]
         found[table] = status.getPath().toString()
     return dict(sorted(found.items()))
 
@@ -58,9 +61,9 @@ def discover_tables(
 ) -> DataFrame:
     """Register each Parquet dataset under ``root`` as a view and describe its columns.
 
-    Types come from the Parquet footers; ``key=value`` folders become
-    partition columns.  Returns table_name, column_name, ordinal, data_type,
-    is_partition.
+    Types come from the Parquet footers (headed ``.csv`` datasets are
+    sampled to infer them); ``key=value`` folders become partition columns.
+    Returns table_name, column_name, ordinal, data_type, is_partition.
     """
     datasets = list_datasets(spark, root)
     if names is not None:
@@ -68,7 +71,10 @@ def discover_tables(
         datasets = {k: v for k, v in datasets.items() if k in wanted}
     rows = []
     for table, path in datasets.items():
-        df = spark.read.parquet(path)
+        if path.endswith(".csv"):
+            df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+        else:
+            df = spark.read.parquet(path)
         df.createOrReplaceTempView(table)
         parts = set(_partition_columns(df, path))
         for i, field in enumerate(df.schema.fields, start=1):

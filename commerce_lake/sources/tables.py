@@ -32,9 +32,31 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Raw tables whose free text may hold quoted line breaks when delivered as CSV.
+MULTILINE_CSV = {"order_reviews"}
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one of the nine raw tables with its declared schema."""
-    return read_parquet(spark, table_path(root, name), RAW_TABLES[name])
+    """Scan one of the nine raw tables with its declared schema.
+
+    A drop holds ``<name>.parquet``; a drop of headed CSV files
+    (``<name>.csv``, a file or a folder) is read instead when no Parquet
+    dataset is present.
+    """
+    parquet = table_path(root, name)
+    csv = f"{root.rstrip('/')}/{name}.csv"
+    if not path_exists(spark, parquet) and path_exists(spark, csv):
+        return read_csv(spark, csv, RAW_TABLES[name], multiline=name in MULTILINE_CSV)
+    return read_parquet(spark, parquet, RAW_TABLES[name])
+
+
+def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """Scan a table registered in the session catalog as ``database.table``."""
+    try:
+        return spark.table(f"{database}.{table}")
+    except Exception:
+        log.error("could not read catalog table %s.%s", database, table)
+        raise
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -60,16 +82,20 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
     """Scan headed CSV with a declared schema.
 
-    Empty fields are NULL.  ``multiline`` keeps quoted line breaks inside a
-    value (free-text columns); such files cannot be split across tasks, so
-    enable it only for tables that need it.
+    Empty fields are NULL and a value that does not parse as its declared
+    type (an unreadable timestamp, say) is NULL too, so cleaning rules see
+    it as missing.  ``multiline`` keeps quoted line breaks inside a value
+    (free-text columns); such files cannot be split across tasks, so it is
+    enabled only for tables that need it.  Timestamps are read as local
+    wall-clock times (``timestamp_ntz``), independent of the session zone.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", multiline)
         .option("escape", '"')
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
 

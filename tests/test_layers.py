@@ -1,5 +1,7 @@
 """Bronze, silver and gold builds on disk: audits, read-back, reruns and resumed runs."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,36 @@ def test_query_lake_runs_sql_over_registered_layers(spark):
     assert out.count() > 0
     total = catalog.query_lake(spark, "SELECT SUM(order_count) AS n FROM gold_orders_by_location").first().n
     assert total == jobs.located_orders(spark, root).count()
+
+
+def test_csv_drop_ingests_like_parquet(spark, scratch):
+    """Text with quoted line breaks, doubled quotes, accents, empty fields and a bad timestamp."""
+    import csv
+
+    from tests.drops import EXAMPLE, write_drop
+
+    parquet_root = write_drop(spark, EXAMPLE)
+    csv_root = f"{scratch}/csv"
+    os.makedirs(csv_root)
+    for name, schema in RAW_TABLES.items():
+        rows = EXAMPLE.get(name, [])
+        with open(f"{csv_root}/{name}.csv", "w", newline="", encoding="utf-8") as fh:
+            w = csv.writer(fh, quoting=csv.QUOTE_MINIMAL)
+            w.writerow(schema.fieldNames())
+            for row in rows:
+                w.writerow(["" if v is None else (v.strftime("%Y-%m-%d %H:%M:%S") if hasattr(v, "strftime") else v) for v in row])
+    # Made-up review text for the test: a quoted line break, a doubled quote and accents.
+    with open(f"{csv_root}/order_reviews.csv", "a", newline="", encoding="utf-8") as fh:
+        csv.writer(fh).writerow(["r9", "o1", "4", "", 'não chegou\n"ainda" ótimo', "not a time", ""])
+    lake = f"{scratch}/lake"
+    audit = {r.table_name: r.row_count for r in layers.bronze_ingest(spark, csv_root, lake).collect()}
+    for name in RAW_TABLES:
+        want = read_raw(spark, parquet_root, name)
+        got = layers.read_bronze(spark, lake, name)
+        if name == "order_reviews":
+            extra = got.where("review_id = 'r9'").collect()
+            assert len(extra) == 1 and extra[0].review_comment_message == 'não chegou\n"ainda" ótimo'
+            assert extra[0].review_creation_date is None
+            got = got.where("review_id IS NULL OR review_id <> 'r9'")
+        assert multiset(got) == multiset(want), name
+        assert audit[name] == want.count() + (1 if name == "order_reviews" else 0)
