@@ -49,15 +49,20 @@ def customer_seller_distance(
         .select("seller_id", F.col("lat").alias("_slat"), F.col("lng").alias("_slng"))
     )
     buyers = orders.select("order_id", "customer_id").distinct()
-    pairs = (
+    # Item-customer pairs counted per (seller, customer) first: a large
+    # seller's rows combine map-side before they meet the zip centres.
+    pair_counts = (
         items.select("order_id", "seller_id")
-        .join(seller_at, "seller_id")
         .join(buyers, "order_id")
-        .join(customer_at, "customer_id")
+        .groupBy("seller_id", "customer_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+    pairs = pair_counts.join(seller_at, "seller_id").join(customer_at, "customer_id")
     km = haversine_km(F.col("_clat"), F.col("_clng"), F.col("_slat"), F.col("_slng"))
     return pairs.groupBy("state").agg(
-        F.count(F.lit(1)).alias("items"), F.avg(km).alias("avg_km"), F.max(km).alias("max_km")
+        F.sum("_n").alias("items"),
+        (F.sum(km * F.col("_n")) / F.sum("_n")).alias("avg_km"),
+        F.max(km).alias("max_km"),
     )
 
 

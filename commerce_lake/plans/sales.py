@@ -70,19 +70,27 @@ def seller_performance(
 def seller_customer_flows(
     items: DataFrame, sellers: DataFrame, orders: DataFrame, profile: DataFrame
 ) -> DataFrame:
-    """Items shipped and mean freight from each seller state to each customer state."""
-    shipped = items.select("order_id", "seller_id", "freight_cost").join(
-        sellers.select("seller_id", F.col("state").alias("seller_state")), "seller_id"
+    """Items shipped and mean freight from each seller state to each customer state.
+
+    Item rows are first summed per (seller, customer state), combining a
+    large seller's rows map-side, and only those partial sums meet sellers.
+    """
+    rows = located(items.select("order_id", "seller_id", "freight_cost"), orders, profile)
+    per_seller = rows.groupBy("seller_id", F.col("state").alias("customer_state")).agg(
+        F.count(F.lit(1)).alias("_items"),
+        exact_sum("freight_cost").alias("_freight"),
+        F.count("freight_cost").alias("_n"),
     )
-    rows = located(shipped, orders, profile)
-    flows = rows.groupBy("seller_state", F.col("state").alias("customer_state")).agg(
-        F.count(F.lit(1)).alias("items"), mean_half_up("freight_cost").alias("avg_freight")
+    flows = (
+        per_seller.join(sellers.select("seller_id", F.col("state").alias("seller_state")), "seller_id")
+        .groupBy("seller_state", "customer_state")
+        .agg(F.sum("_items").alias("items"), F.sum("_freight").alias("_freight"), F.sum("_n").alias("_n"))
     )
     return flows.select(
         "seller_state",
         "customer_state",
         "items",
-        "avg_freight",
+        half_up_ratio(F.col("_freight"), F.col("_n")).alias("avg_freight"),
         (F.col("seller_state") == F.col("customer_state")).alias("same_state"),
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from commerce_lake.operators import dedupe_by_key
 from commerce_lake.plans import silver
@@ -18,9 +18,7 @@ from commerce_lake.schemas import ORDER_HEADERS, ORDER_ITEMS
 from commerce_lake.streaming.feeds import BatchLog, latest_per_key, read_feed, run_available
 
 _ORDER_COLUMNS = [f.name for f in ORDER_HEADERS.fields]
-_ARRIVAL = StructType(
-    [StructField("file", ORDER_HEADERS["order_id"].dataType), StructField("row", LongType())]
-)
+_ARRIVAL = StructType([StructField("file", StringType()), StructField("row", LongType())])
 
 
 def order_log(path: str) -> BatchLog:

@@ -2,9 +2,6 @@
 
 import os
 
-import pytest
-from pyspark.sql import functions as F
-
 from commerce_lake import jobs
 from commerce_lake.plans import gold, layers
 from commerce_lake.schemas import RAW_TABLES

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from commerce_lake import jobs
-from commerce_lake.plans import gold
 from commerce_lake.plans.layers import gold_frames, silver_frames
 from commerce_lake.schemas import ORDER_HEADERS
 from commerce_lake.streaming import ingest, merge
