@@ -13,31 +13,31 @@ def review_word_counts(reviews_raw: DataFrame) -> DataFrame:
     """Per (review score, word): occurrences and reviews containing the word.
 
     Text is lower-cased with Unicode rules; accents are kept.  Words are
-    extracted and counted with JVM-side expressions, whole texts included.
+    extracted with a JVM-side regular expression over whole texts.  Every
+    word is counted once per occurrence, and each text's distinct words once
+    per review; both counts are aggregated before they are joined, so the
+    work per text stays linear in its length.
     """
     texts = (
         reviews_raw.distinct()
         .where(F.col("review_comment_message").isNotNull())
         .select(
             "review_score",
-            F.regexp_extract_all(
-                F.lower("review_comment_message"), F.lit(WORD_PATTERN), 0
-            ).alias("_words"),
+            F.regexp_extract_all(F.lower("review_comment_message"), F.lit(WORD_PATTERN), 0).alias("_words"),
         )
     )
-    words = texts.select(
-        "review_score",
-        F.posexplode("_words").alias("_pos", "word"),
-        "_words",
-    ).select(
-        "review_score",
-        "word",
-        # The first occurrence of a word in a text counts the review once.
-        (F.array_position("_words", F.col("word")) == F.col("_pos") + 1).alias("_first"),
+    occurrences = (
+        texts.select("review_score", F.explode("_words").alias("word"))
+        .groupBy("review_score", "word")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    return words.groupBy("review_score", "word").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.count_if("_first").alias("reviews")
+    reviews = (
+        texts.select(F.col("review_score").alias("_score"), F.explode(F.array_distinct("_words")).alias("_word"))
+        .groupBy("_score", "_word")
+        .agg(F.count(F.lit(1)).alias("reviews"))
     )
+    same = occurrences["review_score"].eqNullSafe(reviews["_score"]) & (occurrences["word"] == reviews["_word"])
+    return occurrences.join(reviews, same).select("review_score", "word", "occurrences", "reviews")
 
 
 def duplicate_review_ids(reviews: DataFrame) -> DataFrame:
