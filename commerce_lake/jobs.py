@@ -653,3 +653,18 @@ def merge_order_items(spark: SparkSession, root: str) -> DataFrame:
     """Item rows merged by key so the table equals a rebuild of silver items."""
     data, checkpoint = _stream_dirs(spark, root, "item_merges")
     return merge.merge_order_items(spark, root, data, checkpoint)
+
+
+# Added analyses ----------------------------------------------------------------
+
+
+def seller_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Items, orders and revenue per seller and purchase month."""
+    lake = Lake(spark, root)
+    return sales.seller_monthly_sales(lake.items, lake.orders)
+
+
+def delivery_lead_time_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and median days from purchase to delivery per customer state."""
+    lake = Lake(spark, root)
+    return delivery.delivery_lead_time_by_state(lake.orders, lake.profile)

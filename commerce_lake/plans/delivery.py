@@ -122,3 +122,27 @@ def review_response_time(reviews_raw: DataFrame) -> DataFrame:
     return stats.join(median, ["year", "month"]).select(
         "year", "month", "answered", "avg_hours", "median_hours"
     )
+
+
+def delivery_lead_time_by_state(orders: DataFrame, profile: DataFrame) -> DataFrame:
+    """Per cleaned customer state: delivered orders and mean and median days from purchase to delivery.
+
+    Uses distinct (order_id, purchase, delivery) combinations with both
+    times present; days are exact seconds / 86400, unrounded.
+    """
+    delivered = (
+        orders.where(F.col("order_delivered_customer_date").isNotNull())
+        .select("order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date")
+        .join(profile.select("customer_id", "state"), "customer_id")
+        .select("state", "order_id", "order_purchase_timestamp", "order_delivered_customer_date")
+        .distinct()
+        .select(
+            "state",
+            (hours_between("order_purchase_timestamp", "order_delivered_customer_date") / 24).alias("_days"),
+        )
+    )
+    stats = delivered.groupBy("state").agg(
+        F.count(F.lit(1)).alias("delivered"), F.avg("_days").alias("avg_days")
+    )
+    median = exact_median(delivered, ["state"], "_days", "median_days")
+    return stats.join(median, "state").select("state", "delivered", "avg_days", "median_days")

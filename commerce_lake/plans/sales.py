@@ -220,3 +220,18 @@ def translated_products(products: DataFrame, translation: DataFrame) -> DataFram
     return products.join(translation, "product_category_name", "left").select(
         "product_id", "product_category_name", "product_category_name_english", "product_size_category"
     )
+
+
+def seller_monthly_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: item rows, distinct orders and exact revenue.
+
+    Each item counts once, in the month of its order's earliest purchase
+    time; items of orders without a cleaned row are left out.
+    """
+    first_purchase = orders.groupBy("order_id").agg(F.min("order_purchase_timestamp").alias("_ts"))
+    rows = items.select("order_id", "seller_id", "price").join(first_purchase, "order_id")
+    return rows.groupBy("seller_id", F.year("_ts").alias("year"), F.month("_ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_distinct("order_id").alias("orders"),
+        F.round(exact_sum("price"), 2).cast("double").alias("revenue"),
+    )
