@@ -4,6 +4,7 @@ from commerce_lake.functions.exact import (
     exact,
     exact_sum,
     half_up_ratio,
+    line_total,
     mean_half_up,
     pct_half_up,
     round_half_up,
@@ -30,6 +31,7 @@ __all__ = [
     "half_up_ratio",
     "haversine_km",
     "hours_between",
+    "line_total",
     "mean_half_up",
     "minutes_between",
     "missing_to_zero",

@@ -39,6 +39,11 @@ def round_half_up(c: Column | str) -> Column:
     return F.round(exact(c), 2).cast("double")
 
 
+def line_total(price: Column | str, freight: Column | str) -> Column:
+    """Price plus freight, summed exactly and rounded half-up to 2 places."""
+    return F.round(exact(price) + exact(freight), 2).cast("double")
+
+
 def _units(c: Column) -> Column:
     # An exact decimal as a whole number of millionths.
     return (exact(c) * F.lit(_SCALE)).cast(_UNITS)

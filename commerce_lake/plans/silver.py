@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from commerce_lake.functions import (
     box_volume,
     clamp_non_negative,
-    exact,
     exact_sum,
     half_up_ratio,
+    line_total,
     minutes_between,
     missing_to_zero,
     payment_label,
+    round_half_up,
     size_class,
     state_region,
 )
@@ -63,7 +64,7 @@ def clean_order_items(items: DataFrame) -> DataFrame:
         F.col("shipping_limit_date").alias("shipping_deadline"),
         price.alias("price"),
         freight.alias("freight_cost"),
-        F.round(exact(price) + exact(freight), 2).cast("double").alias("total_value"),
+        line_total(price, freight).alias("total_value"),
     )
 
 
@@ -77,7 +78,7 @@ def clean_payments(payments: DataFrame) -> DataFrame:
     return first.select(
         "order_id",
         payment_label("payment_type").alias("payment_method"),
-        F.round(exact(missing_to_zero("payment_value")), 2).cast("double").alias("payment_amount"),
+        round_half_up(missing_to_zero("payment_value")).alias("payment_amount"),
         F.coalesce(F.col("payment_installments"), F.lit(0).cast("bigint")).alias("payment_installments"),
     )
 
