@@ -29,6 +29,21 @@ def _p_positive() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
+# Order statuses of the shop feed, each an indicator feature.
+ORDER_STATUSES = [
+    "delivered",
+    "shipped",
+    "canceled",
+    "unavailable",
+    "invoiced",
+    "processing",
+    "created",
+    "approved",
+    "late_delivery",
+    "early_delivery",
+]
+
+
 def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per order_id: delivery, price and freight facts known before a review is written."""
     per_order = orders.groupBy("order_id").agg(
@@ -36,8 +51,7 @@ def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.max(hours_between("order_purchase_timestamp", "order_delivered_customer_date") / 24).alias("delivery_days"),
         F.max(hours_between("order_purchase_timestamp", "order_estimated_delivery_date") / 24).alias("promised_days"),
         F.max(F.col("order_delivered_customer_date").isNull().cast("double")).alias("undelivered"),
-        F.max((F.col("order_status") == "canceled").cast("double")).alias("canceled"),
-        F.max((F.col("order_status") == "unavailable").cast("double")).alias("unavailable"),
+        *[F.max((F.col("order_status") == status).cast("double")).alias(status) for status in ORDER_STATUSES],
         F.max(F.col("approval_time_minutes")).alias("approval_minutes"),
     )
     basket = items.groupBy("order_id").agg(
@@ -55,8 +69,7 @@ def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.coalesce("delivery_days", F.lit(0.0)).alias("delivery_days"),
         F.coalesce("promised_days", F.lit(0.0)).alias("promised_days"),
         F.coalesce("undelivered", F.lit(0.0)).alias("undelivered"),
-        F.coalesce("canceled", F.lit(0.0)).alias("canceled"),
-        F.coalesce("unavailable", F.lit(0.0)).alias("unavailable"),
+        *[F.coalesce(status, F.lit(0.0)).alias(status) for status in ORDER_STATUSES],
         F.coalesce("approval_minutes", F.lit(0)).cast("double").alias("approval_minutes"),
         F.coalesce("n_items", F.lit(0)).cast("double").alias("n_items"),
         F.log1p(F.coalesce("basket_price", F.lit(0.0))).alias("log_price"),
@@ -72,8 +85,7 @@ ORDER_FEATURES = [
     "delivery_days",
     "promised_days",
     "undelivered",
-    "canceled",
-    "unavailable",
+    *ORDER_STATUSES,
     "approval_minutes",
     "n_items",
     "log_price",
@@ -86,12 +98,14 @@ def review_score_model(reviews: DataFrame, orders: DataFrame, items: DataFrame)
     """Probability that an order gets a low (1-2) review, from its order facts.
 
     Labels: an order is low when any of its scored reviews is 1 or 2.  A
-    gradient-boosted tree model trains on ~80% of labelled orders; every
-    labelled order is scored, with ``in_training`` marking the split.
+    logistic regression on standardised delivery, status, price and freight
+    facts trains on ~80% of labelled orders (full-batch L-BFGS, so the model
+    does not depend on how rows are partitioned); every labelled order is
+    scored, with ``in_training`` marking the split.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     labels = (
         reviews.where(F.col("review_score").isNotNull())
@@ -104,8 +118,9 @@ def review_score_model(reviews: DataFrame, orders: DataFrame, items: DataFrame)
     data = cut_lineage(data)
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=ORDER_FEATURES, outputCol="features"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=7),
+            VectorAssembler(inputCols=ORDER_FEATURES, outputCol="_raw"),
+            StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+            LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.01),
         ]
     )
     model = pipeline.fit(data.where("in_training"))

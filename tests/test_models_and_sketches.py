@@ -5,7 +5,6 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from commerce_lake import jobs
@@ -16,8 +15,12 @@ ROOT = "sf0.01"
 
 
 def held_out_auc(df):
-    d = df.where(~F.col("in_training")).select(F.col("p_low").cast("double"), "label")
-    return BinaryClassificationEvaluator(rawPredictionCol="p_low", labelCol="label").evaluate(d)
+    """Area under the ROC curve of held-out rows, as the rank-sum statistic (ties averaged)."""
+    held = df.where(~F.col("in_training")).select(F.col("p_low").cast("double").alias("p"), "label").toPandas()
+    ranks = held["p"].rank(method="average")
+    pos = held["label"] == 1.0
+    n_pos, n_neg = int(pos.sum()), int((~pos).sum())
+    return (ranks[pos].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
 
 
 def test_review_score_model_auc(spark):
