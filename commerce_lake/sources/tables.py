@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,19 +100,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     )
 
 
-def _count_while_writing(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+def committed_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a written Parquet dataset, read from the file footers only.
 
+    Counting what the commit left on disk is exactly what readers will see,
+    and it reads no column data.  (Spark's ``Observation`` would count during
+    the write, but once used it leaves the session unserializable for ML
+    models that keep a training summary.)
+    """
+    return spark.read.parquet(path).count()
 
-def write_parquet(df: DataFrame, path: str) -> int:
-    """Replace an unpartitioned dataset; returns the rows written.
 
-    The count comes from the write itself, not from a second scan.
-    """
-    observed, obs = _count_while_writing(df, f"write:{path}")
-    observed.write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+def write_parquet(df: DataFrame, path: str) -> int:
+    """Replace an unpartitioned dataset; returns the rows written."""
+    df.write.mode("overwrite").parquet(path)
+    return committed_rows(df.sparkSession, path)
 
 
 def write_partitioned(
@@ -135,11 +137,17 @@ def write_partitioned(
     shaped = df.hint("rebalance", *keys)
     if sort_within:
         shaped = shaped.sortWithinPartitions(*keys, *sort_within)
-    observed, obs = _count_while_writing(shaped, f"write:{path}")
+    if only_present_partitions:
+        # Count the rows of this write before it lands among kept partitions.
+        shaped = shaped.persist()
+        written = shaped.count()
     (
-        observed.write.mode("overwrite")
+        shaped.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if only_present_partitions else "static")
         .partitionBy(*keys)
         .parquet(path)
     )
-    return int(obs.get["rows"])
+    if only_present_partitions:
+        shaped.unpersist()
+        return written
+    return committed_rows(df.sparkSession, path)

@@ -85,7 +85,10 @@ class BatchLog:
     """A folder of per-batch datasets, ``<path>/batch_id=<n>``.
 
     Writing a batch replaces that batch's folder only, so replaying a batch
-    after a restart is harmless; readers see every batch with its id.
+    after a restart is harmless; readers see every batch with its id.  A
+    batch may be marked as a snapshot (its folder then holds the complete
+    table), after which readers only need that batch and later ones: the
+    ``batch_id`` filter prunes older folders from the scan.
     """
 
     def __init__(self, path: str, schema: StructType):
@@ -97,12 +100,39 @@ class BatchLog:
             f"{self.path}/batch_id={batch_id}"
         )
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every logged row with its ``batch_id``; empty before the first batch."""
-        full = StructType(list(self.schema.fields) + [StructField("batch_id", LongType(), True)])
+    def _full_schema(self) -> StructType:
+        return StructType(list(self.schema.fields) + [StructField("batch_id", LongType(), True)])
+
+    def read(self, spark: SparkSession, since: int | None = None, before: int | None = None) -> DataFrame:
+        """Logged rows with their ``batch_id`` in ``[since, before)``; empty before the first batch."""
         if not path_exists(spark, self.path):
-            return spark.createDataFrame([], full)
-        return read_parquet(spark, self.path, full)
+            return spark.createDataFrame([], self._full_schema())
+        df = read_parquet(spark, self.path, self._full_schema())
+        if since is not None:
+            df = df.where(F.col("batch_id") >= since)
+        if before is not None:
+            df = df.where(F.col("batch_id") < before)
+        return df
+
+    def mark_snapshot(self, spark: SparkSession, batch_id: int) -> None:
+        """Record that batch ``batch_id`` holds the complete table."""
+        spark.createDataFrame([(batch_id,)], "snapshot long").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.path}/_snapshots/at={batch_id}"
+        )
+
+    def snapshot_floor(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The latest snapshot batch id (below ``before`` if given), or None."""
+        marks = f"{self.path}/_snapshots"
+        if not path_exists(spark, marks):
+            return None
+        ids = spark.read.schema("snapshot long, at long").parquet(marks)
+        if before is not None:
+            ids = ids.where(F.col("snapshot") < before)
+        return ids.agg(F.max("snapshot")).first()[0]
+
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Rows from the latest snapshot on (all rows when there is none)."""
+        return self.read(spark, since=self.snapshot_floor(spark, before), before=before)
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:

@@ -18,6 +18,14 @@ from commerce_lake.schemas import ORDER_HEADERS, ORDER_ITEMS
 from commerce_lake.streaming.feeds import BatchLog, latest_per_key, read_feed, run_available
 
 _ORDER_COLUMNS = [f.name for f in ORDER_HEADERS.fields]
+
+# Every this many batches a merge writes the complete table, bounding what
+# later batches and readers have to scan.
+SNAPSHOT_EVERY = 20
+
+
+def _is_snapshot(batch_id: int) -> bool:
+    return batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1
 _ARRIVAL = StructType([StructField("file", StringType()), StructField("row", LongType())])
 
 
@@ -44,8 +52,14 @@ def upsert_order_status(
         valid = batch.dropna(how="any", subset=["order_id", "customer_id", "order_purchase_timestamp"])
         last = valid.groupBy("order_id").agg(
             F.max_by(F.struct(*[c for c in _ORDER_COLUMNS if c != "order_id"], "_arrival"), F.col("_arrival")).alias("_r")
-        )
-        log.write(last.select("order_id", "_r.*"), batch_id)
+        ).select("order_id", "_r.*")
+        if _is_snapshot(batch_id):
+            earlier = latest_per_key(log.current(spark, before=batch_id), ["order_id"])
+            kept = earlier.join(last.select("order_id"), "order_id", "left_anti")
+            log.write(kept.unionByName(last), batch_id)
+            log.mark_snapshot(spark, batch_id)
+        else:
+            log.write(last, batch_id)
 
     stream = read_feed(spark, feeds_root, "order_headers", max_files_per_trigger=max_files_per_trigger)
     query = (
@@ -60,7 +74,7 @@ def upsert_order_status(
 
 def merged_orders(spark: SparkSession, table_path: str) -> DataFrame:
     """The current merged orders table: latest row per order_id, cleaned."""
-    current = latest_per_key(order_log(table_path).read(spark), ["order_id"])
+    current = latest_per_key(order_log(table_path).current(spark), ["order_id"])
     return silver.clean_orders(current.select(*_ORDER_COLUMNS))
 
 
@@ -79,12 +93,13 @@ def merge_item_batch(spark: SparkSession, log: BatchLog, batch: DataFrame, batch
     survivor and the batch's rows, so only touched keys are read and written.
     """
     rows = batch.select(*[f.name for f in ORDER_ITEMS.fields])
-    touched = rows.select(*_ITEM_KEYS).distinct()
-    previous = latest_per_key(
-        log.read(spark).where(F.col("batch_id") < batch_id), _ITEM_KEYS
-    ).join(touched, _ITEM_KEYS, "left_semi")
+    previous = latest_per_key(log.current(spark, before=batch_id), _ITEM_KEYS)
+    if not _is_snapshot(batch_id):
+        previous = previous.join(rows.select(*_ITEM_KEYS).distinct(), _ITEM_KEYS, "left_semi")
     merged = dedupe_by_key(rows.unionByName(previous.select(*rows.columns)), _ITEM_KEYS, _ITEM_ORDER)
     log.write(merged, batch_id)
+    if _is_snapshot(batch_id):
+        log.mark_snapshot(spark, batch_id)
 
 
 def merge_order_items(
@@ -110,5 +125,5 @@ def merge_order_items(
 
 def merged_items(spark: SparkSession, table_path: str) -> DataFrame:
     """The current merged items table, shaped like silver items."""
-    current = latest_per_key(item_log(table_path).read(spark), _ITEM_KEYS)
+    current = latest_per_key(item_log(table_path).current(spark), _ITEM_KEYS)
     return silver.clean_order_items(current.select(*[f.name for f in ORDER_ITEMS.fields]))

@@ -70,7 +70,9 @@ def test_dedupe_stream_keeps_one_row_per_distinct_row(spark, scratch):
     assert multiset(got) == multiset(jobs.Lake(spark, root).raw("order_headers").distinct())
 
 
-def test_upsert_keeps_last_valid_row_in_arrival_order(spark, scratch):
+@pytest.mark.parametrize("snapshot_every", [20, 2])
+def test_upsert_keeps_last_valid_row_in_arrival_order(spark, scratch, monkeypatch, snapshot_every):
+    monkeypatch.setattr(merge, "SNAPSHOT_EVERY", snapshot_every)
     root = data_dir(ROOT)
     feeds = f"{scratch}/feeds"
     chunks = split_feed(feeds, root, "order_headers", 3, upto=2)
@@ -187,3 +189,16 @@ def test_incremental_gold_refresh_equals_full_build(spark, scratch):
         assert multiset(stored) == multiset(want), mart
     counts = {(r.mart_name, r.year, r.month): r.row_count for r in got.collect()}
     assert sum(v for (m, _, _), v in counts.items() if m == "orders_by_location") == jobs.orders_by_location(spark, root).count()
+
+
+def test_item_merge_snapshots_bound_the_history(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merge, "SNAPSHOT_EVERY", 2)
+    root = data_dir(ROOT)
+    raw = jobs.Lake(spark, root).raw("order_items")
+    parts = [raw.where(F.pmod(F.xxhash64(*raw.columns), F.lit(5)) == i) for i in range(5)]
+    log = merge.item_log(f"{scratch}/items")
+    for batch_id, part in enumerate(parts):
+        merge.merge_item_batch(spark, log, part, batch_id)
+    assert log.snapshot_floor(spark) == 3
+    assert {r.batch_id for r in log.current(spark).select("batch_id").distinct().collect()} == {3, 4}
+    assert multiset(merge.merged_items(spark, f"{scratch}/items")) == multiset(jobs.clean_order_items(spark, root))
