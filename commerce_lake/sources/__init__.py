@@ -6,6 +6,7 @@ from commerce_lake.sources.tables import (
     read_csv,
     read_parquet,
     read_raw,
+    replace_partitions,
     table_path,
     write_parquet,
     write_partitioned,
@@ -17,6 +18,7 @@ __all__ = [
     "read_csv",
     "read_parquet",
     "read_raw",
+    "replace_partitions",
     "table_path",
     "write_parquet",
     "write_partitioned",

@@ -122,32 +122,32 @@ def write_partitioned(
     path: str,
     keys: Sequence[str],
     sort_within: Sequence = (),
-    only_present_partitions: bool = False,
 ) -> int:
     """Replace a dataset partitioned by ``keys``, stale partitions included.
 
     Rows are rebalanced on the partition keys first, so each task writes few
-    files per partition value, and optionally sorted within each file.  With
-    ``only_present_partitions`` only the partitions that receive rows are
-    replaced and all others are kept.  Returns the rows written.
+    files per partition value, and optionally sorted within each file.
+    Returns the rows written.
     """
     keys = list(keys)
     if not keys:
         return write_parquet(df, path)
+    _write_partitions(df, path, keys, sort_within, "static")
+    return committed_rows(df.sparkSession, path)
+
+
+def replace_partitions(df: DataFrame, path: str, keys: Sequence[str], sort_within: Sequence = ()) -> None:
+    """Replace only the partitions of ``path`` that receive rows; keep all others."""
+    _write_partitions(df, path, list(keys), sort_within, "dynamic")
+
+
+def _write_partitions(df: DataFrame, path: str, keys: list[str], sort_within: Sequence, mode: str) -> None:
     shaped = df.hint("rebalance", *keys)
     if sort_within:
         shaped = shaped.sortWithinPartitions(*keys, *sort_within)
-    if only_present_partitions:
-        # Count the rows of this write before it lands among kept partitions.
-        shaped = shaped.persist()
-        written = shaped.count()
     (
         shaped.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if only_present_partitions else "static")
+        .option("partitionOverwriteMode", mode)
         .partitionBy(*keys)
         .parquet(path)
     )
-    if only_present_partitions:
-        shaped.unpersist()
-        return written
-    return committed_rows(df.sparkSession, path)

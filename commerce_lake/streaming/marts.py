@@ -22,7 +22,7 @@ from commerce_lake.functions import exact_sum
 from commerce_lake.plans import gold, silver
 from commerce_lake.plans.layers import SORTED_MARTS, gold_frames, silver_frames
 from commerce_lake.schemas import ORDER_HEADERS, ORDER_ITEMS, RAW_TABLES
-from commerce_lake.sources import path_exists, read_parquet, write_partitioned
+from commerce_lake.sources import path_exists, read_parquet, replace_partitions
 from commerce_lake.streaming.feeds import (
     BatchLog,
     latest_per_key,
@@ -209,7 +209,7 @@ def stream_daily_sales(
         fresh = daily_sales(scoped, all_items).select(
             "*", F.year("purchase_date").alias("year"), F.month("purchase_date").alias("month")
         )
-        write_partitioned(fresh, table_path, gold.PERIOD, only_present_partitions=True)
+        replace_partitions(fresh, table_path, gold.PERIOD)
 
     query = (
         orders.unionByName(items)
@@ -290,9 +290,7 @@ def incremental_gold_refresh(
         try:
             for mart, df in gold_frames(lambda name: scoped[name]).items():
                 sort = [F.col(SORTED_MARTS[mart]).desc()] if mart in SORTED_MARTS else []
-                write_partitioned(
-                    df, f"{gold_path.rstrip('/')}/{mart}", gold.PERIOD, sort_within=sort, only_present_partitions=True
-                )
+                replace_partitions(df, f"{gold_path.rstrip('/')}/{mart}", gold.PERIOD, sort_within=sort)
         finally:
             for df in scoped.values():
                 df.unpersist()
