@@ -166,38 +166,31 @@ def review_text_classifier(reviews_raw: DataFrame) -> DataFrame:
     )
 
 
-def delivery_days_model(
+def delivery_days_data(
     orders: DataFrame,
     items: DataFrame,
     profile: DataFrame,
     sellers: DataFrame,
     distances: DataFrame,
 ) -> DataFrame:
-    """Predicted days from purchase to delivery for orders not yet delivered.
+    """One row per order: purchase-time facts, and ``label`` = days to delivery (NULL if open).
 
-    A gradient-boosted regression trains on delivered orders (purchase and
-    delivery present) from the promised lead time, basket shape, customer
-    region and customer-seller distance.  ``distances`` has order_id, km.
-    Returns open orders with their predicted days and delivery date.
+    ``distances`` has order_id, km (customer to seller zip centres).
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
-
     base = orders.groupBy("order_id").agg(
         F.min("order_purchase_timestamp").alias("order_purchase_timestamp"),
         F.max("order_delivered_customer_date").alias("_delivered"),
         F.max("order_estimated_delivery_date").alias("_estimated"),
-        F.first("customer_id", ignorenulls=True).alias("customer_id"),
+        F.min("customer_id").alias("customer_id"),
     )
     basket = items.join(sellers.select("seller_id", F.col("region").alias("seller_region")), "seller_id", "left")
     basket = basket.groupBy("order_id").agg(
         F.count(F.lit(1)).cast("double").alias("n_items"),
         F.sum("freight_cost").alias("freight"),
         F.sum("price").alias("price"),
-        F.first("seller_region", ignorenulls=True).alias("seller_region"),
+        F.min("seller_region").alias("seller_region"),
     )
-    data = (
+    return (
         base.join(profile.select("customer_id", "region"), "customer_id", "left")
         .join(basket, "order_id", "left")
         .join(distances, "order_id", "left")
@@ -216,7 +209,24 @@ def delivery_days_model(
             F.coalesce("seller_region", F.lit("Unknown")).alias("seller_region"),
         )
     )
-    data = cut_lineage(data)
+
+
+# Delivered orders with lead times outside this range (for example purchase
+# times at the epoch) are junk and do not train the delivery model.
+PLAUSIBLE_DELIVERY_DAYS = (0.0, 180.0)
+
+
+def fit_delivery_days(training: DataFrame):
+    """Gradient-boosted regression of days to delivery on purchase-time facts.
+
+    Absolute loss and shallow, well-populated trees keep the model close to
+    the median lead time unless a fact really shifts it, which guards
+    against fitting noise.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="region", outputCol="region_ix", handleInvalid="keep"),
@@ -225,17 +235,45 @@ def delivery_days_model(
                 inputCols=["promised_days", "month", "weekday", "n_items", "freight", "price", "km", "region_ix", "seller_region_ix"],
                 outputCol="features",
             ),
-            GBTRegressor(labelCol="label", featuresCol="features", maxIter=30, maxDepth=5, seed=7),
+            GBTRegressor(
+                labelCol="label",
+                featuresCol="features",
+                lossType="absolute",
+                maxIter=20,
+                maxDepth=2,
+                stepSize=0.1,
+                minInstancesPerNode=20,
+                seed=7,
+            ),
         ]
     )
-    model = pipeline.fit(data.where(F.col("label").isNotNull()))
+    return pipeline.fit(training)
+
+
+def delivery_days_model(
+    orders: DataFrame,
+    items: DataFrame,
+    profile: DataFrame,
+    sellers: DataFrame,
+    distances: DataFrame,
+) -> DataFrame:
+    """Predicted days from purchase to delivery for orders not yet delivered.
+
+    The model trains on delivered orders with a plausible lead time, from
+    the promised lead time, basket shape, customer and seller regions
+    and customer-seller distance.  Returns open orders with their predicted
+    days and delivery date.
+    """
+    data = cut_lineage(delivery_days_data(orders, items, profile, sellers, distances))
+    model = fit_delivery_days(data.where(F.col("label").between(*PLAUSIBLE_DELIVERY_DAYS)))
     open_orders = data.where(F.col("label").isNull())
+    days = F.greatest(F.col("prediction"), F.lit(0.0))
     return model.transform(open_orders).select(
         "order_id",
         "order_purchase_timestamp",
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"),
+        days.alias("predicted_days"),
         F.to_date(
-            F.timestamp_add("SECOND", (F.greatest(F.col("prediction"), F.lit(0.0)) * 86400).cast("bigint"), F.col("order_purchase_timestamp"))
+            F.timestamp_add("SECOND", (days * 86400).cast("bigint"), F.col("order_purchase_timestamp"))
         ).alias("predicted_delivery_date"),
     )
 

@@ -105,3 +105,47 @@ def test_raw_quality_profile_brute_force(spark, scale):
             distinct = {("nan" if isinstance(v, float) and math.isnan(v) else v) for v in values if v is not None}
             want = (len(table), sum(v is None for v in values), nans, len(distinct), len(table) - len(whole))
             assert got[(name, col)] == want, (name, col)
+
+
+def test_delivery_days_model_beats_the_mean_on_held_out_orders(spark):
+    from commerce_lake.plans import geo, models
+
+    root = data_dir(ROOT)
+    lake = jobs.Lake(spark, root)
+    distances = geo.order_distances(lake.items, lake.orders, lake.unique_customers, lake.unique_sellers, lake.zip_centroids)
+    data = models.delivery_days_data(lake.orders, lake.items, lake.profile, lake.sellers, distances)
+    delivered = (
+        data.where(F.col("label").between(*models.PLAUSIBLE_DELIVERY_DAYS))
+        .withColumn("train", models.in_training("order_id"))
+        .cache()
+    )
+    model = models.fit_delivery_days(delivered.where("train"))
+    mean, median = delivered.where("train").agg(F.avg("label"), F.expr("percentile(label, 0.5)")).first()
+    held = model.transform(delivered.where("NOT train")).agg(
+        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model"),
+        F.avg(F.abs(F.lit(mean) - F.col("label"))).alias("mean"),
+        F.avg(F.abs(F.lit(median) - F.col("label"))).alias("median"),
+    ).first()
+    # Lead times carry little signal in these tables: the model must beat the
+    # mean and stay within 5% of the best constant rather than fit noise.
+    assert held.model < held.mean and held.model <= 1.05 * held.median
+    open_ids = {r.order_id for r in data.where(F.col("label").isNull()).select("order_id").collect()}
+    predicted = jobs.delivery_days_model(spark, root).collect()
+    assert {r.order_id for r in predicted} == open_ids
+    assert all(r.predicted_days >= 0 for r in predicted)
+
+
+def test_customer_segments_cover_every_person_once(spark):
+    root = data_dir(ROOT)
+    seg = jobs.customer_segments(spark, root)
+    persons = jobs.rfm_values(spark, root).count()
+    assert seg.count() == persons == seg.select("customer_unique_id").distinct().count()
+    assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_recommendations_rank_products_per_person(spark):
+    root = data_dir(ROOT)
+    recs = jobs.product_recommendations(spark, root)
+    per_person = recs.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("top"))
+    assert per_person.where("n > 10 OR n <> top").count() == 0
+    assert recs.select("customer_unique_id", "product_id").distinct().count() == recs.count()
