@@ -74,6 +74,11 @@ def stream_orders_by_location(
     return latest_per_key(log.read(spark), gold.GRAIN)
 
 
+def _local_ts(value) -> F.Column:
+    # A wall-clock literal built from text, so no time zone is applied.
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 WINDOW_COUNTS = StructType(
     [
         StructField("window_start", TimestampNTZType()),
@@ -112,7 +117,7 @@ def windowed_order_counts(
         earlier = log.read(spark).where(F.col("batch_id") < batch_id)
         seen = earlier.agg(F.max("_max_seen")).first()[0]
         if seen is not None:
-            batch = batch.where(F.col("_ts") >= F.lit(seen) - F.expr(f"INTERVAL {watermark_hours} HOURS"))
+            batch = batch.where(F.col("_ts") >= _local_ts(seen) - F.expr(f"INTERVAL {watermark_hours} HOURS"))
         newest = batch.agg(F.max("_ts")).first()[0]
         latest = max(v for v in (seen, newest) if v is not None) if (seen or newest) else None
         counts = batch.groupBy(F.window("_ts", window).alias("_w")).agg(F.count(F.lit(1)).alias("_new"))
@@ -127,7 +132,7 @@ def windowed_order_counts(
                 "window_start",
                 "window_end",
                 (F.col("_new") + F.coalesce(F.col("_old"), F.lit(0))).alias("order_count"),
-                F.lit(latest).cast("timestamp_ntz").alias("_max_seen"),
+                (_local_ts(latest) if latest is not None else F.lit(None).cast("timestamp_ntz")).alias("_max_seen"),
             ),
             batch_id,
         )
