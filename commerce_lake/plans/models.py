@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions import calendar_day_diff, hours_between
+from commerce_lake.operators.ranking import dense_ids
 from commerce_lake.session import cut_lineage
 
 TRAIN_SHARE_PERCENT = 80
@@ -303,15 +304,6 @@ def customer_segments(rfm: DataFrame, k: int = 4) -> DataFrame:
     )
 
 
-def _dense_ids(values: DataFrame, col: str, out: str) -> DataFrame:
-    # Consecutive integer ids for distinct values (ALS needs int ids),
-    # assigned in parallel per partition and checkpointed so that a retried
-    # task can never renumber them.
-    distinct = values.select(col).distinct()
-    indexed = distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return cut_lineage(values.sparkSession.createDataFrame(indexed, f"{col} string, {out} int"))
-
-
 def product_recommendations(
     items: DataFrame, orders: DataFrame, profile: DataFrame, k: int = 10
 ) -> DataFrame:
@@ -329,8 +321,8 @@ def product_recommendations(
         .groupBy("customer_unique_id", "product_id")
         .agg(F.count(F.lit(1)).cast("float").alias("purchases"))
     )
-    persons = _dense_ids(bought, "customer_unique_id", "_person")
-    products = _dense_ids(bought, "product_id", "_product")
+    persons = dense_ids(bought, "customer_unique_id", "_person")
+    products = dense_ids(bought, "product_id", "_product")
     ratings = cut_lineage(bought.join(persons, "customer_unique_id").join(products, "product_id"))
     als = ALS(
         userCol="_person",

@@ -258,3 +258,14 @@ def test_pagerank_power_iteration_path(spark, monkeypatch):
 
     monkeypatch.setattr(graph, "DOUBLING_MAX_NODES", 0)
     test_pagerank_matches_power_iteration(spark)
+
+
+def test_dense_ids_number_distinct_values_in_order(spark):
+    from commerce_lake.operators.ranking import dense_ids
+
+    random.seed(2)
+    values = [random.choice("abcdef") + str(random.randint(0, 30)) if random.random() > 0.1 else None for _ in range(300)]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = {r.v: r.i for r in dense_ids(df, "v", "i", slices=5).collect()}
+    want = {v: i for i, v in enumerate(sorted({v for v in values if v is not None}))}
+    assert got == want
