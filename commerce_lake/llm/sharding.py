@@ -23,11 +23,16 @@ _LOWEST = -(1 << 63)
 Key = tuple[int, int]
 
 
+def _longs(values: list[int]) -> Column:
+    """A constant array, however many values it has."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 def _range_of(splitters: list[Key]) -> Column:
     """Number of the range that holds a row, by binary search in the sorted splitters."""
     width = 1 << len(splitters).bit_length()
     # beyond the last splitter F.get gives null, which counts as not reached
-    parts = [F.split(F.lit(",".join(str(s[i]) for s in splitters)), ",").cast("array<bigint>") for i in (0, 1)]
+    parts = [_longs([s[i] for s in splitters]) for i in (0, 1)]
     steps = F.lit([width >> i for i in range(1, width.bit_length())] or [0])
 
     def step(at: Column, by: Column) -> Column:
@@ -104,19 +109,19 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, row
         if not new:
             break
         splitters = sorted({*splitters, *new})
-    before, base, filled = 0, [], [0] * shards
+    before, shard_of, first_slot, filled = 0, [], [], [0] * shards
     for k in range(len(splitters) + 1):
         r = sizes.get(k)
         n, length = (r["n"], r["size"]) if r else (0, 0)
         shard = min(shards - 1, int((before + length / 2) * shards / total)) if total else 0
-        base.append((k, shard, filled[shard]))
+        shard_of.append(shard)
+        first_slot.append(filled[shard])
         filled[shard] += n
         before += length
-    table = rows.sparkSession.createDataFrame(base, "range_no int, shard int, first_slot long")
     nth = F.row_number().over(Window.partitionBy("range_no").orderBy("group_key", "row_key"))
     return (
         ranged.withColumn("nth", nth)
-        .join(F.broadcast(table), "range_no")
-        .withColumn("slot", F.col("first_slot") + F.col("nth") - 1)
-        .drop("range_no", "group_key", "row_key", "row_size", "nth", "first_slot")
+        .withColumn("shard", F.get(_longs(shard_of), F.col("range_no")).cast("int"))
+        .withColumn("slot", F.get(_longs(first_slot), F.col("range_no")) + F.col("nth") - 1)
+        .drop("range_no", "group_key", "row_key", "row_size", "nth")
     )
