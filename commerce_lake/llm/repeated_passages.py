@@ -18,7 +18,7 @@ from .arrays import SPACED_BYTES, Texts, Words, range_sums, words_of
 from .repeats import Spec, remove_repeats
 
 WINDOW = 13
-CORE = 5
+CORE = 6
 
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, Words]:

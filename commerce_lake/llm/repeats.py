@@ -18,14 +18,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField
 
-from ..session import cut_lineage
 from .arrays import Texts, map_texts, mix, powers, prefix_hashes, quoted
+from .storage import stored
 
 #: Partly equal surroundings that one task sorts at a time.
 GROUP_CONTEXTS = 20_000
 _PIECE = 1 << 20
+#: Bits of the filter that tells cores seen once from the rest; always 32 MB at most.
+FILTER_BITS = 28
+#: Stands for a null key.
+_NO_KEY = -(1 << 63)
 
 
 class Spec(NamedTuple):
@@ -83,7 +87,22 @@ def find_cores(symbols: np.ndarray, offsets: np.ndarray, spec: Spec) -> Cores:
     return Cores(*(x[once] for x in out))
 
 
-_REPLY = StructType([StructField(n, LongType()) for n in ("around", "first", "last")])
+def _filter_of(cores: DataFrame) -> np.ndarray:
+    """Bits set for the leading bits of every core; its size does not depend on the data.
+
+    A core without its bit is certainly not among ``cores``. In a larger corpus
+    more bits are set and less is filtered, but nothing is lost.
+    """
+    place = F.shiftrightunsigned("core", 64 - FILTER_BITS)
+    words = (
+        cores.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, CAST(shiftrightunsigned(core, 36) & 63 AS INT))").alias("bits"))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .toArrow()
+    )
+    out = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return out.view(np.uint64)
 
 
 def remove_repeats(
@@ -106,35 +125,43 @@ def remove_repeats(
     repeated where it also starts in a document with a smaller key; else where it
     starts anywhere else.
     """
-    source = docs.select(quoted(key).cast("long").alias("id"), quoted(text).alias("text"))
+    # a key that can't be null lets both joins with the texts share one shuffle
+    known = F.coalesce(quoted(key).cast("long"), F.lit(_NO_KEY))
+    source = docs.select(known.alias("id"), quoted(text).alias("text"))
     longs = [StructField("core", LongType()), StructField("around", LongType())]
 
-    def list_cores(texts: Texts) -> dict:
-        symbols, offsets, _ = symbols_of(texts)
-        found = find_cores(symbols, offsets, spec)
-        return {"rows": found.text, "columns": [found.key.view(np.int64), found.around.view(np.int64)]}
-
-    cores = map_texts(source, "text", list_cores, longs, ["id"])
-    again = cores.groupBy("core").count().where("count > 1").select("core")
-    repeated = cut_lineage(cores.join(again, "core"))
-    around = repeated.groupBy("core", "around").agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
+    def cores(wanted: np.ndarray | None) -> DataFrame:
+        def compute(texts: Texts) -> dict:
+            symbols, offsets, _ = symbols_of(texts)
+            found = find_cores(symbols, offsets, spec)
+            if wanted is not None:
+                place = found.key >> np.uint64(64 - FILTER_BITS)
+                some = wanted[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) > 0
+                found = Cores(*(x[some] for x in found))
+            return {"rows": found.text, "columns": [found.key.view(np.int64), found.around.view(np.int64)]}
+
+        return map_texts(source, "text", compute, longs, ["id"])
+
+    again = cores(None).groupBy("core").count().where("count > 1")
+    repeated = stored(cores(_filter_of(again)))
+    around = stored(repeated.groupBy("core", "around").agg(F.count("*").alias("n"), F.min("id").alias("first_id")))
     partly = around.groupBy("core").count().where("count > 1").select("core", F.lit(True).alias("partly"))
-    around = cut_lineage(around.join(partly, "core", "left"))
-
-    # Every surrounding that only partly equals others is cut out of the first document that has it.
     whole = (F.col("first_id") < F.col("id")) if earlier_only else (F.col("n") > 1)
-    opened = F.col("partly") & (F.col("first_id") == F.col("id"))
-    judged = repeated.join(around, ["core", "around"]).withColumns({"whole": whole, "opened": F.coalesce(opened, F.lit(False))})
-    replies = (
-        judged.where("whole OR opened")
+    # What only partly equals others is cut out of the first document that has it.
+    opened = F.coalesce(F.col("partly") & (F.col("first_id") == F.col("id")), F.lit(False))
+    replies = stored(
+        repeated.join(around.join(partly, "core", "left").where("n > 1 OR partly"), ["core", "around"])
+        .withColumns({"whole": whole, "opened": opened})
+        .where("whole OR opened")
         .groupBy("id")
         .agg(
             F.collect_set(F.when(F.col("whole"), F.col("around"))).alias("whole"),
             F.collect_set(F.when(F.col("opened"), F.col("around"))).alias("opened"),
         )
     )
+    groups = max(1, (replies.agg(F.sum(F.size("opened"))).first()[0] or 0) // GROUP_CONTEXTS)
 
-    def covered(found: Cores, text_ranges: np.ndarray, n: int, replies: np.ndarray) -> np.ndarray:
+    def covered(found: Cores | None, text_ranges: np.ndarray, n: int, replies: np.ndarray) -> np.ndarray:
         """Symbols inside repeated windows; ``replies`` has (text, around, first, last) rows."""
         edge = np.zeros(n + 1, np.int64)
         if len(replies):
@@ -160,40 +187,21 @@ def remove_repeats(
         lengths = np.diff(column.offsets.to_numpy())
         return np.repeat(np.arange(len(column)), lengths), column.flatten()
 
-    def first_pass(texts: Texts, whole: pa.Array, opened: pa.Array) -> list:
-        symbols, offsets, more = symbols_of(texts)
-        text, value = rows_of(whole)
-        full = np.stack([text, value.to_numpy(), np.full(len(text), -spec.spread), np.zeros(len(text), np.int64)], 1)
-        open_text, open_value = rows_of(opened)
-        some = np.unique(np.concatenate([text, open_text]))
-        found = find_cores(symbols, offsets, spec) if len(some) else find_cores(symbols[:0], offsets[:1], spec)
-        out = digest(texts, more, covered(found, offsets, len(symbols), full))
-        contexts: list[list] = [[] for _ in range(len(texts))]
-        wanted = set(zip(open_text.tolist(), open_value.to_pylist()))
-        for i in np.flatnonzero(np.isin(found.around.view(np.int64), open_value.to_numpy())):
-            t, a = int(found.text[i]), int(found.around.view(np.int64)[i])
+    def cut_contexts(texts: Texts, opened: pa.Array) -> dict:
+        symbols, offsets, _ = symbols_of(texts)
+        found, (text, value) = find_cores(symbols, offsets, spec), rows_of(opened)
+        wanted = set(zip(text.tolist(), value.to_pylist()))
+        keys, surroundings = found.key.view(np.int64), found.around.view(np.int64)
+        rows, columns = [], []
+        for i in np.flatnonzero(np.isin(surroundings, value.to_numpy())).tolist():
+            t, a, at = int(found.text[i]), int(surroundings[i]), int(found.at[i])
             if (t, a) in wanted:
                 wanted.discard((t, a))
-                at = int(found.at[i])
                 left = symbols[max(at - spec.spread, offsets[t]) : at]
                 right = symbols[at + spec.core : min(at + spec.window, offsets[t + 1])]
-                contexts[t].append({"core": int(found.key.view(np.int64)[i]), "around": a, "left": left.tobytes(), "right": right.tobytes()})
-        later = [texts.bytes_of(i).decode() if contexts[i] else None for i in range(len(texts))]
-        return [*out, contexts, later]
-
-    context = StructType([*longs, StructField("left", BinaryType()), StructField("right", BinaryType())])
-    passed = cut_lineage(
-        map_texts(
-            source.join(replies, "id", "left"),
-            "text",
-            first_pass,
-            [*fields, StructField("contexts", ArrayType(context)), StructField("later", StringType())],
-            ["id", "whole"],
-            ["whole", "opened"],
-        )
-    )
-    contexts = passed.select("id", F.explode("contexts").alias("c")).select("id", "c.*")
-    groups = max(1, contexts.count() // GROUP_CONTEXTS)
+                rows.append(t)
+                columns.append((int(keys[i]), a, left.tobytes(), right.tobytes()))
+        return {"rows": rows, "columns": list(zip(*columns)) if columns else [[]] * 4}
 
     def resolve(table: pa.Table) -> pa.Table:
         ids, core = table["id"].to_numpy(), table["core"].to_numpy()
@@ -201,30 +209,27 @@ def remove_repeats(
         row, first, last = np.array(found, np.int64).reshape(-1, 3).T
         return pa.table({"id": ids[row], "around": table["around"].to_numpy()[row], "first": first, "last": last})
 
+    sides = [StructField("left", BinaryType()), StructField("right", BinaryType())]
+    opened_texts = source.join(replies.where(F.size("opened") > 0).select("id", "opened"), "id")
     solved = (
-        contexts.withColumn("part", F.pmod("core", F.lit(groups)))
+        map_texts(opened_texts, "text", cut_contexts, [*longs, *sides], ["id"], ["opened"])
+        .withColumn("part", F.pmod("core", F.lit(groups)))
         .groupBy("part")
         .applyInArrow(resolve, "id long, around long, first long, last long")
         .groupBy("id")
         .agg(F.collect_list(F.struct("around", "first", "last")).alias("solved"))
     )
 
-    def second_pass(texts: Texts, whole: pa.Array, solved: pa.Array) -> list:
+    def finish(texts: Texts, whole: pa.Array, solved: pa.Array) -> list:
         symbols, offsets, more = symbols_of(texts)
         text, value = rows_of(whole)
         full = np.stack([text, value.to_numpy(), np.full(len(text), -spec.spread), np.zeros(len(text), np.int64)], 1)
         text, value = rows_of(solved)
         part = np.stack([text, *(value.field(i).to_numpy() for i in range(3))], 1)
-        found = find_cores(symbols, offsets, spec)
-        return digest(texts, more, covered(found, offsets, len(symbols), np.concatenate([full, part])))
-
-    names = ["id", *(f.name for f in fields)]
-    finished = map_texts(
-        passed.where("later IS NOT NULL").select("id", "whole", "later").join(solved, "id", "left"),
-        "later",
-        second_pass,
-        fields,
-        ["id"],
-        ["whole", "solved"],
-    )
-    return passed.where("later IS NULL").select(names).union(finished.select(names)).withColumnRenamed("id", key)
+        ranges = np.concatenate([full, part])
+        found = find_cores(symbols, offsets, spec) if len(ranges) else None
+        return digest(texts, more, covered(found, offsets, len(symbols), ranges))
+
+    verdicts = replies.select("id", "whole").join(solved, "id", "full")
+    out = map_texts(source.join(verdicts, "id", "left"), "text", finish, fields, ["id"], ["whole", "solved"])
+    return out.withColumn("id", F.when(F.col("id") != _NO_KEY, F.col("id"))).withColumnRenamed("id", key)
