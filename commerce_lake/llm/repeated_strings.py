@@ -19,7 +19,7 @@ from .arrays import _BYTE_VALUE, Texts, range_sums
 from .repeats import Spec, remove_repeats
 
 LENGTH = 400
-CORE = 350
+CORE = 300
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -87,6 +87,20 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         at = out[i]
 
 
+def _shared(group: np.ndarray, strings: list[np.ndarray], width: int) -> np.ndarray:
+    """Length of the longest prefix that each string shares with another one of its group."""
+    rows = np.zeros((len(strings), width), np.int16)
+    for i, x in enumerate(strings):
+        rows[i, : len(x)] = x
+    order = np.lexsort((*rows.T[::-1], group))
+    rows, group = rows[order], group[order]
+    same = (rows[1:] == rows[:-1]) & (rows[1:] > 0) & (group[1:] == group[:-1])[:, None]
+    common = np.where(same.all(1), width, same.argmin(1))
+    out = np.zeros(len(strings), np.int64)
+    out[order] = np.maximum(np.append(common, 0), np.append(0, common))
+    return out
+
+
 def repeated_windows(spec: Spec, ids: np.ndarray, core: np.ndarray, left: list[bytes], right: list[bytes]) -> list:
     """Window starts that occur more than once, as (row, first, last).
 
@@ -94,10 +108,14 @@ def repeated_windows(spec: Spec, ids: np.ndarray, core: np.ndarray, left: list[b
     first ``spread + 1`` symbols.
     """
     names, number = np.unique(core, return_inverse=True)
-    codes = np.sort(_BYTE_VALUE)
-    parts, row, before = [], [], []
-    for i, (a, b) in enumerate(zip(left, right)):
-        a, b = (np.searchsorted(codes, np.frombuffer(x, np.uint64)) + 1 for x in (a, b))
+    codes, order = np.sort(_BYTE_VALUE), np.argsort(_BYTE_VALUE)
+    left, right = ([order[np.searchsorted(codes, np.frombuffer(x, np.uint64))] + 1 for x in side] for side in (left, right))
+    # symbols that no other string with the same core shares can't be in a repeated window
+    shared_left = _shared(number, [x[::-1] for x in left], spec.spread)
+    shared_right = _shared(number, right, spec.spread)
+    parts, row, before = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for i in np.flatnonzero(shared_left + shared_right >= spec.spread):
+        a, b = left[i][len(left[i]) - shared_left[i] :], right[i][: shared_right[i]]
         parts += [a, [257 + number[i]], b, [0]]
         row.append(np.full(len(a) + len(b) + 2, i))
         before.append(np.arange(len(a), -len(b) - 2, -1))
