@@ -19,7 +19,7 @@ from .arrays import _BYTE_VALUE, Texts, range_sums
 from .repeats import Spec, remove_repeats
 
 LENGTH = 400
-CORE = 300
+CORE = 350
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from .arrays import Texts, map_texts, mix, powers, prefix_hashes, quoted
 from .storage import stored
 
 #: Partly equal surroundings that one task sorts at a time.
-GROUP_CONTEXTS = 20_000
+GROUP_CONTEXTS = 5_000
 _PIECE = 1 << 20
 #: Bits of the filter that tells cores seen once from the rest; always 32 MB at most.
 FILTER_BITS = 28
