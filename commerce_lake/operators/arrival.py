@@ -1,7 +1,7 @@
 """Arrival (file) order of a dataset and running maxima over it.
 
-A feed's arrival order is the order of its files by path and of rows
-within each file.  Spark exposes both through the hidden ``_metadata``
+A feed's arrival order is the order of its files by modification time (then
+path) and of rows within each file.  Spark exposes both through the hidden ``_metadata``
 column of file scans, so no row ever has to pass through one task to be
 numbered.
 """
@@ -16,13 +16,14 @@ BLOCK_ROWS = 1 << 20
 
 
 def arrival_order(df: DataFrame) -> DataFrame:
-    """Add ``_arrival``: a struct (file path, row index) that sorts in arrival order.
+    """Add ``_arrival``: a struct (file time, file path, row index) that sorts in arrival order.
 
     ``df`` must be a direct file scan, so that ``_metadata`` is available.
     """
     return df.withColumn(
         "_arrival",
         F.struct(
+            F.col("_metadata.file_modification_time").alias("modified"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.row_index").alias("row"),
         ),
@@ -37,7 +38,7 @@ def running_max_before(rows: DataFrame, value: str, out: str) -> DataFrame:
     gives what came before each block, and a window within each block adds
     the earlier rows of the same block.
     """
-    blocked = rows.withColumn("_file", F.col("_arrival.file")).withColumn(
+    blocked = rows.withColumn("_file", F.struct("_arrival.modified", "_arrival.file")).withColumn(
         "_block", F.floor(F.col("_arrival.row") / BLOCK_ROWS)
     )
     block_max = blocked.groupBy("_file", "_block").agg(F.max(value).alias("_block_max"))

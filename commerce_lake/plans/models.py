@@ -174,7 +174,7 @@ def delivery_days_data(
     sellers: DataFrame,
     distances: DataFrame,
 ) -> DataFrame:
-    """One row per order: purchase-time facts, and ``label`` = days to delivery (NULL if open).
+    """One row per order: purchase-time facts, and ``label`` = days to delivery (NULL if not delivered).
 
     ``distances`` has order_id, km (customer to seller zip centres).
     """
@@ -183,6 +183,7 @@ def delivery_days_data(
         F.max("order_delivered_customer_date").alias("_delivered"),
         F.max("order_estimated_delivery_date").alias("_estimated"),
         F.min("customer_id").alias("customer_id"),
+        F.coalesce(F.max(F.col("order_status").isin(*ENDED)), F.lit(False)).alias("_ended"),
     )
     basket = items.join(sellers.select("seller_id", F.col("region").alias("seller_region")), "seller_id", "left")
     basket = basket.groupBy("order_id").agg(
@@ -199,6 +200,7 @@ def delivery_days_data(
             "order_id",
             "order_purchase_timestamp",
             (hours_between("order_purchase_timestamp", "_delivered") / 24).alias("label"),
+            (F.col("_delivered").isNull() & ~F.col("_ended")).alias("under_way"),
             F.coalesce(hours_between("order_purchase_timestamp", "_estimated") / 24, F.lit(0.0)).alias("promised_days"),
             F.month("order_purchase_timestamp").cast("double").alias("month"),
             F.dayofweek("order_purchase_timestamp").cast("double").alias("weekday"),
@@ -212,6 +214,9 @@ def delivery_days_data(
     )
 
 
+# Statuses after which no delivery is awaited; an order does not leave them again.
+ENDED = ("delivered", "late_delivery", "early_delivery", "canceled", "unavailable")
+
 # Delivered orders with lead times outside this range (for example purchase
 # times at the epoch) are junk and do not train the delivery model.
 PLAUSIBLE_DELIVERY_DAYS = (0.0, 180.0)
@@ -258,7 +263,7 @@ def delivery_days_model(
     sellers: DataFrame,
     distances: DataFrame,
 ) -> DataFrame:
-    """Predicted days from purchase to delivery for orders not yet delivered.
+    """Predicted days from purchase to delivery for orders that are still under way.
 
     The model trains on delivered orders with a plausible lead time, from
     the promised lead time, basket shape, customer and seller regions
@@ -267,7 +272,7 @@ def delivery_days_model(
     """
     data = cut_lineage(delivery_days_data(orders, items, profile, sellers, distances))
     model = fit_delivery_days(data.where(F.col("label").between(*PLAUSIBLE_DELIVERY_DAYS)))
-    open_orders = data.where(F.col("label").isNull())
+    open_orders = data.where("under_way")
     days = F.greatest(F.col("prediction"), F.lit(0.0))
     return model.transform(open_orders).select(
         "order_id",

@@ -125,11 +125,6 @@ def quarantine_invalid_orders(orders: DataFrame, customers: DataFrame) -> DataFr
     return validate_orders(orders, customers).where(F.size("reasons") > 0)
 
 
-def valid_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Raw order rows that pass every check, ready for the cleaning step."""
-    return validate_orders(orders, customers).where(F.size("reasons") == 0).drop("reasons")
-
-
 def order_status_transitions(orders_raw: DataFrame) -> DataFrame:
     """Status changes between consecutive arrivals of the same order id."""
     rows = arrival_order(orders_raw).where(F.col("order_id").isNotNull()).select(

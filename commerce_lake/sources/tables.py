@@ -100,21 +100,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     )
 
 
-def committed_rows(spark: SparkSession, path: str) -> int:
+def committed_rows(spark: SparkSession, path: str, schema: StructType) -> int:
     """Rows of a written Parquet dataset, read from the file footers only.
 
+    The schema is needed where no row was written, as there is no file to infer it from.
+
     Counting what the commit left on disk is exactly what readers will see,
     and it reads no column data.  (Spark's ``Observation`` would count during
     the write, but once used it leaves the session unserializable for ML
     models that keep a training summary.)
     """
-    return spark.read.parquet(path).count()
+    return spark.read.schema(schema).parquet(path).count()
 
 
 def write_parquet(df: DataFrame, path: str) -> int:
     """Replace an unpartitioned dataset; returns the rows written."""
     df.write.mode("overwrite").parquet(path)
-    return committed_rows(df.sparkSession, path)
+    return committed_rows(df.sparkSession, path, df.schema)
 
 
 def write_partitioned(
@@ -133,7 +135,7 @@ def write_partitioned(
     if not keys:
         return write_parquet(df, path)
     _write_partitions(df, path, keys, sort_within, "static")
-    return committed_rows(df.sparkSession, path)
+    return committed_rows(df.sparkSession, path, df.schema)
 
 
 def replace_partitions(df: DataFrame, path: str, keys: Sequence[str], sort_within: Sequence = ()) -> None:

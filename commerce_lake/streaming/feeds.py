@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from commerce_lake.operators.arrival import arrival_order
 from commerce_lake.schemas import RAW_TABLES
 from commerce_lake.sources import path_exists, read_parquet
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Spark skips files older than this, counted from the newest file seen; a late file must not be lost.
+MAX_FILE_AGE = "36500d"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -35,10 +38,11 @@ def read_feed(
     A feed is a folder of Parquet files ``<root>/<name>`` or
     ``<root>/<name>.parquet``; a single file ``<root>/<name>.parquet`` is
     read through its folder with a file-name filter.  Rows carry
-    ``_arrival``: (file path, row index), which orders them as they arrived.
+    ``_arrival`` (see :func:`arrival_order`), which orders them as they arrived.
+    A file is read however old it is when it turns up.
     """
     schema = schema or RAW_TABLES[name]
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder = f"{root.rstrip('/')}/{name}"
@@ -49,10 +53,7 @@ def read_feed(
         df = reader.parquet(single)
     else:
         df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return df.withColumn(
-        "_arrival",
-        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")),
-    )
+    return arrival_order(df)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -62,25 +63,6 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def event_time(ntz: Column | str) -> Column:
-    """A local (NTZ) timestamp as an event-time instant with the same wall clock in UTC.
-
-    Watermarks need instants; this keeps hour and day boundaries identical
-    to the local wall clock regardless of the session time zone.
-    """
-    c = F.col(ntz) if isinstance(ntz, str) else ntz
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", F.expr(_EPOCH), c))
-
-
-def wall_clock(instant: Column | str) -> Column:
-    """Inverse of :func:`event_time`: the instant back as a local timestamp."""
-    c = F.col(instant) if isinstance(instant, str) else instant
-    return F.timestamp_add("SECOND", F.unix_seconds(c), F.expr(_EPOCH))
-
-
 class BatchLog:
     """A folder of per-batch datasets, ``<path>/batch_id=<n>``.
 

@@ -304,7 +304,7 @@ def incremental_gold_refresh(
         path = f"{gold_path.rstrip('/')}/{mart}"
         if not path_exists(spark, path):
             continue
-        counts = spark.read.parquet(path).groupBy(
+        counts = spark.read.schema("year int, month int").parquet(path).groupBy(
             F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")
         ).agg(F.count(F.lit(1)).alias("row_count"))
         parts.append(counts.select(F.lit(mart).alias("mart_name"), "year", "month", "row_count"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from commerce_lake.operators import dedupe_by_key
 from commerce_lake.plans import silver
@@ -26,7 +26,9 @@ SNAPSHOT_EVERY = 20
 
 def _is_snapshot(batch_id: int) -> bool:
     return batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1
-_ARRIVAL = StructType([StructField("file", StringType()), StructField("row", LongType())])
+_ARRIVAL = StructType(
+    [StructField("modified", TimestampType()), StructField("file", StringType()), StructField("row", LongType())]
+)
 
 
 def order_log(path: str) -> BatchLog:

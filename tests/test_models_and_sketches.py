@@ -129,7 +129,11 @@ def test_delivery_days_model_beats_the_mean_on_held_out_orders(spark):
     # Lead times carry little signal in these tables: the model must beat the
     # mean and stay within 5% of the best constant rather than fit noise.
     assert held.model < held.mean and held.model <= 1.05 * held.median
-    open_ids = {r.order_id for r in data.where(F.col("label").isNull()).select("order_id").collect()}
+    over = F.col("order_delivered_customer_date").isNotNull() | F.col("order_status").isin(
+        "delivered", "late_delivery", "early_delivery", "canceled", "unavailable"
+    )
+    ended = {r.order_id for r in lake.orders.where(over).select("order_id").collect()}
+    open_ids = {r.order_id for r in lake.orders.select("order_id").collect()} - ended
     predicted = jobs.delivery_days_model(spark, root).collect()
     assert {r.order_id for r in predicted} == open_ids
     assert all(r.predicted_days >= 0 for r in predicted)
