@@ -38,12 +38,9 @@ def train(sample: DataFrame, epochs: int = 4, alpha: float = 0.3, l1: float = 0.
     label 1 (one half if there are no rows).
     """
     field = StructField("features", ArrayType(IntegerType()))
-    rows = map_texts(sample, "text", _sample_features, [field], keep=["label"]).toPandas()
-    labels = rows["label"].to_numpy(float)
-    docs = []
-    for features in rows["features"]:
-        at, count = np.unique(np.asarray(features, np.int64), return_counts=True)
-        docs.append((np.append(at, 1 << BITS), np.append(count / np.sqrt(max(1, count.sum())), 1.0)))
+    rows = map_texts(sample, "text", _sample_features, [field], keep=["label"]).toArrow()
+    labels, features = rows["label"].to_numpy(), rows["features"].combine_chunks()
+    offsets, features = np.append(0, np.cumsum(features.value_lengths().to_numpy())), features.flatten().to_numpy()
     learner = Ftrl((1 << BITS) + 1, alpha, l1)
     if len(set(labels)) < 2:
         out = np.zeros((1 << BITS) + 1)
@@ -51,8 +48,9 @@ def train(sample: DataFrame, epochs: int = 4, alpha: float = 0.3, l1: float = 0.
         out[-1] = np.log(share / (1 - share))
         return out
     for epoch in range(epochs):
-        for i in np.random.default_rng(epoch).permutation(len(docs)):
-            at, value = docs[i]
+        for i in np.random.default_rng(epoch).permutation(len(labels)):
+            at, count = np.unique(features[offsets[i] : offsets[i + 1]], return_counts=True)
+            at, value = np.append(at, 1 << BITS), np.append(count / np.sqrt(max(1, count.sum())), 1.0)
             error = sigmoid(learner.weights(at) @ value) - labels[i]
             learner.update(at, error * value)
     return learner.weights(slice(None))

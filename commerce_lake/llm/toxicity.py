@@ -48,17 +48,17 @@ def train(sample: DataFrame, epochs: int = 8, alpha: float = 4.0, l1: float = 4.
     """
     ints = ArrayType(IntegerType())
     fields = [StructField("words", ints), StructField("first", ints)]
-    rows = map_texts(sample, "text", _sample_features, fields, keep=["label"]).toPandas()
+    rows = map_texts(sample, "text", _sample_features, fields, keep=["label"]).toArrow()
     docs = []
-    for label, words, first in zip(rows["label"], rows["words"], rows["first"]):
+    for label, words, first in zip(rows["label"].to_pylist(), rows["words"], rows["first"]):
+        words, first = (x.values.to_numpy().astype(np.int64) for x in (words, first))
         if len(words):
-            words, first = np.asarray(words, np.int64), np.asarray(first, np.int64)
             sentence = np.zeros(len(words), np.int64)
             sentence[first[1:]] = 1
             # a word counts once in a sentence
             pair = np.unique(np.cumsum(sentence) << BITS | words)
             at, where = np.unique(pair & ((1 << BITS) - 1), return_inverse=True)
-            docs.append((label, at, where, pair >> BITS, len(first)))
+            docs.append((label, at.astype(np.int32), where.astype(np.int32), (pair >> BITS).astype(np.int32), len(first)))
     learner = Ftrl(1 << BITS, alpha, l1)
     for epoch in range(epochs):
         for i in np.random.default_rng(epoch).permutation(len(docs)):
