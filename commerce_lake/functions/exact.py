@@ -25,8 +25,13 @@ def _col(c: Column | str) -> Column:
 
 
 def exact(c: Column | str) -> Column:
-    """A number as an exact decimal (doubles convert through their shortest text)."""
-    return _col(c).try_cast(MONEY)
+    """A number as an exact decimal (doubles convert through their shortest text).
+
+    NaN is NULL. Infinity and amounts of more than 32 integer digits raise an error.
+    """
+    value = _col(c)
+    infinite = F.abs(value) == F.lit(float("inf"))
+    return F.when(infinite, F.raise_error(F.lit("an amount is infinite"))).when(~F.isnan(value), value.cast(MONEY))
 
 
 def exact_sum(c: Column | str) -> Column:
@@ -70,8 +75,8 @@ def half_up_ratio(num: Column | str, den: Column | str, factor: int = 1) -> Colu
 
 
 def mean_half_up(c: Column | str) -> Column:
-    """Aggregate: exact mean of the non-NULL values, rounded half-up to 2 places."""
-    return half_up_ratio(exact_sum(c), F.count(_col(c)))
+    """Aggregate: exact mean of the values that are neither NULL nor NaN, rounded half-up to 2 places."""
+    return half_up_ratio(exact_sum(c), F.count(exact(c)))
 
 
 def pct_half_up(part: Column | str, total: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Named jobs: each takes a SparkSession and the root folder of a raw data
-drop (``<root>/<table>.parquet``) and returns the job's result DataFrame.
+drop (``<root>/<table>.parquet``, or ``catalog:<database>`` for tables of the
+session catalog) and returns the job's result DataFrame.
 
 These are the entry points a scheduler or notebook calls; the plans they
 compose live in ``commerce_lake.plans`` and ``commerce_lake.streaming``.
@@ -7,6 +8,7 @@ compose live in ``commerce_lake.plans`` and ``commerce_lake.streaming``.
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,9 @@ from commerce_lake.streaming import ingest, merge
 from commerce_lake.streaming import marts as stream_marts
 
 
+log = logging.getLogger(__name__)
+
+
 class Lake:
     """Raw tables of one data drop and the silver tables derived from them.
 
@@ -428,9 +433,11 @@ def raw_quality_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Raw order rows that fail validation, with their reasons."""
-    lake = Lake(spark, root)
-    return quality.quarantine_invalid_orders(lake.raw("order_headers"), lake.raw("customers"))
+    """Set invalid raw order rows aside in the lake, valid ones beside them; returns the rejected rows."""
+    lake = lake_root(spark, root)
+    for row in layers.quarantine_orders(spark, root, lake).collect():
+        log.info("%s order rows: %d", row.table_name, row.row_count)
+    return layers.quarantined_orders(spark, lake)
 
 
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -589,17 +596,19 @@ GROUP BY o.region, o.year, o.month
 
 
 def register_lake(spark: SparkSession, root: str) -> None:
-    """Register raw (bronze_*), silver_* and gold_* views computed from a raw drop."""
-    lake = Lake(spark, root)
-    views = {f"bronze_{name}": lake.raw(name) for name in RAW_TABLES}
-    frames = layers.silver_frames(lake.raw)
-    views.update({f"silver_{name}": df for name, df in frames.items()})
-    views.update({f"gold_{name}": df for name, df in layers.gold_frames(lambda n: frames[n]).items()})
-    catalog.register_views(views)
+    """Register the stored layers of a raw drop as bronze_*, silver_* and gold_* views.
+
+    Layers that no finished run has stored yet are built first; ``medallion_refresh``
+    brings stored ones up to date.
+    """
+    lake = lake_root(spark, root)
+    if not layers.Progress(spark, lake).finished():
+        layers.medallion_refresh(spark, root, lake)
+    catalog.register_views(layers.stored_layers(spark, lake))
 
 
 def query_lake(spark: SparkSession, root: str, sql: str = REGION_MONTH_SQL) -> DataFrame:
-    """Ad-hoc SQL over the registered bronze, silver and gold views of a drop."""
+    """Ad-hoc SQL over the stored bronze, silver and gold datasets of a drop."""
     register_lake(spark, root)
     return catalog.query_lake(spark, sql)
 

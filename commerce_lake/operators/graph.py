@@ -8,102 +8,52 @@ from pyspark.sql import functions as F
 from commerce_lake.session import cut_lineage
 
 
-# Node counts up to this use matrix doubling; larger graphs use power iteration.
-DOUBLING_MAX_NODES = 300
-DOUBLING_STEPS = 7
-
-
-def _multiply(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Sparse matrix product of (i, j, v) tables as a join on the inner index."""
-    left = a.select("i", F.col("j").alias("_k"), F.col("v").alias("_a"))
-    right = b.select(F.col("i").alias("_k"), "j", F.col("v").alias("_b"))
-    return left.join(right, "_k").groupBy("i", "j").agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))
-
-
-def _pagerank_by_doubling(nodes: DataFrame, transitions: DataFrame, n: int, damping: float) -> DataFrame:
-    """Closed form r = (1 - d)/n * 1' * sum_k (d P)^k, summed by doubling.
-
-    S_2m = S_m + d^m P^m S_m and P^2m = P^m P^m, so ``DOUBLING_STEPS`` steps
-    sum 2^steps terms; the remainder is below d^(2^steps).
-    """
-    power = transitions.select(F.col("src").alias("i"), F.col("dst").alias("j"), F.col("_p").alias("v"))
-    total = nodes.select(F.col("node").alias("i"), F.col("node").alias("j"), F.lit(1.0).alias("v"))
-    m = 1
-    for step in range(DOUBLING_STEPS):
-        ahead = _multiply(power, total).withColumn("v", F.col("v") * F.lit(damping**m))
-        total = cut_lineage(total.unionByName(ahead).groupBy("i", "j").agg(F.sum("v").alias("v")))
-        if step + 1 < DOUBLING_STEPS:
-            power = cut_lineage(_multiply(power, power))
-        m *= 2
-    ranks = total.groupBy(F.col("j").alias("node")).agg((F.sum("v") * F.lit((1.0 - damping) / n)).alias("rank"))
-    ranks = nodes.join(ranks, "node", "left").select("node", F.coalesce("rank", F.lit(0.0)).alias("rank"))
-    return cut_lineage(ranks)
-
-
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-8,
     max_iterations: int = 300,
-    check_every: int = 20,
+    check_every: int = 10,
 ) -> DataFrame:
     """Stationary PageRank of a weighted directed graph with uniform teleport.
 
     ``edges`` has columns src, dst, weight (> 0).  A walker leaves a node
     along an out-edge with probability proportional to its weight; a node
-    without out-edges jumps to any node uniformly (it gets an edge of equal
-    weight to every node).  Each iteration is one join and one aggregation
-    over the edge list; every ``check_every`` iterations the ranks are
-    checkpointed, which cuts the plan's lineage, and the L1 change since the
-    last check decides whether to stop.  Graphs of at most
-    ``DOUBLING_MAX_NODES`` nodes are solved by matrix doubling instead, in a
-    handful of joins.  Returns node, rank (summing to 1).
+    without out-edges jumps to any node uniformly.  Such jumps spread like
+    teleports, so they only scale the ranks: the iteration leaves them out
+    and the final division by the total accounts for them.
+
+    Each iteration is one join and one aggregation over the edge list.  Every
+    ``check_every`` iterations the ranks are checkpointed, which cuts the
+    plan's lineage, and compared with the last checkpoint; the iteration ends
+    when their L1 change is below ``tolerance``.  Ranks that still change after
+    ``max_iterations`` raise an error.  Returns node, rank (summing to 1).
     """
     nodes = cut_lineage(
-        edges.select(F.col("src").alias("node"))
-        .union(edges.select(F.col("dst").alias("node")))
-        .distinct()
+        edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     )
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
-    dangling = nodes.join(edges.select(F.col("src").alias("node")), "node", "left_anti")
-    jumps = dangling.select(F.col("node").alias("src")).join(
-        nodes.select(F.col("node").alias("dst")), how="inner", on=F.lit(True)
-    ).withColumn("weight", F.lit(1.0)) if dangling.limit(1).count() else None
-    all_edges = edges.select("src", "dst", "weight") if jumps is None else edges.select("src", "dst", "weight").unionByName(jumps)
-    out_weight = all_edges.groupBy("src").agg(F.sum("weight").alias("_out"))
+    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     transitions = cut_lineage(
-        all_edges.join(out_weight, "src").select(
-            "src", "dst", (F.col("weight") / F.col("_out")).alias("_p")
-        )
+        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))
     )
-    if n <= DOUBLING_MAX_NODES:
-        ranks = _pagerank_by_doubling(nodes, transitions, n, damping)
-        total = ranks.agg(F.sum("rank")).first()[0]
-        return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    previous = ranks
+    teleports = nodes.withColumn("rank", F.lit((1.0 - damping) / n))
+    ranks = previous = nodes.withColumn("rank", F.lit(1.0 / n))
     for i in range(1, max_iterations + 1):
-        flow = (
-            ranks.join(transitions, ranks["node"] == transitions["src"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("_p")).alias("_in"))
-        )
-        ranks = nodes.join(flow, "node", "left").select(
-            "node",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
+        moves = ranks.join(transitions, ranks["node"] == transitions["src"]).select(
+            F.col("dst").alias("node"), (F.col("rank") * F.col("_p") * F.lit(damping)).alias("rank")
         )
-        if i % check_every == 0:
+        ranks = moves.union(teleports).groupBy("node").agg(F.sum("rank").alias("rank"))
+        if i % check_every == 0 or i == max_iterations:
             ranks = cut_lineage(ranks)
-            change = (
+            change, total = (
                 ranks.join(previous.withColumnRenamed("rank", "_prev"), "node")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("_prev"))))
-                .first()[0]
+                .agg(F.sum(F.abs(F.col("rank") - F.col("_prev"))), F.sum("rank"))
+                .first()
             )
+            if change < tolerance:
+                return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
             previous = ranks
-            if change is not None and change < tolerance:
-                break
-    ranks = cut_lineage(ranks)
-    total = ranks.agg(F.sum("rank")).first()[0]
-    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
+    raise RuntimeError(f"PageRank still changes by {change:.3g} after {max_iterations} iterations")

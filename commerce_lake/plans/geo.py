@@ -85,11 +85,13 @@ def order_distances(
     ).join(centre, "zip_code_prefix").select(
         "seller_id", F.col("lat").alias("_slat"), F.col("lng").alias("_slng")
     )
+    # Rows of one order and seller meet the sellers once, so a busy seller brings fewer rows.
     pairs = (
-        items.select("order_id", "seller_id")
+        items.groupBy("order_id", "seller_id")
+        .agg(F.count(F.lit(1)).alias("n"))
         .join(seller_at, "seller_id")
         .join(orders.select("order_id", "customer_id").distinct(), "order_id")
         .join(customer_at, "customer_id")
     )
     km = haversine_km(F.col("_clat"), F.col("_clng"), F.col("_slat"), F.col("_slng"))
-    return pairs.groupBy("order_id").agg(F.avg(km).alias("km"))
+    return pairs.groupBy("order_id").agg((F.sum(km * F.col("n")) / F.sum("n")).alias("km"))

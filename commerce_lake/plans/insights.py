@@ -16,22 +16,22 @@ from commerce_lake.operators import top_k_per_group
 from commerce_lake.plans.gold import GRAIN, LOCATION, PERIOD, located, status_counts
 
 
-def top_categories(category_sales: DataFrame, k: int = 3) -> DataFrame:
-    """The k best-selling categories per region over the whole period.
+def top_categories(category_sales: DataFrame, k: int = 3, by: str = "region") -> DataFrame:
+    """The k best-selling categories per region (or state or city) over the whole period.
 
     Ties go to the smaller category name; a NULL category ranks after named
     ones with the same units.
     """
-    totals = category_sales.groupBy("region", "product_category_name").agg(
+    totals = category_sales.groupBy(by, "product_category_name").agg(
         F.sum("units_sold").alias("units_sold")
     )
     ranked = top_k_per_group(
         totals,
-        ["region"],
+        [by],
         [F.col("units_sold").desc(), F.col("product_category_name").asc_nulls_last()],
         k,
     )
-    return ranked.select("region", "rank", "product_category_name", "units_sold")
+    return ranked.select(by, "rank", "product_category_name", "units_sold")
 
 
 def regional_sales(items: DataFrame, orders: DataFrame, profile: DataFrame) -> DataFrame:
@@ -64,18 +64,18 @@ def delivery_punctuality(orders: DataFrame, profile: DataFrame) -> DataFrame:
     return status_counts(base, late=delay > 0, early=delay < 0, on_time=delay == 0)
 
 
-def payment_preferences(payment_mix: DataFrame) -> DataFrame:
-    """Count, share of the region and rank of each payment method per region."""
-    totals = payment_mix.groupBy("region", "payment_method").agg(
+def payment_preferences(payment_mix: DataFrame, by: str = "region") -> DataFrame:
+    """Count, share and rank of each payment method per region (or state or city)."""
+    totals = payment_mix.groupBy(by, "payment_method").agg(
         F.sum("payment_count").alias("payment_count")
     )
-    region = Window.partitionBy("region")
-    ordered = region.orderBy(F.col("payment_count").desc(), F.col("payment_method").asc_nulls_last())
+    place = Window.partitionBy(by)
+    ordered = place.orderBy(F.col("payment_count").desc(), F.col("payment_method").asc_nulls_last())
     return totals.select(
-        "region",
+        by,
         "payment_method",
         "payment_count",
-        pct_half_up(F.col("payment_count"), F.sum("payment_count").over(region)).alias("share_pct"),
+        pct_half_up(F.col("payment_count"), F.sum("payment_count").over(place)).alias("share_pct"),
         F.row_number().over(ordered).alias("rank"),
     )
 

@@ -13,8 +13,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from commerce_lake.plans import gold, silver
+from commerce_lake.plans import gold, quality, silver
 from commerce_lake.schemas import (
     AUDIT,
     CLEAN_ORDER_ITEMS,
@@ -26,7 +27,14 @@ from commerce_lake.schemas import (
     CUSTOMER_PROFILE,
     RAW_TABLES,
 )
-from commerce_lake.sources import path_exists, read_parquet, read_raw, write_parquet, write_partitioned
+from commerce_lake.sources import (
+    path_exists,
+    read_parquet,
+    read_raw,
+    unreadable_rows,
+    write_parquet,
+    write_partitioned,
+)
 
 log = logging.getLogger(__name__)
 
@@ -63,10 +71,13 @@ class Progress:
         rows = self.spark.read.schema("layer string, table_name string, row_count bigint").parquet(self.path).collect()
         return [(r.layer, r.table_name, r.row_count) for r in rows]
 
+    def finished(self) -> bool:
+        """Whether the last run stored all its datasets."""
+        return any(layer == "_run" for layer, _, _ in self._read())
+
     def start(self, resume: bool = True) -> None:
         rows = self._read()
-        finished = any(layer == "_run" for layer, _, _ in rows)
-        if resume and rows and not finished:
+        if resume and rows and not self.finished():
             self.done = {(layer, t): n for layer, t, n in rows}
             log.info("resuming run with %d finished datasets", len(self.done))
         else:
@@ -92,14 +103,23 @@ class Progress:
 
 
 def ingest_table(spark: SparkSession, raw_root: str, lake: str, name: str) -> int:
-    """Copy one raw table unchanged to ``<lake>/bronze/<name>``; returns the rows written."""
+    """Copy one raw table unchanged to ``<lake>/bronze/<name>``; returns the rows written.
+
+    Values of a CSV drop that do not fit their type are NULL there; the text of
+    their rows is kept in ``<lake>/quarantine/<name>_unreadable``.
+    """
+    unreadable = unreadable_rows(spark, raw_root, name)
+    if unreadable is not None:
+        lost = write_parquet(unreadable, layer_path(lake, "quarantine", f"{name}_unreadable"))
+        if lost:
+            log.warning("%d rows of %s have unreadable values", lost, name)
     return write_parquet(read_raw(spark, raw_root, name), layer_path(lake, "bronze", name))
 
 
 def bronze_ingest(spark: SparkSession, raw_root: str, lake: str, progress: Progress | None = None) -> DataFrame:
     """Copy the nine raw tables unchanged into bronze; one audit row per table.
 
-    Tables are read with declared schemas and counted by the write itself.
+    Tables are read with declared schemas; counts come from the footers of the written files.
     The first failing table stops the run with its error.
     """
     audit = []
@@ -150,6 +170,13 @@ def silver_build(spark: SparkSession, lake: str, progress: Progress | None = Non
     return spark.createDataFrame(audit, AUDIT)
 
 
+def stored_layers(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
+    """Every stored dataset of the lake, named ``<layer>_<dataset>``."""
+    out = {f"bronze_{name}": read_bronze(spark, lake, name) for name in RAW_TABLES}
+    out |= {f"silver_{name}": read_silver(spark, lake, name) for name in SILVER_TABLES}
+    return out | {f"gold_{name}": spark.read.parquet(layer_path(lake, "gold", name)) for name in gold.MARTS}
+
+
 def gold_frames(read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
     """The seven marts (unsorted) over a silver reader."""
     orders, profile = read("orders"), read("customers")
@@ -205,10 +232,8 @@ def quarantine_orders(spark: SparkSession, raw_root: str, lake: str) -> DataFram
 
     Valid rows go to ``<lake>/bronze/order_headers_valid`` and rejected rows
     to ``<lake>/quarantine/order_headers``.  Returns (table_name, row_count)
-    for both, counted from the writes.
+    for both.
     """
-    from commerce_lake.plans import quality
-
     checked = quality.validate_orders(read_raw(spark, raw_root, "order_headers"), read_raw(spark, raw_root, "customers"))
     valid = checked.where(F.size("reasons") == 0).drop("reasons")
     rejected = checked.where(F.size("reasons") > 0)
@@ -217,3 +242,9 @@ def quarantine_orders(spark: SparkSession, raw_root: str, lake: str) -> DataFram
         ("rejected", write_parquet(rejected, layer_path(lake, "quarantine", "order_headers"))),
     ]
     return spark.createDataFrame(audit, AUDIT)
+
+
+def quarantined_orders(spark: SparkSession, lake: str) -> DataFrame:
+    """The rejected raw order rows of the last validation, with their reasons."""
+    schema = StructType([*RAW_TABLES["order_headers"].fields, StructField("reasons", ArrayType(StringType()))])
+    return read_parquet(spark, layer_path(lake, "quarantine", "order_headers"), schema)

@@ -157,7 +157,7 @@ def review_text_classifier(reviews_raw: DataFrame) -> DataFrame:
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False),
             HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            IDF(inputCol="tf", outputCol="features"),
             LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.2),
         ]
     )
@@ -185,10 +185,14 @@ def delivery_days_data(
         F.min("customer_id").alias("customer_id"),
         F.coalesce(F.max(F.col("order_status").isin(*ENDED)), F.lit(False)).alias("_ended"),
     )
-    basket = items.join(sellers.select("seller_id", F.col("region").alias("seller_region")), "seller_id", "left")
+    # One row per order and seller meets the sellers, so a busy seller brings fewer rows.
+    sold = items.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("freight_cost").alias("freight"), F.sum("price").alias("price")
+    )
+    basket = sold.join(sellers.select("seller_id", F.col("region").alias("seller_region")), "seller_id", "left")
     basket = basket.groupBy("order_id").agg(
-        F.count(F.lit(1)).cast("double").alias("n_items"),
-        F.sum("freight_cost").alias("freight"),
+        F.sum("n").cast("double").alias("n_items"),
+        F.sum("freight").alias("freight"),
         F.sum("price").alias("price"),
         F.min("seller_region").alias("seller_region"),
     )
@@ -217,20 +221,18 @@ def delivery_days_data(
 # Statuses after which no delivery is awaited; an order does not leave them again.
 ENDED = ("delivered", "late_delivery", "early_delivery", "canceled", "unavailable")
 
-# Delivered orders with lead times outside this range (for example purchase
-# times at the epoch) are junk and do not train the delivery model.
-PLAUSIBLE_DELIVERY_DAYS = (0.0, 180.0)
-
 
 def fit_delivery_days(training: DataFrame):
     """Gradient-boosted regression of days to delivery on purchase-time facts.
 
-    Absolute loss and shallow, well-populated trees keep the model close to
-    the median lead time unless a fact really shifts it, which guards
-    against fitting noise.
+    It learns from every delivered order, on a log scale, where a junk lead
+    time (a purchase dated at the epoch, say) weighs little.  Absolute loss and
+    shallow, well-populated trees keep the model close to the median lead time
+    unless a fact really shifts it, which guards against fitting noise.  The
+    model adds ``predicted_days``.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
     pipeline = Pipeline(
@@ -242,7 +244,7 @@ def fit_delivery_days(training: DataFrame):
                 outputCol="features",
             ),
             GBTRegressor(
-                labelCol="label",
+                labelCol="log_days",
                 featuresCol="features",
                 lossType="absolute",
                 maxIter=20,
@@ -251,9 +253,11 @@ def fit_delivery_days(training: DataFrame):
                 minInstancesPerNode=20,
                 seed=7,
             ),
+            SQLTransformer(statement="SELECT *, greatest(expm1(prediction), 0D) AS predicted_days FROM __THIS__"),
         ]
     )
-    return pipeline.fit(training)
+    delivered = training.where(F.col("label").isNotNull())
+    return pipeline.fit(delivered.withColumn("log_days", F.log1p(F.greatest("label", F.lit(0.0)))))
 
 
 def delivery_days_model(
@@ -265,21 +269,18 @@ def delivery_days_model(
 ) -> DataFrame:
     """Predicted days from purchase to delivery for orders that are still under way.
 
-    The model trains on delivered orders with a plausible lead time, from
-    the promised lead time, basket shape, customer and seller regions
+    The model trains on all delivered orders, from the promised lead time, basket shape, customer and seller regions
     and customer-seller distance.  Returns open orders with their predicted
     days and delivery date.
     """
     data = cut_lineage(delivery_days_data(orders, items, profile, sellers, distances))
-    model = fit_delivery_days(data.where(F.col("label").between(*PLAUSIBLE_DELIVERY_DAYS)))
     open_orders = data.where("under_way")
-    days = F.greatest(F.col("prediction"), F.lit(0.0))
-    return model.transform(open_orders).select(
+    return fit_delivery_days(data).transform(open_orders).select(
         "order_id",
         "order_purchase_timestamp",
-        days.alias("predicted_days"),
+        "predicted_days",
         F.to_date(
-            F.timestamp_add("SECOND", (days * 86400).cast("bigint"), F.col("order_purchase_timestamp"))
+            F.timestamp_add("SECOND", (F.col("predicted_days") * 86400).cast("bigint"), F.col("order_purchase_timestamp"))
         ).alias("predicted_delivery_date"),
     )
 

@@ -120,11 +120,6 @@ def validate_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return checked.select(*orders.columns, reasons.alias("reasons"))
 
 
-def quarantine_invalid_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Rejected raw order rows, unchanged, with their reasons."""
-    return validate_orders(orders, customers).where(F.size("reasons") > 0)
-
-
 def order_status_transitions(orders_raw: DataFrame) -> DataFrame:
     """Status changes between consecutive arrivals of the same order id."""
     rows = arrival_order(orders_raw).where(F.col("order_id").isNotNull()).select(

@@ -8,6 +8,7 @@ from commerce_lake.sources.tables import (
     read_raw,
     replace_partitions,
     table_path,
+    unreadable_rows,
     write_parquet,
     write_partitioned,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "read_raw",
     "replace_partitions",
     "table_path",
+    "unreadable_rows",
     "write_parquet",
     "write_partitioned",
 ]

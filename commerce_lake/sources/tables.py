@@ -2,7 +2,8 @@
 
 A dataset named ``name`` under a root lives at ``<root>/<name>.parquet``
 (the raw drop) or ``<root>/<name>`` (datasets this library writes).  Any
-Hadoop-compatible URI works as a root.
+Hadoop-compatible URI works as a root, and so does ``catalog:<database>`` for
+raw tables that are registered in the session catalog.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from commerce_lake.schemas import RAW_TABLES
+from commerce_lake.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -35,19 +37,41 @@ def table_path(root: str, name: str) -> str:
 # Raw tables whose free text may hold quoted line breaks when delivered as CSV.
 MULTILINE_CSV = {"order_reviews"}
 
+CATALOG = "catalog:"
+# Column that holds the text of a CSV row with a value that does not fit its type.
+UNREADABLE = "_unreadable"
+
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one of the nine raw tables with its declared schema.
 
     A drop holds ``<name>.parquet``; a drop of headed CSV files
     (``<name>.csv``, a file or a folder) is read instead when no Parquet
-    dataset is present.
+    dataset is present.  With ``catalog:<database>`` as root the table comes
+    from the session catalog.
     """
-    parquet = table_path(root, name)
-    csv = f"{root.rstrip('/')}/{name}.csv"
-    if not path_exists(spark, parquet) and path_exists(spark, csv):
+    if root.startswith(CATALOG):
+        table = read_catalog_table(spark, root.removeprefix(CATALOG), name)
+        return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_TABLES[name].fields])
+    if csv := _csv_path(spark, root, name):
         return read_csv(spark, csv, RAW_TABLES[name], multiline=name in MULTILINE_CSV)
-    return read_parquet(spark, parquet, RAW_TABLES[name])
+    return read_parquet(spark, table_path(root, name), RAW_TABLES[name])
+
+
+def _csv_path(spark: SparkSession, root: str, name: str) -> str | None:
+    csv = f"{root.rstrip('/')}/{name}.csv"
+    return csv if not path_exists(spark, table_path(root, name)) and path_exists(spark, csv) else None
+
+
+def unreadable_rows(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Rows of a raw CSV table with a value that does not fit its type, and their text as delivered.
+
+    None for tables in other formats, whose values are typed already.
+    """
+    if root.startswith(CATALOG) or not (csv := _csv_path(spark, root, name)):
+        return None
+    schema = StructType([*RAW_TABLES[name].fields, StructField(UNREADABLE, StringType())])
+    return read_csv(spark, csv, schema, multiline=name in MULTILINE_CSV).where(F.col(UNREADABLE).isNotNull())
 
 
 def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
@@ -84,7 +108,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
 
     Empty fields are NULL and a value that does not parse as its declared
     type (an unreadable timestamp, say) is NULL too, so cleaning rules see
-    it as missing.  ``multiline`` keeps quoted line breaks inside a value
+    it as missing; a schema with the column ``_unreadable`` gets the text of
+    such rows there.  ``multiline`` keeps quoted line breaks inside a value
     (free-text columns); such files cannot be split across tasks, so it is
     enabled only for tables that need it.  Timestamps are read as local
     wall-clock times (``timestamp_ntz``), independent of the session zone.
@@ -95,6 +120,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
         .option("multiLine", multiline)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", UNREADABLE)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
@@ -138,9 +164,25 @@ def write_partitioned(
     return committed_rows(df.sparkSession, path, df.schema)
 
 
-def replace_partitions(df: DataFrame, path: str, keys: Sequence[str], sort_within: Sequence = ()) -> None:
-    """Replace only the partitions of ``path`` that receive rows; keep all others."""
-    _write_partitions(df, path, list(keys), sort_within, "dynamic")
+def replace_partitions(
+    df: DataFrame, path: str, keys: Sequence[str], sort_within: Sequence = (), rebuilt: DataFrame | None = None
+) -> None:
+    """Replace only the partitions of ``path`` that receive rows; keep all others.
+
+    ``rebuilt`` lists the partitions (whole-number keys) that ``df`` was computed
+    for: one of them that receives no rows is emptied.
+    """
+    keys = list(keys)
+    if rebuilt is None:
+        _write_partitions(df, path, keys, sort_within, "dynamic")
+        return
+    df = cut_lineage(df)
+    _write_partitions(df, path, keys, sort_within, "dynamic")
+    without_rows = rebuilt.select(*keys).join(df.select(*keys), keys, "left_anti")
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).select(*keys)
+    for partition in stored.join(without_rows, keys, "left_semi").distinct().collect():
+        folder = "/".join(f"{key}={partition[key]}" for key in keys)
+        df.drop(*keys).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def _write_partitions(df: DataFrame, path: str, keys: list[str], sort_within: Sequence, mode: str) -> None:

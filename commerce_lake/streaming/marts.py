@@ -20,9 +20,11 @@ from pyspark.sql.types import (
 
 from commerce_lake.functions import exact_sum
 from commerce_lake.plans import gold, silver
-from commerce_lake.plans.layers import SORTED_MARTS, gold_frames, silver_frames
+from commerce_lake.plans.layers import SORTED_MARTS, gold_frames
 from commerce_lake.schemas import ORDER_HEADERS, ORDER_ITEMS, RAW_TABLES
 from commerce_lake.sources import path_exists, read_parquet, replace_partitions
+from commerce_lake.session import cut_lineage
+from commerce_lake.streaming import merge
 from commerce_lake.streaming.feeds import (
     BatchLog,
     latest_per_key,
@@ -105,7 +107,8 @@ def windowed_order_counts(
     ignored, so windows behind the watermark are final.  Each batch adds its
     on-time rows to the counts of the windows it touches and logs them with
     the new latest purchase time, so a replayed batch recomputes the same
-    folder and a restart resumes from the log.
+    folder and a restart resumes from the log.  From time to time a batch logs
+    all windows, so that later ones need not read the whole log.
     """
     stream = read_feed(spark, feeds_root, "order_headers", max_files_per_trigger=max_files_per_trigger)
     events = stream.where(F.col("order_purchase_timestamp").isNotNull()).select(
@@ -114,7 +117,7 @@ def windowed_order_counts(
     log = BatchLog(table_path, WINDOW_COUNTS)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = log.read(spark).where(F.col("batch_id") < batch_id)
+        earlier = log.current(spark, before=batch_id)
         seen = earlier.agg(F.max("_max_seen")).first()[0]
         if seen is not None:
             batch = batch.where(F.col("_ts") >= _local_ts(seen) - F.expr(f"INTERVAL {watermark_hours} HOURS"))
@@ -122,20 +125,22 @@ def windowed_order_counts(
         latest = max(v for v in (seen, newest) if v is not None) if (seen or newest) else None
         counts = batch.groupBy(F.window("_ts", window).alias("_w")).agg(F.count(F.lit(1)).alias("_new"))
         previous = latest_per_key(earlier, ["window_start"]).select(
-            "window_start", F.col("order_count").alias("_old")
+            "window_start", "window_end", F.col("order_count").alias("_old")
         )
         merged = counts.select(
             F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "_new"
-        ).join(previous, "window_start", "left")
+        ).join(previous, ["window_start", "window_end"], "full" if merge.is_snapshot(batch_id) else "left")
         log.write(
             merged.select(
                 "window_start",
                 "window_end",
-                (F.col("_new") + F.coalesce(F.col("_old"), F.lit(0))).alias("order_count"),
+                (F.coalesce("_new", F.lit(0)) + F.coalesce("_old", F.lit(0))).alias("order_count"),
                 (_local_ts(latest) if latest is not None else F.lit(None).cast("timestamp_ntz")).alias("_max_seen"),
             ),
             batch_id,
         )
+        if merge.is_snapshot(batch_id):
+            log.mark_snapshot(spark, batch_id)
 
     query = (
         events.writeStream.foreachBatch(add_batch)
@@ -144,7 +149,7 @@ def windowed_order_counts(
         .start()
     )
     run_available(query)
-    return latest_per_key(log.read(spark), ["window_start"]).select("window_start", "window_end", "order_count")
+    return latest_per_key(log.current(spark), ["window_start"]).select("window_start", "window_end", "order_count")
 
 
 DAILY_SALES = StructType(
@@ -207,11 +212,12 @@ def stream_daily_sales(
         order_log.write(new_orders, batch_id)
         item_log.write(new_items, batch_id)
         all_orders = silver.clean_orders(order_log.read(spark).drop("batch_id"))
-        all_items = silver.clean_order_items(item_log.read(spark).drop("batch_id"))
         touched_ids = new_orders.select("order_id").unionByName(new_items.select("order_id")).distinct()
         months = all_orders.join(touched_ids, "order_id", "left_semi").select(*gold.PERIOD).distinct()
-        scoped = all_orders.join(F.broadcast(months), gold.PERIOD, "left_semi")
-        fresh = daily_sales(scoped, all_items).select(
+        scoped = all_orders.join(months, gold.PERIOD, "left_semi")
+        # Only items of these months' orders go through the dedupe.
+        sold = item_log.read(spark).drop("batch_id").join(scoped.select("order_id"), "order_id", "left_semi")
+        fresh = daily_sales(scoped, silver.clean_order_items(sold)).select(
             "*", F.year("purchase_date").alias("year"), F.month("purchase_date").alias("month")
         )
         replace_partitions(fresh, table_path, gold.PERIOD)
@@ -267,6 +273,36 @@ def touched_periods(new: Mapping[str, DataFrame], raw: Mapping[str, DataFrame])
     return out.distinct()
 
 
+_FINISHED = StructType([StructField("touched_months", _L)])
+
+
+def _finished_log(landing_path: str) -> BatchLog:
+    return BatchLog(f"{landing_path.rstrip('/')}/_finished", _FINISHED)
+
+
+def finished_batches(spark: SparkSession, landing_path: str) -> int:
+    """How many batches :func:`incremental_gold_refresh` has finished on this landing folder."""
+    last = _finished_log(landing_path).read(spark).agg(F.max("batch_id")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def _silver_of_months(raw: Mapping[str, DataFrame], periods: DataFrame) -> dict[str, DataFrame]:
+    """The silver rows that the marts of the given months need; only rows of these months' orders are cleaned."""
+    orders = silver.clean_orders(raw["order_headers"]).join(periods, gold.PERIOD, "left_semi")
+
+    def matching(table: str, key: str) -> DataFrame:
+        return raw[table].join(orders.select(key), key, "left_semi")
+
+    return {
+        "orders": orders,
+        "order_items": silver.clean_order_items(matching("order_items", "order_id")),
+        "payments": silver.clean_payments(matching("order_payments", "order_id")),
+        "reviews": silver.clean_reviews(matching("order_reviews", "order_id")),
+        "customers": silver.customer_locations(matching("customers", "customer_id")),
+        "products": silver.clean_products(raw["products"]),
+    }
+
+
 def incremental_gold_refresh(
     spark: SparkSession,
     batches: Iterable[Mapping[str, DataFrame]],
@@ -275,30 +311,33 @@ def incremental_gold_refresh(
 ) -> DataFrame:
     """Land raw batches and rebuild only the gold partitions each batch touches.
 
-    Batch ``i`` replaces landing folders named after ``i``, so re-running a
-    batch after a stop is harmless.  Returns (mart_name, year, month,
-    row_count) of the marts as they stand after the last batch.
+    Batches are numbered on from the last finished one, also over several
+    calls.  A batch that was stopped keeps its number: pass it again first
+    (``finished_batches`` tells how many are done) and it replaces what it had
+    landed.  Returns (mart_name, year, month, row_count) of the marts as they
+    stand after the last batch.
     """
     logs = {name: BatchLog(f"{landing_path.rstrip('/')}/{name}", RAW_TABLES[name]) for name in GOLD_INPUTS}
-    for batch_id, batch in enumerate(batches):
-        new = {name: df for name, df in batch.items() if name in logs}
-        for name, df in new.items():
-            logs[name].write(df, batch_id)
-        raw = {name: log.read(spark).drop("batch_id") for name, log in logs.items()}
-        periods = touched_periods(new, raw)
-        frames = silver_frames(lambda name: raw[name] if name in raw else spark.createDataFrame([], RAW_TABLES[name]))
+    for batch_id, batch in enumerate(batches, finished_batches(spark, landing_path)):
+        for name, log in logs.items():
+            # Tables that the batch lacks get no rows, whatever a stopped attempt left there.
+            log.write(batch[name] if name in batch else spark.createDataFrame([], RAW_TABLES[name]), batch_id)
+        landed = {name: log.read(spark) for name, log in logs.items()}
+        raw = {name: df.drop("batch_id") for name, df in landed.items()}
+        new = {name: landed[name].where(F.col("batch_id") == batch_id).drop("batch_id") for name in logs if name in batch}
+        periods = cut_lineage(touched_periods(new, raw))
         # The touched months' silver rows feed all seven marts: keep them
         # for the batch instead of recomputing the cleaning seven times.
-        scoped = {name: df for name, df in frames.items() if name != "sellers"}
-        scoped["orders"] = frames["orders"].join(F.broadcast(periods), gold.PERIOD, "left_semi")
-        scoped = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in scoped.items()}
+        scoped = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in _silver_of_months(raw, periods).items()}
         try:
             for mart, df in gold_frames(lambda name: scoped[name]).items():
                 sort = [F.col(SORTED_MARTS[mart]).desc()] if mart in SORTED_MARTS else []
-                replace_partitions(df, f"{gold_path.rstrip('/')}/{mart}", gold.PERIOD, sort_within=sort)
+                path = f"{gold_path.rstrip('/')}/{mart}"
+                replace_partitions(df, path, gold.PERIOD, sort_within=sort, rebuilt=periods)
         finally:
             for df in scoped.values():
                 df.unpersist()
+        _finished_log(landing_path).write(spark.createDataFrame([(periods.count(),)], _FINISHED), batch_id)
     parts = []
     for mart in gold.MARTS:
         path = f"{gold_path.rstrip('/')}/{mart}"

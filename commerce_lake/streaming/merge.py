@@ -24,8 +24,10 @@ _ORDER_COLUMNS = [f.name for f in ORDER_HEADERS.fields]
 SNAPSHOT_EVERY = 20
 
 
-def _is_snapshot(batch_id: int) -> bool:
+def is_snapshot(batch_id: int) -> bool:
     return batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1
+
+
 _ARRIVAL = StructType(
     [StructField("modified", TimestampType()), StructField("file", StringType()), StructField("row", LongType())]
 )
@@ -55,7 +57,7 @@ def upsert_order_status(
         last = valid.groupBy("order_id").agg(
             F.max_by(F.struct(*[c for c in _ORDER_COLUMNS if c != "order_id"], "_arrival"), F.col("_arrival")).alias("_r")
         ).select("order_id", "_r.*")
-        if _is_snapshot(batch_id):
+        if is_snapshot(batch_id):
             earlier = latest_per_key(log.current(spark, before=batch_id), ["order_id"])
             kept = earlier.join(last.select("order_id"), "order_id", "left_anti")
             log.write(kept.unionByName(last), batch_id)
@@ -96,11 +98,11 @@ def merge_item_batch(spark: SparkSession, log: BatchLog, batch: DataFrame, batch
     """
     rows = batch.select(*[f.name for f in ORDER_ITEMS.fields])
     previous = latest_per_key(log.current(spark, before=batch_id), _ITEM_KEYS)
-    if not _is_snapshot(batch_id):
+    if not is_snapshot(batch_id):
         previous = previous.join(rows.select(*_ITEM_KEYS).distinct(), _ITEM_KEYS, "left_semi")
     merged = dedupe_by_key(rows.unionByName(previous.select(*rows.columns)), _ITEM_KEYS, _ITEM_ORDER)
     log.write(merged, batch_id)
-    if _is_snapshot(batch_id):
+    if is_snapshot(batch_id):
         log.mark_snapshot(spark, batch_id)
 
 

@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
+
 from commerce_lake import jobs
 from commerce_lake.plans import gold, layers
 from commerce_lake.schemas import RAW_TABLES
+from commerce_lake.session import lake_root
 from commerce_lake.sources import catalog, read_raw
 from tests.conftest import data_dir
 
@@ -94,6 +97,49 @@ def test_query_lake_runs_sql_over_registered_layers(spark):
     assert total == jobs.located_orders(spark, root).count()
 
 
+def test_query_lake_scans_the_stored_datasets(spark, scratch):
+    from tests.drops import EXAMPLE, write_drop
+
+    root = write_drop(spark, EXAMPLE)
+    files = jobs.query_lake(spark, root, "SELECT * FROM silver_orders").inputFiles()
+    assert files and all("/silver/orders/" in f for f in files)
+    assert jobs.query_lake(spark, root, "SELECT order_count FROM gold_orders_by_location WHERE month = 2").first()[0] == 1
+
+
+def test_jobs_read_tables_of_the_session_catalog(spark):
+    from tests.drops import EXAMPLE, write_drop
+
+    root = write_drop(spark, EXAMPLE)
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop_feed")
+    for name in RAW_TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS shop_feed.{name}")
+        spark.sql(f"CREATE TABLE shop_feed.{name} USING parquet LOCATION '{root}/{name}.parquet'")
+    for job in (jobs.category_sales, jobs.customer_profile, jobs.order_status_transitions):
+        assert multiset(job(spark, "catalog:shop_feed")) == multiset(job(spark, root))
+
+
+def test_quarantine_stores_valid_and_rejected_rows(spark, scratch):
+    from tests.drops import EXAMPLE, write_drop
+
+    root = write_drop(spark, EXAMPLE)
+    rejected = {(r.order_id, *r.reasons) for r in jobs.quarantine_invalid_orders(spark, root).collect()}
+    assert rejected == {("o4", "null_purchase_time")}
+    lake = lake_root(spark, root)
+    valid = spark.read.parquet(f"{lake}/bronze/order_headers_valid")
+    assert {r.order_id for r in valid.collect()} == {"o1", "o2", "o3"}
+    assert spark.read.parquet(f"{lake}/quarantine/order_headers").count() == 1
+
+
+@pytest.mark.parametrize("name", ["order_payments", "order_reviews"])
+def test_layers_build_with_an_empty_table(spark, scratch, name):
+    from tests.drops import EXAMPLE, write_drop
+
+    root = write_drop(spark, {**EXAMPLE, name: []})
+    counts = {(r.layer, r.table_name): r.row_count for r in jobs.medallion_refresh(spark, root).collect()}
+    mart = {"order_payments": "payment_mix", "order_reviews": "review_distribution"}[name]
+    assert counts["bronze", name] == counts["gold", mart] == 0 and counts["gold", "orders_by_location"] == 2
+
+
 def test_csv_drop_ingests_like_parquet(spark, scratch):
     """Text with quoted line breaks, doubled quotes, accents, empty fields and a bad timestamp."""
     import csv
@@ -125,3 +171,5 @@ def test_csv_drop_ingests_like_parquet(spark, scratch):
             got = got.where("review_id IS NULL OR review_id <> 'r9'")
         assert multiset(got) == multiset(want), name
         assert audit[name] == want.count() + (1 if name == "order_reviews" else 0)
+        unreadable = [r._unreadable for r in spark.read.parquet(f"{lake}/quarantine/{name}_unreadable").collect()]
+        assert ["not a time" in text for text in unreadable] == [True] * (name == "order_reviews")

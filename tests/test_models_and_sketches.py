@@ -114,15 +114,13 @@ def test_delivery_days_model_beats_the_mean_on_held_out_orders(spark):
     lake = jobs.Lake(spark, root)
     distances = geo.order_distances(lake.items, lake.orders, lake.unique_customers, lake.unique_sellers, lake.zip_centroids)
     data = models.delivery_days_data(lake.orders, lake.items, lake.profile, lake.sellers, distances)
-    delivered = (
-        data.where(F.col("label").between(*models.PLAUSIBLE_DELIVERY_DAYS))
-        .withColumn("train", models.in_training("order_id"))
-        .cache()
-    )
-    model = models.fit_delivery_days(delivered.where("train"))
+    data = data.withColumn("train", models.in_training("order_id")).cache()
+    model = models.fit_delivery_days(data.where("train"))
+    # Junk lead times, such as purchases dated at the epoch, would drown the error of all others.
+    delivered = data.where("label BETWEEN 0 AND 180")
     mean, median = delivered.where("train").agg(F.avg("label"), F.expr("percentile(label, 0.5)")).first()
     held = model.transform(delivered.where("NOT train")).agg(
-        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model"),
+        F.avg(F.abs(F.col("predicted_days") - F.col("label"))).alias("model"),
         F.avg(F.abs(F.lit(mean) - F.col("label"))).alias("mean"),
         F.avg(F.abs(F.lit(median) - F.col("label"))).alias("median"),
     ).first()

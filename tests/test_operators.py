@@ -253,11 +253,29 @@ def test_category_pagerank_on_real_pairs(spark):
         assert abs(got[node] - r[idx[node]]) <= 1e-4 * r[idx[node]]
 
 
-def test_pagerank_power_iteration_path(spark, monkeypatch):
-    from commerce_lake.operators import graph
+def test_pagerank_spreads_ranks_of_nodes_without_exits(spark):
+    # b leads nowhere: r_a = 0.075 + 0.85 r_b / 2 and r_a + r_b = 1, so r_a = 0.5 / 1.425.
+    edges = spark.createDataFrame([("a", "b", 1.0)], "src string, dst string, weight double")
+    got = {r.node: r.rank for r in pagerank(edges).collect()}
+    assert abs(got["a"] - 0.5 / 1.425) < 1e-7 and abs(got["a"] + got["b"] - 1) < 1e-12
 
-    monkeypatch.setattr(graph, "DOUBLING_MAX_NODES", 0)
-    test_pagerank_matches_power_iteration(spark)
+
+def test_pagerank_says_when_it_has_not_converged(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 1.0)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError, match="after 3 iterations"):
+        pagerank(edges, max_iterations=3)
+
+
+def test_amounts_out_of_range_raise_and_nan_counts_nowhere(spark):
+    from commerce_lake.functions import mean_half_up
+
+    def mean(*values):
+        return spark.createDataFrame([(v,) for v in values], "v double").agg(mean_half_up("v")).first()[0]
+
+    assert mean(1.0, 2.0, float("nan"), None) == 1.5
+    for amount in (float("inf"), 1e33):
+        with pytest.raises(Exception, match="infinite|NUMERIC_VALUE_OUT_OF_RANGE"):
+            mean(1.0, amount)
 
 
 def test_dense_ids_number_distinct_values_in_order(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake import jobs
 from commerce_lake.plans.layers import gold_frames, silver_frames
-from commerce_lake.schemas import ORDER_HEADERS
+from commerce_lake.schemas import ORDER_HEADERS, RAW_TABLES
 from commerce_lake.streaming import ingest, merge
 from commerce_lake.streaming import marts as stream_marts
 from tests.conftest import data_dir
@@ -202,3 +202,57 @@ def test_item_merge_snapshots_bound_the_history(spark, scratch, monkeypatch):
     assert log.snapshot_floor(spark) == 3
     assert {r.batch_id for r in log.current(spark).select("batch_id").distinct().collect()} == {3, 4}
     assert multiset(merge.merged_items(spark, f"{scratch}/items")) == multiset(jobs.clean_order_items(spark, root))
+
+
+def _order(order_id, customer, day):
+    return (order_id, customer, "delivered", datetime.fromisoformat(day), None, None, None, None)
+
+
+def _files(path):
+    return {f: os.stat(f"{d}/{f}").st_mtime_ns for d, _, names in os.walk(path) for f in names if f.startswith("part-")}
+
+
+def test_gold_refresh_continues_over_calls_and_stops(spark, scratch, monkeypatch):
+    """Made-up orders of two months, refreshed call by call and once stopped half-way."""
+    landing, marts = f"{scratch}/landing", f"{scratch}/gold"
+
+    def frame(table, rows):
+        return spark.createDataFrame(rows, RAW_TABLES[table])
+
+    def refresh(batch):
+        rows = stream_marts.incremental_gold_refresh(spark, [batch], landing, marts).collect()
+        return {(r.mart_name, r.year, r.month): r.row_count for r in rows}
+
+    def orders():
+        rows = spark.read.parquet(f"{marts}/orders_by_location").collect()
+        return {r.month: r.order_count for r in rows}
+
+    refresh({
+        "customers": frame("customers", [("c1", "u1", "01001", "sao paulo", "SP")]),
+        "order_headers": frame("order_headers", [_order("o1", "c1", "2022-01-05"), _order("o2", "c1", "2022-02-05")]),
+        "products": frame("products", [("p2", "toys", 1, 1, 1, 1, 1)]),
+        "order_items": frame("order_items", [("o1", 1, "p2", "s1", None, 1.0, 1.0)]),
+    })
+    february = _files(f"{marts}/orders_by_location/year=2022/month=2")
+    second = {"order_headers": frame("order_headers", [_order("o3", "c1", "2022-01-06")])}
+
+    replace, calls = stream_marts.replace_partitions, []
+
+    def stop_in_the_fifth_mart(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == 5:
+            raise KeyboardInterrupt
+        replace(*args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(stream_marts, "replace_partitions", stop_in_the_fifth_mart)
+        refresh(second)
+    assert stream_marts.finished_batches(spark, landing) == 1
+    refresh(second)
+    assert stream_marts.finished_batches(spark, landing) == 2
+    assert orders() == {1: 2, 2: 1}
+    assert _files(f"{marts}/orders_by_location/year=2022/month=2") == february
+
+    # The first row of an item key wins: p1 replaces p2, and as nobody knows p1 the month loses its only category.
+    counts = refresh({"order_items": frame("order_items", [("o1", 1, "p1", "s1", None, 1.0, 1.0)])})
+    assert ("category_sales", 2022, 1) not in counts and counts["orders_by_location", 2022, 1] == 1
