@@ -93,15 +93,20 @@ def similar(counts: np.ndarray, size: int, sizes: np.ndarray, at: float) -> np.n
     return equal * (dp + dq) / np.maximum(1 - p - q, 1e-9) >= less * dp / p + more * dq / q
 
 
-def link_sets(sets: list[np.ndarray], rows: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def link_sets(
+    sets: list[np.ndarray], rows: np.ndarray, percent: int, known: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Group number of each set after linking all with ``percent`` similarity, and how many looked similar.
 
-    A pair is compared in full unless its sets are already in one group.
+    A pair is compared in full unless its sets are already in one group. Groups that
+    are ``known`` from earlier links are given as the place of one member for each set.
     """
     sizes = np.array([len(s) for s in sets])
-    group, degree = np.arange(len(sets)), np.zeros(len(sets), np.int64)
+    group = np.arange(len(sets)) if known is None else known.copy()
+    degree = np.zeros(len(sets), np.int64)
     for i in range(1, len(sets)):
-        near = np.flatnonzero(100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i]))
+        fits = 100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i])
+        near = np.flatnonzero(fits if known is None else fits & (group[:i] != group[i]))
         if not len(near):
             continue
         less, equal = (rows[near] < rows[i]).sum(1), (rows[near] == rows[i]).sum(1)
@@ -123,15 +128,20 @@ def link_sets(sets: list[np.ndarray], rows: np.ndarray, percent: int) -> tuple[n
     return group, degree
 
 
+def _by_id(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Order of the rows by id, and their sets and registers in that order."""
+    order = np.argsort(table["id"].to_numpy())
+    data, kept = table["shingles"].to_pylist(), table["registers"].to_pylist()
+    sets = [np.frombuffer(data[i], np.uint64) for i in order]
+    return order, sets, np.frombuffer(b"".join(kept[i] for i in order), np.uint16).reshape(-1, REGISTERS)
+
+
 def _links(percent: int):
     schema = "id long, linked long, passed boolean"
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
-        order = np.argsort(ids)
-        data, kept = table["shingles"].to_pylist(), table["registers"].to_pylist()
-        sets = [np.frombuffer(data[i], np.uint64) for i in order]
-        rows = np.frombuffer(b"".join(kept[i] for i in order), np.uint16).reshape(-1, REGISTERS)
+        order, sets, rows = _by_id(table)
         group, degree = link_sets(sets, rows, percent)
         # of each group, a quarter stands for all when it is compared with other blocks
         rank = np.lexsort((-degree, group))
@@ -145,6 +155,50 @@ def _links(percent: int):
     return compare, schema
 
 
+def _links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(id, linked) for similar sets that share a band but not yet a group.
+
+    ``members`` has id, n_shingles, band and the group found so far. The largest group of
+    a band is never compared with itself, so a band full of copies costs little more
+    than its strays.
+    """
+    sizes = members.groupBy("band", "group").agg(F.sum("n_shingles").alias("n"))
+    bands = cut_lineage(
+        sizes.groupBy("band")
+        .agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .select(
+            "band",
+            F.col("main.group").alias("main"),
+            F.ceil((F.col("n") - F.col("main.n")) / BLOCK_SHINGLES).alias("strays"),
+            F.ceil(F.col("main.n") / BLOCK_SHINGLES).alias("blocks"),
+        )
+    )
+    in_main, spread = F.col("group") == F.col("main"), F.xxhash64("id")
+    # blocks of strays come first; they meet each other and the blocks of the largest group
+    block = F.when(in_main, F.col("strays") + F.pmod(spread, "blocks")).otherwise(F.pmod(spread, "strays"))
+    last = F.when(in_main, F.col("strays")).otherwise(F.col("strays") + F.col("blocks")) - 1
+    paired = (
+        members.join(bands, "band")
+        .select("id", "group", "band", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+        .select("id", "group", "band", F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block"))
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        order, found, rows = _by_id(table)
+        ids = table["id"].to_numpy()[order]
+        _, first, nth = np.unique(table["group"].to_numpy()[order], return_index=True, return_inverse=True)
+        group, _ = link_sets(found, rows, percent, known=first[nth])
+        new = group != first[nth]
+        return pa.table({"id": ids[new], "linked": ids[group[new]]})
+
+    return (
+        paired.join(sets.select("id", "shingles", "registers"), "id")
+        .groupBy("band", "low_block", "high_block")
+        .applyInArrow(compare, "id long, linked long")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, percent: int = 80, shingle: int = 5, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -159,7 +213,9 @@ def near_duplicates(
     Copies of one set are folded into one before anything is compared. Groups of
     candidates too large for one task are compared in blocks, all pairs of
     blocks where they are few. Where there are more, each block first links its
-    own documents and then sends on a quarter of each of its groups.
+    own documents and then sends on a quarter of each of its groups; at the end
+    documents that share a band are compared wherever their groups still differ,
+    so no link is lost.
     """
     source = docs.select(quoted(key).cast("long").alias("id"), quoted(text).alias("text"))
     fields = [StructField(n, LongType()) for n in ("n_shingles", "set_a", "set_b")]
@@ -180,32 +236,40 @@ def near_duplicates(
         return [[s.tobytes() for s in sets], [r.tobytes() for r in registers(sets)]]
 
     binary = [StructField("shingles", BinaryType()), StructField("registers", BinaryType())]
-    left = cut_lineage(
+    sets = left = cut_lineage(
         map_texts(
             source.join(candidates.withColumnRenamed("node", "id"), "id"), "text", full_sets, binary, ["id", "component", "n_shingles"]
         )
     )
     compare, schema = _links(percent)
-    links = None
+    links = thinned = None
     while True:
         blocks = left.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
         blocked = left.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         most = blocks.agg(F.max("blocks")).first()[0] or 0
         if most <= FEW_BLOCKS:
+            # every block meets every other block of its group, and itself, once
+            paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+                "*", F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
+            )
+            found = paired.groupBy("component", "low_block", "high_block").applyInArrow(compare, schema)
+            links = found if links is None else links.union(found)
             break
+        if thinned is None:
+            thinned = blocked.where("blocks > 1").select("id", "n_shingles")
         found = cut_lineage(blocked.groupBy("component", "block").applyInArrow(compare, schema))
         links = found if links is None else links.union(found)
         passed = left.join(found.where("passed").select("id"), "id")
         if passed.count() > 0.9 * left.count():
             break
         left = cut_lineage(passed)
-    # every block meets every other block of its group, and itself, once
-    paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "*", F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
-    )
-    found = paired.groupBy("component", "low_block", "high_block").applyInArrow(compare, schema)
-    links = found if links is None else links.union(found)
-    linked = connected_components(links.select("id", "linked"))
+    links = links.select("id", "linked")
+    linked = connected_components(links)
+    if thinned is not None:
+        so_far = linked.select(F.col("node").alias("id"), F.col("component").alias("group"))
+        members = thinned.join(keys, "id").join(so_far, "id", "left").withColumn("group", F.coalesce("group", "id"))
+        between = _links_between_groups(cut_lineage(members), sets, percent)
+        linked = connected_components(so_far.select("id", F.col("group").alias("linked")).union(between))
     groups = distinct.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
         "set_a", "set_b", F.coalesce("component", "id").alias("component_id")
     )

@@ -51,6 +51,19 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_duplicates_lose_no_link_between_blocks(spark, monkeypatch):
+    """Texts that slide over one made-up passage link only to close neighbours; a jump of eight words parts them."""
+    passage = [f"p{i}" for i in range(140)]
+    starts = [*range(30), *range(37, 67)]
+    order = random.Random(5).sample(range(60), 60)
+    rows = [(100 + order[i], " ".join(passage[s : s + 60])) for i, s in enumerate(starts)]
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 400)
+    monkeypatch.setattr(near_duplicates, "FEW_BLOCKS", 1)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85, 3).collect()
+    want = {100 + order[i]: 100 + min(order[:30] if i < 30 else order[30:]) for i in range(60)}
+    assert {r.doc_id: r.component_id for r in found} == want
+
+
 def test_repeated_passages_match_all_windows(docs, texts):
     first = {}
     for i, t in texts.items():
