@@ -225,8 +225,9 @@ ENDED = ("delivered", "late_delivery", "early_delivery", "canceled", "unavailabl
 def fit_delivery_days(training: DataFrame):
     """Gradient-boosted regression of days to delivery on purchase-time facts.
 
-    It learns from every delivered order, on a log scale, where a junk lead
-    time (a purchase dated at the epoch, say) weighs little.  Absolute loss and
+    It learns from every delivered order how far it lies from the median, on a
+    log scale to both sides, where a junk lead time (a purchase dated at the
+    epoch, say) weighs little.  Absolute loss and
     shallow, well-populated trees keep the model close to the median lead time
     unless a fact really shifts it, which guards against fitting noise.  The
     model adds ``predicted_days``.
@@ -235,6 +236,11 @@ def fit_delivery_days(training: DataFrame):
     from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
+    delivered = training.where(F.col("label").isNotNull())
+    median = delivered.agg(F.percentile_approx("label", 0.5)).first()[0]
+    from_median = F.col("label") - F.lit(median)
+    delivered = delivered.withColumn("log_distance", F.signum(from_median) * F.log1p(F.abs(from_median)))
+    days = f"greatest({median}D + signum(prediction) * expm1(abs(prediction)), 0D)"
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="region", outputCol="region_ix", handleInvalid="keep"),
@@ -244,7 +250,7 @@ def fit_delivery_days(training: DataFrame):
                 outputCol="features",
             ),
             GBTRegressor(
-                labelCol="log_days",
+                labelCol="log_distance",
                 featuresCol="features",
                 lossType="absolute",
                 maxIter=20,
@@ -253,11 +259,10 @@ def fit_delivery_days(training: DataFrame):
                 minInstancesPerNode=20,
                 seed=7,
             ),
-            SQLTransformer(statement="SELECT *, greatest(expm1(prediction), 0D) AS predicted_days FROM __THIS__"),
+            SQLTransformer(statement=f"SELECT *, {days} AS predicted_days FROM __THIS__"),
         ]
     )
-    delivered = training.where(F.col("label").isNotNull())
-    return pipeline.fit(delivered.withColumn("log_days", F.log1p(F.greatest("label", F.lit(0.0)))))
+    return pipeline.fit(delivered)
 
 
 def delivery_days_model(
