@@ -113,11 +113,17 @@ def repeated_windows(spec: Spec, ids: np.ndarray, core: np.ndarray, left: list[b
     # symbols that no other string with the same core shares can't be in a repeated window
     shared_left = _shared(number, [x[::-1] for x in left], spec.spread)
     shared_right = _shared(number, right, spec.spread)
-    parts, row, before = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for i in np.flatnonzero(shared_left + shared_right >= spec.spread):
+    # strings left alike are sorted as one, in which every window repeats
+    alike: dict[tuple[int, bytes, bytes], list[int]] = {}
+    for i in np.flatnonzero(shared_left + shared_right >= spec.spread).tolist():
         a, b = left[i][len(left[i]) - shared_left[i] :], right[i][: shared_right[i]]
-        parts += [a, [257 + number[i]], b, [0]]
-        row.append(np.full(len(a) + len(b) + 2, i))
+        alike.setdefault((int(number[i]), a.tobytes(), b.tobytes()), []).append(i)
+    members = list(alike.values())
+    parts, row, before = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for k, (name, a, b) in enumerate(alike):
+        a, b = np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)
+        parts += [a, [257 + name], b, [0]]
+        row.append(np.full(len(a) + len(b) + 2, k))
         before.append(np.arange(len(a), -len(b) - 2, -1))
     symbols, row, before = np.concatenate(parts).astype(np.int64), np.concatenate(row), np.concatenate(before)
     length = spec.spread + 1
@@ -128,7 +134,7 @@ def repeated_windows(spec: Spec, ids: np.ndarray, core: np.ndarray, left: list[b
     same = np.ones(max(0, len(order) - 1), bool)
     for k in range(length):
         same &= symbols[order[1:] + k] == symbols[order[:-1] + k]
-    again = np.zeros(len(order), bool)
+    again = np.array([len(m) > 1 for m in members], bool)[row[order]]
     again[1:] |= same
     again[:-1] |= same
     found = np.sort(order[again])
@@ -136,7 +142,7 @@ def repeated_windows(spec: Spec, ids: np.ndarray, core: np.ndarray, left: list[b
         return []
     cut = np.flatnonzero(np.concatenate([[True], np.diff(found) > 1]))
     last = np.append(cut[1:], len(found)) - 1
-    return [(int(row[a]), -int(before[a]), -int(before[b])) for a, b in zip(found[cut], found[last])]
+    return [(i, -int(before[a]), -int(before[b])) for a, b in zip(found[cut], found[last]) for i in members[row[a]]]
 
 
 def _bytes(texts: Texts) -> tuple[np.ndarray, np.ndarray, None]:
