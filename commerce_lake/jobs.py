@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commerce_lake.plans import (
     baskets,
+    cities,
+    coverage,
     customers,
     delivery,
+    facts,
     geo,
     gold,
     insights,
@@ -30,7 +33,7 @@ from commerce_lake.plans import (
 from commerce_lake.plans import layers
 from commerce_lake.schemas import RAW_TABLES
 from commerce_lake.session import lake_root
-from commerce_lake.sources import catalog, read_raw
+from commerce_lake.sources import catalog, read_parquet, read_raw, write_partitioned
 from commerce_lake.streaming import ingest, merge
 from commerce_lake.streaming import marts as stream_marts
 
@@ -55,6 +58,11 @@ class Lake:
     def orders(self) -> DataFrame:
         return silver.clean_orders(self.raw("order_headers"))
 
+    @cached_property
+    def latest_orders(self) -> DataFrame:
+        """One row per order_id: the last one to arrive."""
+        return silver.latest_orders(self.raw("order_headers"))
+
     @cached_property
     def items(self) -> DataFrame:
         return silver.clean_order_items(self.raw("order_items"))
@@ -595,8 +603,8 @@ GROUP BY o.region, o.year, o.month
 """
 
 
-def register_lake(spark: SparkSession, root: str) -> None:
-    """Register the stored layers of a raw drop as bronze_*, silver_* and gold_* views.
+def stored_lake(spark: SparkSession, root: str) -> str:
+    """Folder of the stored layers of a raw drop.
 
     Layers that no finished run has stored yet are built first; ``medallion_refresh``
     brings stored ones up to date.
@@ -604,7 +612,12 @@ def register_lake(spark: SparkSession, root: str) -> None:
     lake = lake_root(spark, root)
     if not layers.Progress(spark, lake).finished():
         layers.medallion_refresh(spark, root, lake)
-    catalog.register_views(layers.stored_layers(spark, lake))
+    return lake
+
+
+def register_lake(spark: SparkSession, root: str) -> None:
+    """Register the stored layers of a raw drop as bronze_*, silver_* and gold_* views."""
+    catalog.register_views(layers.stored_layers(spark, stored_lake(spark, root)))
 
 
 def query_lake(spark: SparkSession, root: str, sql: str = REGION_MONTH_SQL) -> DataFrame:
@@ -677,3 +690,42 @@ def delivery_lead_time_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Mean and median days from purchase to delivery per customer state."""
     lake = Lake(spark, root)
     return delivery.delivery_lead_time_by_state(lake.orders, lake.profile)
+
+
+def category_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Items per product category in fixed price bands."""
+    lake = Lake(spark, root)
+    return sales.category_price_bands(lake.items, lake.products)
+
+
+def dashboard_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Categories and payment methods ranked per region, state and city."""
+    lake = Lake(spark, root)
+    return insights.dashboard_drilldown(lake.category_units, lake.payment_counts)
+
+
+def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Late orders per customer region by whether the seller or the carrier was late."""
+    lake = Lake(spark, root)
+    return delivery.late_delivery_causes(lake.latest_orders, lake.items, lake.profile)
+
+
+def city_name_map(spark: SparkSession, root: str) -> DataFrame:
+    """Every city spelling of the raw tables with one name per city."""
+    lake = Lake(spark, root)
+    return cities.city_name_map(lake.raw("customers"), lake.raw("sellers"), lake.raw("geolocation"))
+
+
+def sales_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Store one wide row per item sold, by purchase month, and return the stored rows."""
+    lake = Lake(spark, root)
+    products = sales.translated_products(lake.products, lake.raw("product_category_translation"))
+    rows = facts.sales_facts(lake.items, lake.latest_orders, lake.profile, products, lake.sellers, lake.reviews)
+    path = layers.layer_path(lake_root(spark, root), "facts", "sales")
+    write_partitioned(rows, path, gold.PERIOD)
+    return read_parquet(spark, path, rows.schema)
+
+
+def mart_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the stored marts with the silver rows that they should count."""
+    return coverage.mart_coverage(spark, stored_lake(spark, root))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.functions import calendar_day_diff, hours_between, mean_half_up, pct_half_up
@@ -146,3 +146,31 @@ def delivery_lead_time_by_state(orders: DataFrame, profile: DataFrame) -> DataFr
     )
     median = exact_median(delivered, ["state"], "_days", "median_days")
     return stats.join(median, "state").select("state", "delivered", "avg_days", "median_days")
+
+
+def late_delivery_causes(orders: DataFrame, items: DataFrame, profile: DataFrame) -> DataFrame:
+    """Late orders per customer region by where the delay began.
+
+    The seller is the cause when the carrier got the order after the deadline of
+    any of its items, else the carrier; without a hand-over time or a deadline the
+    cause is unknown. ``orders`` holds one row per order_id.
+    """
+    days = calendar_day_diff("order_delivered_customer_date", "order_estimated_delivery_date")
+    late = orders.select("order_id", "customer_id", "order_delivered_carrier_date", days.alias("_days")).where("_days > 0")
+    deadlines = items.groupBy("order_id").agg(F.min("shipping_deadline").alias("_deadline"))
+    handed = F.col("order_delivered_carrier_date")
+    cause = (
+        F.when(handed.isNull() | F.col("_deadline").isNull(), "unknown")
+        .when(handed > F.col("_deadline"), "seller")
+        .otherwise("carrier")
+    )
+    counts = (
+        late.join(deadlines, "order_id", "left")
+        .join(profile.select("customer_id", "region"), "customer_id")
+        .groupBy("region", cause.alias("cause"))
+        .agg(F.count(F.lit(1)).alias("late_orders"), mean_half_up("_days").alias("avg_days_late"))
+    )
+    total = F.sum("late_orders").over(Window.partitionBy("region"))
+    return counts.select(
+        "region", "cause", "late_orders", pct_half_up(F.col("late_orders"), total).alias("share_pct"), "avg_days_late"
+    )

@@ -80,6 +80,42 @@ def payment_preferences(payment_mix: DataFrame, by: str = "region") -> DataFrame
     )
 
 
+def dashboard_drilldown(category_sales: DataFrame, payment_mix: DataFrame) -> DataFrame:
+    """Categories and payment methods ranked within every region, state and city over all months.
+
+    Location columns finer than a row's level are NULL, and a NULL category is an item of its own.
+    """
+    topics = [
+        mart.groupBy(*LOCATION, F.col(item).alias("item"))
+        .agg(F.sum(measure).alias("amount"))
+        .withColumn("topic", F.lit(topic))
+        for topic, mart, item, measure in (
+            ("category", category_sales, "product_category_name", "units_sold"),
+            ("payment_method", payment_mix, "payment_method", "payment_count"),
+        )
+    ]
+    common = ["topic", "item", "region"]
+    levels = (
+        topics[0].unionByName(topics[1])
+        .groupingSets([common, [*common, "state"], [*common, "state", "city"]], "topic", "item", *LOCATION)
+        .agg(
+            F.when(F.grouping("state") == 1, "region").when(F.grouping("city") == 1, "state").otherwise("city").alias("level"),
+            F.sum("amount").alias("amount"),
+        )
+    )
+    place = Window.partitionBy("topic", "level", *LOCATION)
+    ordered = place.orderBy(F.col("amount").desc(), F.col("item").asc_nulls_last())
+    return levels.select(
+        "topic",
+        "level",
+        *LOCATION,
+        F.row_number().over(ordered).alias("rank"),
+        "item",
+        "amount",
+        pct_half_up(F.col("amount"), F.sum("amount").over(place)).alias("share_pct"),
+    )
+
+
 def review_score_trend(reviews: DataFrame, orders: DataFrame, profile: DataFrame) -> DataFrame:
     """Monthly mean review score and five-star share per customer region."""
     rows = located(reviews.where(F.col("review_score").isNotNull()), orders, profile)
@@ -162,6 +198,7 @@ def order_value_by_location(items: DataFrame, located_orders: DataFrame) -> Data
 
 __all__ = [
     "category_rollup",
+    "dashboard_drilldown",
     "delivery_punctuality",
     "order_value_by_location",
     "payment_method_pivot",

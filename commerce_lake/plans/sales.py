@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.functions import (
@@ -136,6 +136,30 @@ def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFram
     )
 
 
+# Upper limits (exclusive) of the price bands below the open one.
+PRICE_BANDS = {"0-50": 50, "50-100": 100, "100-200": 200, "200-500": 500}
+TOP_BAND = "500+"
+
+
+def category_price_bands(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Items per category and price band, and their share of the category's items.
+
+    Items are counted per product first, so a bestseller's rows never meet in one join task.
+    """
+    band = F.lit(TOP_BAND)
+    for name, limit in reversed(PRICE_BANDS.items()):
+        band = F.when(F.col("price") < limit, name).otherwise(band)
+    counts = (
+        items.groupBy("product_id", band.alias("price_band"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .join(products.select("product_id", "product_category_name"), "product_id")
+        .groupBy("product_category_name", "price_band")
+        .agg(F.sum("_n").alias("items"))
+    )
+    total = F.sum("items").over(Window.partitionBy("product_category_name"))
+    return counts.select("product_category_name", "price_band", "items", pct_half_up(F.col("items"), total).alias("share_pct"))
+
+
 def monthly_revenue_growth(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Item revenue per purchase month and its change against the previous calendar month."""
     first_purchase = orders.groupBy("order_id").agg(

@@ -20,6 +20,7 @@ from commerce_lake.functions import (
     state_region,
 )
 from commerce_lake.operators import dedupe_by_key
+from commerce_lake.operators.arrival import arrival_order
 
 UNKNOWN = "unknown"
 
@@ -47,6 +48,17 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def latest_orders(orders: DataFrame) -> DataFrame:
+    """One cleaned row per order_id: the last usable row of the feed in arrival order.
+
+    ``orders`` is a direct file scan of the raw feed.
+    """
+    rest = [c for c in orders.columns if c != "order_id"]
+    usable = arrival_order(orders).dropna(subset=["order_id", "customer_id", "order_purchase_timestamp"])
+    last = usable.groupBy("order_id").agg(F.max_by(F.struct(*rest), F.col("_arrival")).alias("_last"))
+    return clean_orders(last.select("order_id", "_last.*"))
+
+
 def clean_order_items(items: DataFrame) -> DataFrame:
     """One row per (order_id, order_item_id); missing money is 0.0, line total added."""
     first = dedupe_by_key(

@@ -43,17 +43,22 @@ def list_datasets(spark: SparkSession, root: str) -> dict[str, str]:
     return dict(sorted(found.items()))
 
 
-def _partition_columns(df: DataFrame, path: str) -> list[str]:
-    files = df.inputFiles()
-    if not files:
-        return []
-    # Folders between the dataset's own folder and the file name.
-    name = path.rstrip("/").split("/")[-1]
-    segments = files[0].split("/")
-    if name not in segments:
-        return []
-    start = len(segments) - 1 - segments[::-1].index(name)
-    return [seg.split("=", 1)[0] for seg in segments[start + 1 : -1] if "=" in seg]
+def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """Keys of the dataset's ``key=value`` folders, found by following one of them down."""
+    fs, folder = _fs(spark, path)
+    keys = []
+    while folder is not None:
+        entries, folder = fs.listStatusIterator(folder), None
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if entry.isDirectory() and "=" in name:
+                keys.append(name.split("=", 1)[0])
+                folder = entry.getPath()
+            break
+    return keys
 
 
 def discover_tables(
@@ -76,7 +81,7 @@ def discover_tables(
         else:
             df = spark.read.parquet(path)
         df.createOrReplaceTempView(table)
-        parts = set(_partition_columns(df, path))
+        parts = set(_partition_columns(spark, path))
         for i, field in enumerate(df.schema.fields, start=1):
             rows.append((table, field.name, i, field.dataType.simpleString(), field.name in parts))
     return spark.createDataFrame(rows, DISCOVERY_SCHEMA)
