@@ -181,11 +181,11 @@ def map_texts(
     new = {f.name.lower() for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
     source = df.select(
-        *[quoted(c) for c in kept],
+        *[quoted(c).alias(f"__kept{i}") for i, c in enumerate(kept)],  # mapInArrow can't read names with dots
         quoted(text).cast("string").alias("__text"),
         *[quoted(c).alias(f"__using{i}") for i, c in enumerate(using)],
     )
-    schema = StructType([source.schema[i] for i in range(len(kept))] + fields)
+    schema = StructType([StructField(c, source.schema[i].dataType) for i, c in enumerate(kept)] + fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(schema)
