@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_lake.llm import decontamination, learning, mixing, near_duplicates, queries, sharding, toxicity
+from commerce_lake.llm.arrays import quoted
 from commerce_lake.session import checkpoint_dir
 
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Documents as one column beside their text, safe from columns that a stage adds."""
-    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), "text")
+    return docs.select(F.struct(*[quoted(c) for c in docs.columns]).alias("document"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
     found = near_duplicates.near_duplicates(docs, percent=80, shingle=5)
-    return docs.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*[quoted(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
