@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
 Each tree cuts the vectors in two at the middle of a random projection, again and
-again; vectors close to a cut go to both sides. Vectors are compared only within
-leaves, by exact cosine, and the links of all trees are united. A pair that meets
-in several leaves counts in the first of them alone, so links are counted where
-they are found and no list of pairs is ever written.
+again; vectors close to a cut go to both sides. Vectors are compared within leaves,
+by exact cosine, and the links of all trees are united into groups. Cuts also go
+through large groups, whose members then miss each other in many leaves. So links
+are counted afterwards, between all members of each group: a large group is dealt
+into parts, and each pair of parts is compared on its own.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ LEAF = 256
 SAMPLE = 50_000
 #: Share of a node's vectors on each side of its cut that go to both sides.
 SPILL = 0.05
-#: Vectors compared at a time with all others of a leaf.
-_ROWS = 512
+#: Values of the vectors that a part of a group holds, about.
+PART_VALUES = 1 << 21
+#: Vectors compared at a time with all others of a leaf or part.
+_ROWS = 256
 
 
 class Tree(NamedTuple):
@@ -84,9 +87,10 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """(key, n_links, component_id, kept) for every row of ``vectors``.
 
-    Vectors whose cosine is at least ``at_least`` are linked if they share a leaf of
-    any tree, which nearly all such pairs do. ``n_links`` counts the other vectors
-    linked directly, ``component_id`` is the smallest key that links lead to, and
+    Vectors whose cosine is at least ``at_least`` are linked if links found in the
+    leaves of any tree lead from one to the other, which they do for nearly all such
+    pairs. ``n_links`` counts the other vectors linked directly, ``component_id`` is
+    the smallest key that links lead to, and
     ``kept`` marks its row. A vector that is null, empty or zero, or that holds a
     null or a non-finite number, links with nothing; so do vectors of different
     length with each other. ``key`` is an integer that is unique in ``vectors``.
@@ -102,8 +106,9 @@ def near_duplicate_vectors(
         .groupBy("a", "b")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
-    forests = {}
+    forests, values = {}, 0
     for size, n in distinct.groupBy(F.size("vector")).count().collect():
+        values += n * size
         same = distinct.where(F.size("vector") == size)
         sample = unit(same.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks())
         depth = max(0, int(np.ceil(np.log2(min(n / LEAF, len(sample) / 4)))))
@@ -118,55 +123,75 @@ def near_duplicate_vectors(
                 found = [leaves(tree, x) for tree in forests[int(size)]]
                 row = np.concatenate([r for r, _ in found])
                 leaf = np.concatenate([(int(size) * TREES + i << 32) + node for i, (_, node) in enumerate(found)])
-                order = np.lexsort((leaf, row))
-                row, leaf = row[order], leaf[order]
-                offsets = np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32)
-                all_leaves = pa.ListArray.from_arrays(pa.array(offsets), pa.array(leaf))
-                data = pa.array([v.tobytes() for v in x], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["id"], part["copies"], data, all_leaves], names=["id", "copies", "unit", "leaves"])
+                order = np.argsort(row, kind="stable")
+                offsets = np.searchsorted(row[order], np.arange(len(part) + 1)).astype(np.int32)
+                all_leaves = pa.ListArray.from_arrays(pa.array(offsets), pa.array(leaf[order]))
+                yield pa.RecordBatch.from_arrays([part["id"], part["vector"], all_leaves], names=["id", "vector", "leaves"])
 
     def compare(table: pa.Table) -> pa.Table:
+        """A spanning forest of the links within a leaf."""
         table = table.sort_by("id").combine_chunks()
-        ids, copies, here = table["id"].to_numpy(), table["copies"].to_numpy(), table["leaf"][0].as_py()
-        x = np.frombuffer(b"".join(table["unit"].to_pylist()), np.float64).reshape(len(ids), -1)
-        others = table["leaves"].combine_chunks()
-        row, leaf = np.repeat(np.arange(len(ids)), others.value_lengths().to_numpy()), others.flatten().to_numpy()
-        row, leaf = row[leaf < here], leaf[leaf < here]
-        names, number = np.unique(leaf, return_inverse=True)
-        links, least = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        edges = []
+        ids, x = table["id"].to_numpy(), unit(table["vector"].combine_chunks())
+        least = np.arange(len(ids))
         for lo in range(0, len(ids), _ROWS):
             near = x[lo : lo + _ROWS] @ x.T >= at_least
-            near[np.arange(len(near)), np.arange(lo, lo + len(near))] = False
-            a, b = np.nonzero(near)
-            if not len(a):
-                continue
-            edges.append(np.unique(np.stack([np.maximum(a + lo, b), np.minimum(a + lo, b)], 1), axis=0))
-            met = np.zeros((len(ids), len(names)), np.float32)
-            met[row, number] = 1
-            near &= met[lo : lo + _ROWS] @ met.T == 0
-            links[lo : lo + _ROWS] = near @ copies
-        # of the links within a leaf only a spanning forest is passed on
-        for high, low in np.concatenate(edges) if edges else ():
-            while least[high] != high:
-                high = least[high]
-            while least[low] != low:
-                low = least[low]
-            least[max(high, low)] = min(high, low)
-        return pa.table({"id": ids, "linked": ids[least], "links": links})
-
-    planted = distinct.select("id", "copies", "vector").mapInArrow(plant, "id long, copies long, unit binary, leaves array<long>")
-    found = cut_lineage(
-        planted.withColumn("leaf", F.explode("leaves"))
-        .groupBy("leaf")
-        .applyInArrow(compare, "id long, linked long, links long")
-        .where("links > 0 OR id != linked")
+            for i, others in enumerate(near, lo):
+                # each group points straight at its first vector
+                met = np.unique(least[np.flatnonzero(others[:i])])
+                if len(met) and (len(met) > 1 or met[0] != least[i]):
+                    least[np.isin(least, np.append(met, least[i]))] = min(met[0], least[i])
+        linked = np.flatnonzero(least != np.arange(len(ids)))
+        return pa.table({"id": ids[linked], "linked": ids[least[linked]]})
+
+    def count_links(table: pa.Table) -> pa.Table:
+        """Links within the groups of a pack, or between two parts of one group."""
+        table = table.sort_by("component").combine_chunks()
+        x, copies = unit(table["vector"].combine_chunks()), table["copies"].to_numpy().astype(np.float64)
+        component, part = table["component"].to_numpy(), table["part"].to_numpy()
+        crossing = table["low"][0] != table["high"][0]
+        links = np.zeros(len(x))
+        starts = np.flatnonzero(np.diff(component, prepend=component[0] - 1))
+        for start, stop in zip(starts, np.append(starts[1:], len(x))):
+            rows = others = np.arange(start, stop)
+            if crossing:
+                rows, others = rows[part == part.min()], rows[part != part.min()]
+            theirs = x[others].T
+            for lo in range(0, len(rows), _ROWS):
+                some = rows[lo : lo + _ROWS]
+                near = (x[some] @ theirs >= at_least).astype(np.float64)
+                if crossing:
+                    links[others] += copies[some] @ near
+                else:
+                    near[np.arange(len(some)), np.arange(lo, lo + len(some))] = 0
+                links[some] += near @ copies[others]
+        return pa.table({"id": table["id"], "links": links.astype(np.int64)})
+
+    planted = distinct.select("id", "vector").mapInArrow(plant, "id long, vector array<double>, leaves array<long>")
+    found = planted.select("id", "vector", F.explode("leaves").alias("leaf")).groupBy("leaf").applyInArrow(compare, "id long, linked long")
+    groups = connected_components(found).withColumnRenamed("node", "id")
+    members = distinct.select("id", "copies", "vector").join(groups, "id")
+    large = (
+        members.groupBy("component")
+        .agg(F.ceil(F.sum(F.size("vector")) / PART_VALUES).cast("int").alias("parts"))
+        .where("parts > 1")
+    )
+    # small groups are packed, a sixteenth of a part at a time
+    packs = 1 + 16 * values // PART_VALUES
+    links = (
+        members.join(F.broadcast(large), "component", "left")
+        .withColumn("pack", F.coalesce(F.when(F.col("parts") > 1, F.col("component")), F.pmod(F.xxhash64("component"), F.lit(packs))))
+        .withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), "parts").cast("int"), F.lit(-1)))
+        .withColumn("other", F.explode(F.coalesce(F.sequence(F.lit(0), F.col("parts") - 1), F.array(F.lit(-1)))))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other"), "length": F.size("vector")})
+        .groupBy("length", "pack", "low", "high")
+        .applyInArrow(count_links, "id long, links long")
+        .groupBy("id")
+        .agg(F.sum("links").alias("links"))
     )
-    groups = connected_components(found.select("id", "linked")).withColumnRenamed("node", "id")
     counted = (
         distinct.select("a", "b", "id", "copies")
         .join(groups, "id", "left")
-        .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        .join(links, "id", "left")
         .select(
             "a", "b", F.coalesce("component", "id").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
         )

@@ -5,10 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from commerce_lake.llm import decontamination, language, mixing, near_duplicates, quality, sharding, toxicity
+from commerce_lake.llm import decontamination, embedding_duplicates, language, mixing, near_duplicates, quality, sharding, toxicity
 from commerce_lake.llm.embedding_duplicates import near_duplicate_vectors
 from commerce_lake.llm.repeated_passages import remove_repeated_passages
 from commerce_lake.llm.repeated_strings import remove_repeated_strings, suffix_array
@@ -141,6 +142,20 @@ def test_embeddings_link_by_cosine(spark):
     }
 
 
+def test_every_link_of_a_large_group_of_near_copies_counts(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    group = rng.normal(size=32) + rng.normal(size=(6000, 32)) * 0.25
+    x = np.concatenate([group, rng.normal(size=(2000, 32)), group[:3]])
+    table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.FixedSizeListArray.from_arrays(x.ravel(), 32).cast(pa.list_(pa.float64()))})
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(1) - 1
+    vectors = spark.createDataFrame(table)
+    for part_values in (embedding_duplicates.PART_VALUES, 50_000):
+        monkeypatch.setattr(embedding_duplicates, "PART_VALUES", part_values)
+        got = near_duplicate_vectors(vectors).orderBy("vec_id").toArrow()["n_links"].to_numpy()
+        assert got.sum() >= 0.999 * want.sum() and (got <= want).all()
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
