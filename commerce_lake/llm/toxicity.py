@@ -4,6 +4,9 @@ Only whole documents are labelled. A document is toxic if at least one of its
 sentences is, so sentence probabilities are combined by noisy-or,
 ``1 - prod(1 - p)``, and the document's label trains the sentence model through
 that formula. The same sentence scores then point at the offending sentences.
+
+When texts are scored, only what lifts a sentence above the prior counts. The prior
+is the same for every sentence, so it would add up to a high score in any long text.
 """
 
 from __future__ import annotations
@@ -82,7 +85,8 @@ def score(
     """Add ``score``, the probability that the text is toxic, and ``toxic_sentences``.
 
     The latter lists every sentence whose own probability reaches
-    ``sentence_threshold``, in order. Texts without a word, null ones included,
+    ``sentence_threshold``, in order. Sentences that are no likelier to be toxic than
+    the prior add nothing to the score. Texts without a word, null ones included,
     score 0 and list nothing.
     """
     weights = weights.astype(np.float32)
@@ -93,7 +97,8 @@ def score(
         if not len(at):
             return [np.zeros(len(texts)), found]
         logit = weights[-1] + _sums_of_distinct(at, first, weights)
-        safe = np.concatenate([[0.0], np.cumsum(np.logaddexp(0, logit))])
+        above = np.logaddexp(0, np.maximum(logit, weights[-1])) - np.logaddexp(0, np.float64(weights[-1]))
+        safe = np.concatenate([[0.0], np.cumsum(above)])
         cut = np.searchsorted(first, offsets)
         bad = np.flatnonzero(sigmoid(logit) >= sentence_threshold)
         for s, i in zip(bad, np.searchsorted(offsets, first[bad], "right") - 1):

@@ -134,6 +134,17 @@ def test_classifiers_learn_planted_signs(spark):
     assert {r.lang_pred for r in language.identify(odd, model).collect()} == {"und"}
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    # made-up texts: every third one of the sample counts as toxic for one word
+    rng = random.Random(6)
+    rows = [(" ".join(rng.choices(WORDS, k=30)) + (". awful" if i % 3 == 0 else ". nice"), float(i % 3 == 0)) for i in range(600)]
+    weights = toxicity.train(spark.createDataFrame(rows, "text string, label double"))
+    prices = "\n".join(f"{i}.{i % 100}" for i in range(5000))
+    texts = [("prices", prices), ("foreign", "été là. " * 5000), ("toxic", f"{prices}\nawful\n{prices}")]
+    scored = toxicity.score(spark.createDataFrame(texts, "name string, text string"), weights)
+    assert {r.name: r.score >= 0.3 for r in scored.collect()} == {"prices": False, "foreign": False, "toxic": True}
+
+
 def test_embeddings_link_by_cosine(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.1]), (2, [0.0, 1.0]), (3, [1.0, 0.0]), (4, None), (5, [0.0, 0.0]), (6, [1.0, None]), (7, [float("nan"), 1.0])]
     got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
