@@ -6,12 +6,14 @@ symbols has the same *core* at the same place wherever it occurs: the run of
 the corpus, a small share of all positions. For a core that occurs again, its
 surroundings - all windows around it - are compared by hash; where these agree,
 all their windows repeat. Only surroundings that agree in part are cut out of
-the texts and handed, in groups that fit in memory, to a suffix structure.
+the texts and handed, in groups that fit in memory, to a suffix structure. Those of
+a very frequent core are first dealt out by the symbols next to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 from .arrays import Texts, map_texts, mix, powers, prefix_hashes, quoted
 from .storage import stored
 
-#: Partly equal surroundings that one task sorts at a time.
+#: Partly equal surroundings that one task sorts at a time, about; of one core, at most.
 GROUP_CONTEXTS = 5_000
 _PIECE = 1 << 20
 #: Bits of the filter that tells cores seen once from the rest; always 32 MB at most.
@@ -105,6 +107,58 @@ def _filter_of(cores: DataFrame) -> np.ndarray:
     return out.view(np.uint64)
 
 
+def _split(contexts: DataFrame, spread: int, earlier_only: bool) -> tuple[DataFrame, DataFrame]:
+    """Deal out the surroundings of frequent cores by what equal windows share besides the core.
+
+    Windows that start ``low`` to ``high`` symbols before a core all hold the last
+    ``low`` symbols on its left and the first ``spread - high`` on its right, so only
+    surroundings that agree in these need to meet. The range is halved until at most
+    ``GROUP_CONTEXTS`` surroundings agree. Where it is down to one window, all that
+    agree hold the same one, and their number and smallest id decide.
+
+    Returns the surroundings, each under a core of its own for what it shares, and
+    (id, around, first, last) ranges of the windows decided here.
+    """
+    rows, width = contexts.withColumns({"low": F.lit(0), "high": F.lit(spread)}), spread + 1
+    few, decided = [], []
+    while True:
+        rows = stored(rows)
+        sizes = rows.groupBy("core").agg(F.count("*").alias("n"), F.min("id").alias("least")).where("n > 1")
+        # at most one core in GROUP_CONTEXTS rows
+        many = stored(sizes.where(F.col("n") > GROUP_CONTEXTS))
+        rest = rows.join(F.broadcast(many), "core", "left_anti")
+        few.append(rest.join(sizes.where(F.col("n") <= GROUP_CONTEXTS), "core", "left_semi").select(contexts.columns))
+        frequent = rows.join(F.broadcast(many), "core")
+        start = -F.col("low").cast("long")
+        equal = frequent.where("low = high").where("id > least" if earlier_only else "true")
+        decided.append(equal.select("id", "around", start.alias("first"), start.alias("last")))
+        if width == 1 or many.isEmpty():
+            break
+        width = (width + 1) // 2
+        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+        halves = F.array(
+            F.struct(F.col("low").alias("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high").alias("high"))
+        )
+        # symbols have 8 bytes
+        low, high = 8 * F.col("half.low"), 8 * F.col("half.high")
+        shared = [F.substring("left", -low, low), F.substring("right", F.lit(1), 8 * spread - high)]
+        rows = (
+            frequent.where("low < high")
+            .withColumn("half", F.explode(halves))
+            .where((F.length("left") >= low) & (F.length("right") >= 8 * spread - high))
+            .select(
+                "id",
+                F.xxhash64("core", "half.low", "half.high", *shared).alias("core"),
+                "around",
+                F.substring("left", -high, high).alias("left"),
+                F.substring("right", F.lit(1), 8 * spread - low).alias("right"),
+                "half.low",
+                "half.high",
+            )
+        )
+    return stored(reduce(DataFrame.unionByName, few)), reduce(DataFrame.unionByName, decided)
+
+
 def remove_repeats(
     docs: DataFrame,
     spec: Spec,
@@ -159,7 +213,8 @@ def remove_repeats(
             F.collect_set(F.when(F.col("opened"), F.col("around"))).alias("opened"),
         )
     )
-    groups = max(1, (replies.agg(F.sum(F.size("opened"))).first()[0] or 0) // GROUP_CONTEXTS)
+    n_opened = replies.agg(F.sum(F.size("opened"))).first()[0] or 0
+    most = around.groupBy("core").count().agg(F.max("count")).first()[0] or 0
 
     def covered(found: Cores | None, text_ranges: np.ndarray, n: int, replies: np.ndarray) -> np.ndarray:
         """Symbols inside repeated windows; ``replies`` has (text, around, first, last) rows."""
@@ -211,11 +266,17 @@ def remove_repeats(
 
     sides = [StructField("left", BinaryType()), StructField("right", BinaryType())]
     opened_texts = source.join(replies.where(F.size("opened") > 0).select("id", "opened"), "id")
-    solved = (
-        map_texts(opened_texts, "text", cut_contexts, [*longs, *sides], ["id"], ["opened"])
-        .withColumn("part", F.pmod("core", F.lit(groups)))
+    contexts, decided = map_texts(opened_texts, "text", cut_contexts, [*longs, *sides], ["id"], ["opened"]), None
+    if most > GROUP_CONTEXTS:
+        contexts, decided = _split(contexts, spec.spread, earlier_only)
+        n_opened = contexts.count()
+    ranges = (
+        contexts.withColumn("part", F.pmod("core", F.lit(max(1, n_opened // GROUP_CONTEXTS))))
         .groupBy("part")
         .applyInArrow(resolve, "id long, around long, first long, last long")
+    )
+    solved = (
+        (ranges.union(decided) if decided else ranges)
         .groupBy("id")
         .agg(F.collect_list(F.struct("around", "first", "last")).alias("solved"))
     )

@@ -9,7 +9,19 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from commerce_lake.llm import decontamination, embedding_duplicates, language, mixing, near_duplicates, quality, sharding, toxicity
+from commerce_lake.llm import (
+    decontamination,
+    embedding_duplicates,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    repeated_strings,
+    repeats,
+    sharding,
+    toxicity,
+)
 from commerce_lake.llm.embedding_duplicates import near_duplicate_vectors
 from commerce_lake.llm.repeated_passages import remove_repeated_passages
 from commerce_lake.llm.repeated_strings import remove_repeated_strings, suffix_array
@@ -86,6 +98,30 @@ def test_repeated_strings_match_all_windows(docs, texts):
     assert {r.doc_id: r.n_removed for r in remove_repeated_strings(docs, length=40).collect()} == want
 
 
+@pytest.mark.parametrize(
+    "module, sorter, remove",
+    [
+        (repeated_passages, "deep_nodes", remove_repeated_passages),
+        (repeated_strings, "repeated_windows", lambda docs: remove_repeated_strings(docs, length=40)),
+    ],
+)
+def test_a_banner_in_all_texts_is_not_sorted_at_once(spark, monkeypatch, module, sorter, remove):
+    rng = random.Random(8)
+    banner = " ".join(f"b{i}" for i in range(20))
+    around = lambda: " ".join(rng.choices(WORDS[: rng.choice([2, 60])], k=rng.randint(0, 12)))
+    docs = spark.createDataFrame([(i, f"{around()} {banner} {around()}") for i in range(400)], "doc_id long, text string").cache()
+    want = sorted(remove(docs).collect())
+    sort_group = getattr(module, sorter)
+
+    def sort_few(spec, ids, core, left, right):
+        assert np.unique(core, return_counts=True)[1].max() <= 20
+        return sort_group(spec, ids, core, left, right)
+
+    monkeypatch.setattr(repeats, "GROUP_CONTEXTS", 20)
+    monkeypatch.setattr(module, sorter, sort_few)
+    assert sorted(remove(docs).collect()) == want
+
+
 def test_suffix_array_sorts_suffixes():
     rng = random.Random(1)
     for _ in range(500):
