@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField
 
 from .arrays import ALNUM_BYTES, Texts, grams, map_texts, quoted, range_sums, texts_of, words_of
+from .storage import stored
 
 WINDOW = 13
 #: Words of a block, for patterns that have as many.
@@ -27,6 +28,8 @@ BLOCK = 3
 LANE = 256
 #: Benchmark words sent to the executors at a time, about 100 bytes of tables each.
 PATTERN_WORDS = 200_000
+#: Passes over the documents that run at the same time, each with its own tables.
+PASSES = 8
 _SHIFT_BITS = 18
 
 
@@ -125,7 +128,8 @@ def find_benchmark(
     words inside any occurrence and ``items`` lists the items that occur, in the
     order of their ids as text. Null texts have no words. An item without an id
     marks words and is not listed. A benchmark beyond ``PATTERN_WORDS`` is searched
-    in several passes over the documents, so its size is not limited by memory.
+    in several passes over the documents. After every ``PASSES`` of them the result is
+    written, so the benchmark's size is not limited by memory.
     """
     fields = [
         StructField("n_words", LongType()),
@@ -136,7 +140,9 @@ def find_benchmark(
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in {f.name for f in fields}]
     out = docs.select(*[quoted(c) for c in kept], quoted(text).alias("searched_text"))
     before: list[str] = []
-    for patterns, names in _blocks(benchmark, window):
+    for i, (patterns, names) in enumerate(_blocks(benchmark, window)):
+        if i and i % PASSES == 0:
+            out = stored(out)
         out = map_texts(out, "searched_text", _marker(patterns, names), fields, using=before)
         before = ["items", "hit_bits"]
     return out.drop("searched_text", "hit_bits")

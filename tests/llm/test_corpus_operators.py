@@ -138,6 +138,17 @@ def test_benchmark_windows_in_one_pass_or_several(spark, docs, texts, monkeypatc
     assert {r.doc_id: (r.n_hit, r["items"]) for r in decontamination.find_benchmark(docs, benchmark).collect()} == once
 
 
+def test_few_benchmark_passes_run_at_once(spark, docs, texts, monkeypatch, capsys):
+    benchmark = spark.createDataFrame([(i, texts[i]) for i in range(5)], "item_id int, text string")
+    once = sorted((r.doc_id, r.n_hit, r["items"]) for r in decontamination.find_benchmark(docs, benchmark).collect())
+    monkeypatch.setattr(decontamination, "PATTERN_WORDS", 1)
+    monkeypatch.setattr(decontamination, "PASSES", 2, raising=False)
+    found = decontamination.find_benchmark(docs, benchmark)
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") <= 2
+    assert sorted((r.doc_id, r.n_hit, r["items"]) for r in found.collect()) == once
+
+
 def test_mix_comes_near_its_targets(docs):
     mixed = mixing.mix_sources(docs)
     rows = mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
