@@ -8,6 +8,7 @@ the Arrow batch, which bounds the memory of a Python worker.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -84,6 +85,35 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
+def _crc_table() -> np.ndarray:
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, table >> 1 ^ np.uint32(0xEDB88320), table >> 1)
+    return table
+
+
+_CRC = _crc_table()
+#: Longer spans are few, and handled one by one.
+_LONG_SPAN = 64
+
+
+def crc32_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray | int = 0) -> np.ndarray:
+    """CRC-32 of each byte span; ``before`` is the CRC-32 of what precedes the span."""
+    lengths = ends - starts
+    out = np.array(np.broadcast_to(np.asarray(before, np.uint32), len(starts)))
+    for i in np.flatnonzero(lengths > _LONG_SPAN):
+        out[i] = zlib.crc32(data[starts[i] : ends[i]].tobytes(), int(out[i]))
+    short = np.flatnonzero(lengths <= _LONG_SPAN)
+    falling = np.argsort(-lengths[short].astype(np.int8), kind="stable")
+    short = short[falling]
+    crc, at = ~out[short], starts[short]
+    over = len(short) - np.cumsum(np.bincount(lengths[short], minlength=1))  # spans longer than 0, 1, 2 bytes
+    for i, n in enumerate(over[over > 0]):
+        crc[:n] = _CRC[(crc[:n] ^ data[at[:n] + i]) & 255] ^ crc[:n] >> 8
+    out[short] = ~crc
+    return out
+
+
 class Texts(NamedTuple):
     """Bytes of consecutive texts: text i is data[offsets[i]:offsets[i + 1]]."""
 
@@ -117,11 +147,18 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data[offsets[0] : offsets[-1]], offsets - offsets[0], null)
 
 
-def words_of(texts: Texts, classes: np.ndarray, lower: bool = False) -> Words:
+def latin_letters(data: np.ndarray) -> np.ndarray:
+    """1 for every byte of A-Z, a-z and U+00C0 to U+00FF; the latter are two bytes, the first being 0xC3."""
+    kind = ((data | 32) - np.uint8(97) < 26) | (data == 0xC3)
+    kind[1:] |= data[:-1] == 0xC3
+    return kind.astype(np.uint8)
+
+
+def words_of(texts: Texts, classes: np.ndarray | Callable[[np.ndarray], np.ndarray], lower: bool = False) -> Words:
     """Boundaries and hashes of all words; a word never spans two texts."""
     data = LOWER[texts.data] if lower else texts.data
     n = len(data)
-    kind = classes[data]
+    kind = classes(data) if callable(classes) else classes[data]
     cut = np.empty(n + 1, bool)  # cut[i]: a boundary lies before byte i
     cut[1:n] = kind[1:] != kind[:-1]
     cut[texts.offsets] = True

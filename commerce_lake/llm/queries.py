@@ -16,7 +16,9 @@ from . import (
     quality,
     repeated_passages,
     repeated_strings,
+    secrets,
     sharding,
+    target_resampling,
     toxicity,
 )
 
@@ -127,3 +129,32 @@ def unrepeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings that point almost the same way."""
     return embedding_duplicates.near_duplicate_vectors(table(spark, root, "embeddings"), 0.9)
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents of at least 20 words, drawn so that their words resemble the benchmark's."""
+    docs, benchmark = table(spark, root, "documents"), table(spark, root, "benchmark")
+    drawn = target_resampling.resample(docs, benchmark, keep=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, access keys, long hexadecimal strings and private keys in every document.
+
+    ``base_sha256`` stands for the places of the first three kinds and changes when any of them does.
+    """
+    found = secrets.find_secrets(table(spark, root, "documents"), keep=["doc_id"])
+    base = [rule.kind for rule in secrets.RULES[:3]]
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in base],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(base))).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
