@@ -56,7 +56,8 @@ def fit(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.n
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = counts * budget // max(total, 1)
+    # Python's integers: the products may exceed 64 bits
+    taken = np.array([int(n) * budget // max(total, 1) for n in counts], np.int64)
     left = budget - int((lengths * taken).sum())
     slack = SLACK * total // max(1, int(counts.sum()))
     spare = np.flatnonzero((counts > taken) & (lengths > 0))
