@@ -9,6 +9,7 @@ ranges are then dealt, in order, to the shards.
 from __future__ import annotations
 
 from bisect import bisect_right
+from heapq import heappop, heappush
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,13 +71,35 @@ def _cuts(sample: list[tuple[Key, float]], width: float, above: Key | None) -> l
     return out
 
 
+def _deal(splitters: list[Key], sizes: list[int], shards: int) -> list[int]:
+    """Shard of each range: the largest go first, each to the emptiest shard.
+
+    Ranges that hold one text's copies go together, unless they fill more than a shard.
+    """
+    units: list[list[int]] = [[0]]
+    for k, (_, row_key) in enumerate(splitters, 1):
+        if row_key > _LOWEST:  # this splitter falls between copies
+            units[-1].append(k)
+        else:
+            units.append([k])
+    share = sum(sizes) / shards
+    parts = [p for u in units for p in ([u] if sum(sizes[k] for k in u) <= share else [[k] for k in u])]
+    out, filled = [0] * len(sizes), [(0, shard) for shard in range(shards)]
+    for part in sorted(parts, key=lambda p: -sum(sizes[k] for k in p)):
+        size, shard = heappop(filled)
+        heappush(filled, (size + sum(sizes[k] for k in part), shard))
+        for k in part:
+            out[k] = shard
+    return out
+
+
 def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, row: Column) -> DataFrame:
     """Add ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0 in each shard).
 
     ``size`` is each row's positive size; ``group`` is a value that equal texts
-    share and ``row`` tells rows of a group apart; both may be null. Rows that agree
-    in both stay together. The shards' sizes differ by about one part in
-    ``RANGES``, or by the size of one row where single rows are larger.
+    share and ``row`` tells rows of a group apart; both may be null. A group that fits
+    in a shard stays together, as do rows that agree in both. The shards' sizes differ by
+    about one part in ``RANGES``, or by one row or group where single ones are larger.
 
     The driver sees the sampled keys and one row per range, never more than a
     fixed number for each shard. ``rows`` is read several times, so pass a table
@@ -109,15 +132,12 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, row
         if not new:
             break
         splitters = sorted({*splitters, *new})
-    before, shard_of, first_slot, filled = 0, [], [], [0] * shards
-    for k in range(len(splitters) + 1):
-        r = sizes.get(k)
-        n, length = (r["n"], r["size"]) if r else (0, 0)
-        shard = min(shards - 1, int((before + length / 2) * shards / total)) if total else 0
-        shard_of.append(shard)
+    held = [sizes.get(k) for k in range(len(splitters) + 1)]
+    shard_of = _deal(splitters, [r["size"] if r else 0 for r in held], shards)
+    first_slot, filled = [], [0] * shards
+    for shard, r in zip(shard_of, held):
         first_slot.append(filled[shard])
-        filled[shard] += n
-        before += length
+        filled[shard] += r["n"] if r else 0
     nth = F.row_number().over(Window.partitionBy("range_no").orderBy("group_key", "row_key"))
     return (
         ranged.withColumn("nth", nth)
