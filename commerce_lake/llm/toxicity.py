@@ -5,8 +5,9 @@ sentences is, so sentence probabilities are combined by noisy-or,
 ``1 - prod(1 - p)``, and the document's label trains the sentence model through
 that formula. The same sentence scores then point at the offending sentences.
 
-When texts are scored, only what lifts a sentence above the prior counts. The prior
-is the same for every sentence, so it would add up to a high score in any long text.
+When texts are scored, sentences that are hardly suspicious do not add up, or any long
+text would come to a high score: only the most suspicious of them counts. Of the others,
+what lifts them above the prior counts.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField
 
-from .arrays import ALNUM_BYTES, Texts, map_texts, words_of
+from .arrays import ALNUM_BYTES, Texts, map_texts, range_sums, words_of
 from .learning import Ftrl, sigmoid
 
-BITS = 18
+BITS = 22
+#: Sentences that are toxic with a smaller probability do not add up.
+WEAK = 0.05
 #: Starting log-odds of a sentence: nearly all sentences are harmless.
 PRIOR = -7.0
 _BREAK = np.zeros(256, bool)
@@ -85,9 +88,8 @@ def score(
     """Add ``score``, the probability that the text is toxic, and ``toxic_sentences``.
 
     The latter lists every sentence whose own probability reaches
-    ``sentence_threshold``, in order. Sentences that are no likelier to be toxic than
-    the prior add nothing to the score. Texts without a word, null ones included,
-    score 0 and list nothing.
+    ``sentence_threshold``, in order. A text's length alone never raises its score.
+    Texts without a word, null ones included, score 0 and list nothing.
     """
     weights = weights.astype(np.float32)
 
@@ -98,13 +100,15 @@ def score(
             return [np.zeros(len(texts)), found]
         logit = weights[-1] + _sums_of_distinct(at, first, weights)
         above = np.logaddexp(0, np.maximum(logit, weights[-1])) - np.logaddexp(0, np.float64(weights[-1]))
-        safe = np.concatenate([[0.0], np.cumsum(above)])
         cut = np.searchsorted(first, offsets)
+        highest, some = np.zeros(len(texts)), cut[1:] > cut[:-1]
+        highest[some] = np.maximum.reduceat(above, cut[:-1][some])
+        together = range_sums(np.where(sigmoid(logit) >= WEAK, above, 0), cut[:-1], cut[1:])
         bad = np.flatnonzero(sigmoid(logit) >= sentence_threshold)
         for s, i in zip(bad, np.searchsorted(offsets, first[bad], "right") - 1):
             end = start[first[s + 1]] if s + 1 < cut[i + 1] else texts.offsets[i + 1]
             found[i].append(texts.data[start[first[s]] : end].tobytes().decode("utf-8", "replace").strip())
-        return [-np.expm1(-(safe[cut[1:]] - safe[cut[:-1]])), found]
+        return [-np.expm1(-np.maximum(highest, together)), found]
 
     fields = [StructField("score", DoubleType()), StructField("toxic_sentences", ArrayType(StringType()))]
     return map_texts(docs, text, compute, fields, keep)
