@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commerce_lake.plans import (
     baskets,
+    changes,
     cities,
     coverage,
     customers,
     delivery,
     facts,
+    forecast,
     geo,
     gold,
+    history,
     insights,
     models,
     quality,
@@ -32,8 +35,8 @@ from commerce_lake.plans import (
 )
 from commerce_lake.plans import layers
 from commerce_lake.schemas import RAW_TABLES
-from commerce_lake.session import lake_root
-from commerce_lake.sources import catalog, read_parquet, read_raw, write_partitioned
+from commerce_lake.session import cut_lineage, lake_root
+from commerce_lake.sources import catalog, read_parquet, read_raw, table_path, write_partitioned
 from commerce_lake.streaming import ingest, merge
 from commerce_lake.streaming import marts as stream_marts
 
@@ -577,6 +580,21 @@ def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
     return layers.medallion_refresh(spark, root, lake_root(spark, root))
 
 
+def csv_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load a drop of CSV files into bronze and set rows with unreadable values aside."""
+    return layers.csv_ingest(spark, root, lake_root(spark, root))
+
+
+def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh all layers and publish their tables in the databases bronze, silver and gold.
+
+    ``root`` is usually ``catalog:<database>``, the database that holds the raw tables.
+    """
+    lake = lake_root(spark, root)
+    layers.medallion_refresh(spark, root, lake)
+    return layers.publish(spark, lake)
+
+
 def discover_tables(spark: SparkSession, root: str) -> DataFrame:
     """Describe and register the nine raw datasets of a drop."""
     return catalog.discover_tables(spark, root, names=RAW_TABLES)
@@ -729,3 +747,37 @@ def sales_facts(spark: SparkSession, root: str) -> DataFrame:
 def mart_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Compare the stored marts with the silver rows that they should count."""
     return coverage.mart_coverage(spark, stored_lake(spark, root))
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units per product category: forecasts of the next three months and a backtest of the last three."""
+    lake = Lake(spark, root)
+    return forecast.category_demand_forecast(cut_lineage(forecast.monthly_units(lake.items, lake.products, lake.orders)))
+
+
+def purchase_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """What was known about seller and buyer when each order was placed, to train models on."""
+    lake = Lake(spark, root)
+    return history.purchase_time_features(lake.items, lake.latest_orders, lake.raw("order_reviews"), lake.reviews, lake.profile)
+
+
+def seller_transit_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """How many parcels of each seller were on their way at the same time."""
+    lake = Lake(spark, root)
+    return history.seller_transit_peaks(lake.items, lake.latest_orders)
+
+
+def nearest_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest sellers of every zip area."""
+    lake = Lake(spark, root)
+    return geo.nearest_sellers(lake.unique_sellers, lake.zip_centroids)
+
+
+def order_drop_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the stored orders from the last drop to the next one and return what changed."""
+    base = layers.layer_path(lake_root(spark, root), "drops", "order_headers")
+    schema = RAW_TABLES["order_headers"]
+    table = changes.VersionedTable(spark, f"{base}/rows", schema)
+    table.replace(read_raw(spark, root, "order_headers"))
+    drop = read_parquet(spark, table_path(root, "order_headers_next"), schema)
+    return changes.bring_up_to_date(table, drop, "order_id", f"{base}/changes")

@@ -43,7 +43,7 @@ def city_name_map(customers: DataFrame, sellers: DataFrame, geolocation: DataFra
         .where("raw_city IS NOT NULL AND raw_state IS NOT NULL")
         .groupBy("raw_city", "raw_state")
         .agg(F.count(F.lit(1)).alias("row_count"))
-        .withColumns({"state": F.upper(_tidy("raw_state")), "_spelling": F.lower(_tidy("raw_city")), "_name": _plain_name("raw_city")})
+        .withColumns({"state": F.upper(F.trim("raw_state")), "_spelling": F.lower(_tidy("raw_city")), "_name": _plain_name("raw_city")})
     )
     names = (
         raw.groupBy("state", "_name", "_spelling")

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions import haversine_km
+from commerce_lake.functions.scalars import EARTH_RADIUS_KM
+from commerce_lake.operators import top_k_per_group
+from commerce_lake.session import cut_lineage
 
 # Bounding box of plausible points; anything outside is junk.
 LAT_RANGE = (-34.0, 5.5)
@@ -23,6 +29,52 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
     )
 
 
+#: Sizes in degrees of the grid cells in which nearby sellers are looked for; the last ones hold the whole country.
+RINGS = (0.25, 1.0, 4.0, 16.0, 64.0)
+KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180
+
+
+def nearest_sellers(sellers: DataFrame, centroids: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` nearest sellers of every zip area, by distance and then seller id.
+
+    ``sellers`` has one raw row per seller, placed at the centre of its zip area. An area is
+    first compared with the sellers of its own small grid cell and the eight around it.
+    If ``k`` of these are nearer than any seller outside can be, the area is done; else it looks
+    again in larger cells.
+    """
+    centres = cut_lineage(centroids.select("zip_code_prefix", "lat", "lng"))
+    placed = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("zip_code_prefix")).join(centres, "zip_code_prefix")
+    # Sellers of one area are equally far from anywhere, so the first k ids of each suffice.
+    placed = cut_lineage(
+        top_k_per_group(placed, ["zip_code_prefix"], [F.col("seller_id")], k)
+        .select("seller_id", F.col("lat").alias("_lat"), F.col("lng").alias("_lng"))
+    )
+    waiting, done = centres, []
+    for size in RINGS:
+        cell = lambda c: F.floor(F.col(c) / size)
+        around = lambda c: F.explode(F.sequence(cell(c) - 1, cell(c) + 1))
+        near = (
+            waiting.withColumn("_row", around("lat")).withColumn("_column", around("lng"))
+            .join(placed.withColumn("_row", cell("_lat")).withColumn("_column", cell("_lng")), ["_row", "_column"])
+        )
+        km = F.round(haversine_km(F.col("lat"), F.col("lng"), F.col("_lat"), F.col("_lng")), 3)
+        # Sellers outside are a whole cell away, to the north or south or beyond a meridian.
+        east = F.asin(F.cos(F.radians("lat")) * math.sin(math.radians(min(size, 90.0)))) * EARTH_RADIUS_KM
+        reach = F.lit(math.inf) if size == RINGS[-1] else F.least(F.lit(size * KM_PER_DEGREE), east) - 0.001
+        ranked = top_k_per_group(
+            near.select("zip_code_prefix", "seller_id", km.alias("distance_km"), reach.alias("_reach")),
+            ["zip_code_prefix"], [F.col("distance_km"), F.col("seller_id")], k,
+        )
+        found = cut_lineage(ranked)
+        if size == RINGS[-1]:
+            done.append(found)
+            break
+        settled = found.where((F.col("rank") == k) & (F.col("distance_km") < F.col("_reach"))).select("zip_code_prefix")
+        done.append(found.join(settled, "zip_code_prefix", "left_semi"))
+        waiting = cut_lineage(waiting.join(settled, "zip_code_prefix", "left_anti"))
+    return reduce(DataFrame.unionByName, done).select("zip_code_prefix", "rank", "seller_id", "distance_km")
+
+
 def customer_seller_distance(
     items: DataFrame,
     orders: DataFrame,

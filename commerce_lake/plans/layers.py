@@ -29,6 +29,7 @@ from commerce_lake.schemas import (
 )
 from commerce_lake.sources import (
     path_exists,
+    publish_table,
     read_parquet,
     read_raw,
     unreadable_rows,
@@ -105,17 +106,39 @@ class Progress:
 def ingest_table(spark: SparkSession, raw_root: str, lake: str, name: str) -> int:
     """Copy one raw table unchanged to ``<lake>/bronze/<name>``; returns the rows written.
 
-    Values of a CSV drop that do not fit their type are NULL there; the text of
-    their rows is kept in ``<lake>/quarantine/<name>_unreadable``.
+    Values of a CSV drop that do not fit their type are NULL there; see :func:`set_rejects_aside`.
     """
-    unreadable = unreadable_rows(spark, raw_root, name)
-    if unreadable is not None:
-        lost = write_parquet(unreadable, layer_path(lake, "quarantine", f"{name}_unreadable"))
-        if lost:
-            log.warning("%d rows of %s have unreadable values", lost, name)
+    set_rejects_aside(spark, raw_root, lake, name)
     return write_parquet(read_raw(spark, raw_root, name), layer_path(lake, "bronze", name))
 
 
+def set_rejects_aside(spark: SparkSession, raw_root: str, lake: str, name: str) -> int:
+    """Keep the rows of a CSV table that have an unreadable value, as delivered; returns their number.
+
+    They go to ``<lake>/quarantine/<name>_unreadable`` and replace those of the last run.
+    """
+    unreadable = unreadable_rows(spark, raw_root, name)
+    if unreadable is None:
+        return 0
+    rejected = write_parquet(unreadable, layer_path(lake, "quarantine", f"{name}_unreadable"))
+    if rejected:
+        log.warning("%d rows of %s have unreadable values", rejected, name)
+    return rejected
+
+
+def csv_ingest(spark: SparkSession, raw_root: str, lake: str) -> DataFrame:
+    """Load a drop of CSV files into bronze; (table_name, row_count, rejected_rows) for each table.
+
+    Every row is loaded. Those with an unreadable value are also set aside with their original text.
+    """
+    audit = []
+    for name in RAW_TABLES:
+        rejected = set_rejects_aside(spark, raw_root, lake, name)
+        loaded = write_parquet(read_raw(spark, raw_root, name), layer_path(lake, "bronze", name))
+        audit.append((name, loaded, rejected))
+    return spark.createDataFrame(audit, "table_name string, row_count bigint, rejected_rows bigint")
+
+
 def bronze_ingest(spark: SparkSession, raw_root: str, lake: str, progress: Progress | None = None) -> DataFrame:
     """Copy the nine raw tables unchanged into bronze; one audit row per table.
 
@@ -207,6 +230,23 @@ def gold_build(spark: SparkSession, lake: str, progress: Progress | None = None)
     return spark.createDataFrame(audit, "mart_name string, row_count bigint")
 
 
+def publish(spark: SparkSession, lake: str, databases: str = "") -> DataFrame:
+    """Make every stored dataset a catalog table, in a database named after its layer.
+
+    ``databases`` is put before the layer's name. Returns (layer, table_name, row_count,
+    partition_columns), the rows being counted by SQL over the published table.
+    """
+    stored = [("bronze", name, schema, []) for name, schema in RAW_TABLES.items()]
+    stored += [("silver", name, *SILVER_TABLES[name]) for name in SILVER_TABLES]
+    marts = {name: spark.read.parquet(layer_path(lake, "gold", name)).schema for name in gold.MARTS}
+    stored += [("gold", name, schema, gold.PERIOD) for name, schema in marts.items()]
+    rows = []
+    for layer, name, schema, keys in stored:
+        table = publish_table(spark, f"{databases}{layer}", name, layer_path(lake, layer, name), schema, keys)
+        rows.append((layer, name, spark.sql(f"SELECT COUNT(*) FROM {table}").first()[0], list(keys)))
+    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint, partition_columns array<string>")
+
+
 def medallion_refresh(spark: SparkSession, raw_root: str, lake: str, resume: bool = True) -> DataFrame:
     """Run bronze, silver and gold in order; returns (layer, table_name, row_count).
 

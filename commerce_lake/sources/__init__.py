@@ -1,5 +1,6 @@
 """Readers and writers for the raw, bronze, silver and gold layers."""
 
+from commerce_lake.sources.catalog import publish_table
 from commerce_lake.sources.tables import (
     path_exists,
     read_catalog_table,
@@ -15,6 +16,7 @@ from commerce_lake.sources.tables import (
 
 __all__ = [
     "path_exists",
+    "publish_table",
     "read_catalog_table",
     "read_csv",
     "read_parquet",

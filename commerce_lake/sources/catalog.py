@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
@@ -87,6 +87,34 @@ def discover_tables(
     return spark.createDataFrame(rows, DISCOVERY_SCHEMA)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def publish_table(
+    spark: SparkSession, database: str, name: str, path: str, schema: StructType, keys: Sequence[str] = ()
+) -> str:
+    """Make the Parquet dataset at ``path`` the catalog table ``database.name``; returns its quoted name.
+
+    An earlier publication under that name is replaced, so its partitions are forgotten
+    and those on disk are found anew; the files stay as they are. A table that holds its own data is
+    never replaced: that raises an error.
+    """
+    table = f"{_quoted(database)}.{_quoted(name)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} holds data of its own and can't be replaced by {path}")
+        spark.sql(f"DROP TABLE {table}")
+    columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(map(_quoted, keys))})" if keys else ""
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING PARQUET {parts} LOCATION '{location}'")
+    if keys:
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+    return table
+
+
 def register_views(frames: Mapping[str, DataFrame]) -> None:
     """Register DataFrames as temporary views under the given names."""
     for name, df in frames.items():

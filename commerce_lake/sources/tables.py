@@ -11,9 +11,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from commerce_lake.schemas import RAW_TABLES
 from commerce_lake.session import cut_lineage
@@ -34,12 +34,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Raw tables whose free text may hold quoted line breaks when delivered as CSV.
-MULTILINE_CSV = {"order_reviews"}
-
 CATALOG = "catalog:"
-# Column that holds the text of a CSV row with a value that does not fit its type.
-UNREADABLE = "_unreadable"
+# Column that holds the whole text of a CSV row with too many or too few fields.
+MALFORMED = "_malformed"
+# Stands for an unquoted empty CSV field while a file is read, so that "" stays an empty string.
+_NULL = "\x00null"
+# What a CSV value must look like to count as a number or a time.
+_NUMBER = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*$"
+_TIME = r"^\s*\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?\s*$"
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,7 +56,7 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
         table = read_catalog_table(spark, root.removeprefix(CATALOG), name)
         return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_TABLES[name].fields])
     if csv := _csv_path(spark, root, name):
-        return read_csv(spark, csv, RAW_TABLES[name], multiline=name in MULTILINE_CSV)
+        return read_csv(spark, csv, RAW_TABLES[name])
     return read_parquet(spark, table_path(root, name), RAW_TABLES[name])
 
 
@@ -64,14 +66,17 @@ def _csv_path(spark: SparkSession, root: str, name: str) -> str | None:
 
 
 def unreadable_rows(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """Rows of a raw CSV table with a value that does not fit its type, and their text as delivered.
+    """Rows of a raw CSV table with a value that does not fit its type, all fields as delivered.
 
-    None for tables in other formats, whose values are typed already.
+    Rows with too many or too few fields are among them, with their whole text in
+    ``_malformed``. None for tables in other formats, whose values are typed already.
     """
     if root.startswith(CATALOG) or not (csv := _csv_path(spark, root, name)):
         return None
-    schema = StructType([*RAW_TABLES[name].fields, StructField(UNREADABLE, StringType())])
-    return read_csv(spark, csv, schema, multiline=name in MULTILINE_CSV).where(F.col(UNREADABLE).isNotNull())
+    unreadable = F.col(MALFORMED).isNotNull()
+    for field in RAW_TABLES[name].fields:
+        unreadable |= F.col(field.name).isNotNull() & parsed(field).isNull()
+    return _csv_text(spark, csv, RAW_TABLES[name]).where(unreadable)
 
 
 def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
@@ -103,29 +108,44 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return df
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
-    """Scan headed CSV with a declared schema.
+def parsed(field: StructField) -> Column:
+    """A text column as the field's type; NULL where the text does not fit it."""
+    text, kind = F.col(field.name), field.dataType
+    if isinstance(kind, StringType):
+        return text
+    fits = text.rlike(_TIME if isinstance(kind, TimestampNTZType) else _NUMBER)
+    return F.when(fits, text.try_cast(kind)).alias(field.name)
 
-    Empty fields are NULL and a value that does not parse as its declared
-    type (an unreadable timestamp, say) is NULL too, so cleaning rules see
-    it as missing; a schema with the column ``_unreadable`` gets the text of
-    such rows there.  ``multiline`` keeps quoted line breaks inside a value
-    (free-text columns); such files cannot be split across tasks, so it is
-    enabled only for tables that need it.  Timestamps are read as local
-    wall-clock times (``timestamp_ntz``), independent of the session zone.
-    """
+
+def _csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All fields of headed CSV files as text, and ``_malformed``."""
+    fields = [StructField(name, StringType()) for name in [*schema.fieldNames(), MALFORMED]]
     return (
-        spark.read.schema(schema)
+        spark.read.schema(StructType(fields))
         .option("header", True)
-        .option("multiLine", multiline)
+        .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", _NULL)
+        .option("emptyValue", "")
+        .option("maxColumns", len(fields) + 100)
         .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", UNREADABLE)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("columnNameOfCorruptRecord", MALFORMED)
         .csv(path)
     )
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan headed CSV files whose columns stand in the order of ``schema``.
+
+    An unquoted empty field is NULL and ``""`` is an empty string. A value that does not
+    fit its type (an unreadable timestamp, say) is NULL, so cleaning rules see it as
+    missing; see :func:`unreadable_rows`. Quoted line breaks stay, which means that
+    one task reads one file: deliver large tables in many files. Timestamps are local
+    wall-clock times (``timestamp_ntz``), independent of the session zone.
+    """
+    return _csv_text(spark, path, schema).select(*[parsed(f) for f in schema.fields])
+
+
 def committed_rows(spark: SparkSession, path: str, schema: StructType) -> int:
     """Rows of a written Parquet dataset, read from the file footers only.
 

@@ -171,5 +171,5 @@ def test_csv_drop_ingests_like_parquet(spark, scratch):
             got = got.where("review_id IS NULL OR review_id <> 'r9'")
         assert multiset(got) == multiset(want), name
         assert audit[name] == want.count() + (1 if name == "order_reviews" else 0)
-        unreadable = [r._unreadable for r in spark.read.parquet(f"{lake}/quarantine/{name}_unreadable").collect()]
-        assert ["not a time" in text for text in unreadable] == [True] * (name == "order_reviews")
+        unreadable = spark.read.parquet(f"{lake}/quarantine/{name}_unreadable").collect()
+        assert [r.review_creation_date for r in unreadable] == ["not a time"] * (name == "order_reviews")

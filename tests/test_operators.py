@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from datetime import datetime
 import statistics
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -111,10 +112,10 @@ def test_running_max_before_crosses_blocks(spark, monkeypatch):
     monkeypatch.setattr(arrival, "BLOCK_ROWS", 3)
     random.seed(3)
     values = [random.randint(0, 50) for _ in range(20)]
-    df = spark.createDataFrame(list(enumerate(values)), "i long, v long").select(
-        F.struct(F.lit("f").alias("file"), F.col("i").alias("row")).alias("_arrival"), "v"
-    )
-    got = {r._arrival.row: r.m for r in running_max_before(df, "v", "m").collect()}
+    # two files of ten rows; the one whose name sorts last was written first
+    files = [(datetime(2024, 1, 1), "z"), (datetime(2024, 1, 2), "a")]
+    df = spark.createDataFrame([((*files[i // 10], i % 10), v) for i, v in enumerate(values)], "_arrival struct<modified: timestamp, file: string, row: long>, v long")
+    got = {(r._arrival.file == "a") * 10 + r._arrival.row: r.m for r in running_max_before(df, "v", "m").collect()}
     want = {i: (max(values[:i]) if i else None) for i in range(len(values))}
     assert got == want
 
