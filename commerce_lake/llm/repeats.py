@@ -119,15 +119,16 @@ def _split(contexts: DataFrame, spread: int, earlier_only: bool) -> tuple[DataFr
     Returns the surroundings, each under a core of its own for what it shares, and
     (id, around, first, last) ranges of the windows decided here.
     """
+    contexts = stored(contexts)
     rows, width = contexts.withColumns({"low": F.lit(0), "high": F.lit(spread)}), spread + 1
     few, decided = [], []
     while True:
-        rows = stored(rows)
-        sizes = rows.groupBy("core").agg(F.count("*").alias("n"), F.min("id").alias("least")).where("n > 1")
+        sizes = rows.groupBy("core").agg(F.count("*").alias("n"), F.min("id").alias("least"))
         # at most one core in GROUP_CONTEXTS rows
         many = stored(sizes.where(F.col("n") > GROUP_CONTEXTS))
-        rest = rows.join(F.broadcast(many), "core", "left_anti")
-        few.append(rest.join(sizes.where(F.col("n") <= GROUP_CONTEXTS), "core", "left_semi").select(contexts.columns))
+        rest = rows.join(F.broadcast(many), "core", "left_anti").select(contexts.columns)
+        # All surroundings that come in have company. Most stay where they are stored; only those of frequent cores move on.
+        few.append(stored(rest.join(sizes.where("n > 1"), "core", "left_semi")) if few else rest)
         frequent = rows.join(F.broadcast(many), "core")
         start = -F.col("low").cast("long")
         equal = frequent.where("low = high").where("id > least" if earlier_only else "true")
@@ -142,7 +143,7 @@ def _split(contexts: DataFrame, spread: int, earlier_only: bool) -> tuple[DataFr
         # symbols have 8 bytes
         low, high = 8 * F.col("half.low"), 8 * F.col("half.high")
         shared = [F.substring("left", -low, low), F.substring("right", F.lit(1), 8 * spread - high)]
-        rows = (
+        rows = stored(
             frequent.where("low < high")
             .withColumn("half", F.explode(halves))
             .where((F.length("left") >= low) & (F.length("right") >= 8 * spread - high))
@@ -156,7 +157,7 @@ def _split(contexts: DataFrame, spread: int, earlier_only: bool) -> tuple[DataFr
                 "half.high",
             )
         )
-    return stored(reduce(DataFrame.unionByName, few)), reduce(DataFrame.unionByName, decided)
+    return reduce(DataFrame.unionByName, few), reduce(DataFrame.unionByName, decided)
 
 
 def remove_repeats(
