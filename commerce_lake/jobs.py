@@ -27,6 +27,7 @@ from commerce_lake.plans import (
     history,
     insights,
     models,
+    order_store as stores,
     quality,
     reviews,
     sales,
@@ -781,3 +782,11 @@ def order_drop_changes(spark: SparkSession, root: str) -> DataFrame:
     table.replace(read_raw(spark, root, "order_headers"))
     drop = read_parquet(spark, table_path(root, "order_headers_next"), schema)
     return changes.bring_up_to_date(table, drop, "order_id", f"{base}/changes")
+
+
+def order_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store orders, items, payments and reviews in matching parts and report how well they match."""
+    lake = Lake(spark, root)
+    store = stores.OrderStore(spark, lake_root(spark, root))
+    store.replace(lake.orders, lake.profile, lake.items, lake.payments, lake.reviews)
+    return store.audit()

@@ -51,11 +51,14 @@ def located_orders(orders: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
-def located_periods(orders: DataFrame, profile: DataFrame) -> DataFrame:
+def located_periods(orders: DataFrame, profile: DataFrame | None) -> DataFrame:
     """The narrow (order_id, location, period) base that facts join to.
 
-    A repeated order row stays repeated, so its facts count again.
+    A repeated order row stays repeated, so its facts count again. Orders that carry
+    their location already need no profile.
     """
+    if profile is None:
+        return orders.select("order_id", *LOCATION, *PERIOD)
     return (
         orders.select("order_id", "customer_id", *PERIOD)
         .join(profile.select("customer_id", *LOCATION), "customer_id")
@@ -63,7 +66,7 @@ def located_periods(orders: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
-def located(facts: DataFrame, orders: DataFrame, profile: DataFrame) -> DataFrame:
+def located(facts: DataFrame, orders: DataFrame, profile: DataFrame | None) -> DataFrame:
     """Fact rows with the location and period of every matching order row."""
     return facts.join(located_periods(orders, profile), "order_id")
 
@@ -107,11 +110,12 @@ def category_sales(
 
     ``ordered=False`` skips the final sort for callers that aggregate further.
     """
-    with_category = items.select("order_id", "product_id").join(
+    # The orders come first: items and orders may be stored side by side.
+    with_category = located(items.select("order_id", "product_id"), orders, profile).join(
         products.select("product_id", "product_category_name"), "product_id"
     )
     return mart(
-        located(with_category, orders, profile),
+        with_category,
         ["product_category_name"],
         {"units_sold": F.count(F.lit(1))},
         largest_first="units_sold" if ordered else None,
@@ -164,12 +168,14 @@ def status_counts(located_rows: DataFrame, late: Column, early: Column, on_time:
     )
 
 
-def delivery_status_mix(orders: DataFrame, profile: DataFrame) -> DataFrame:
+def delivery_status_mix(orders: DataFrame, profile: DataFrame | None) -> DataFrame:
     """Shares of order rows whose status text says delivered, late or early."""
     status = F.col("order_status")
-    base = orders.select("customer_id", "order_status", *PERIOD).join(
-        profile.select("customer_id", *LOCATION), "customer_id"
-    )
+    base = orders
+    if profile is not None:
+        base = orders.select("customer_id", "order_status", *PERIOD).join(
+            profile.select("customer_id", *LOCATION), "customer_id"
+        )
     return status_counts(
         base,
         late=status == "late_delivery",
@@ -183,7 +189,7 @@ def build_marts(
     items: DataFrame,
     payments: DataFrame,
     products: DataFrame,
-    profile: DataFrame,
+    profile: DataFrame | None,
     reviews: DataFrame,
 ) -> dict[str, DataFrame]:
     """The seven marts from silver tables, keyed by mart name in build order."""
