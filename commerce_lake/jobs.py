@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_lake.plans import (
+    active_buyers as activity,
     baskets,
     changes,
     cities,
@@ -38,7 +39,7 @@ from commerce_lake.plans import layers
 from commerce_lake.schemas import RAW_TABLES
 from commerce_lake.session import cut_lineage, lake_root
 from commerce_lake.sources import catalog, read_parquet, read_raw, table_path, write_partitioned
-from commerce_lake.streaming import ingest, merge
+from commerce_lake.streaming import ingest, merge, unpaid
 from commerce_lake.streaming import marts as stream_marts
 
 
@@ -790,3 +791,17 @@ def order_store(spark: SparkSession, root: str) -> DataFrame:
     store = stores.OrderStore(spark, lake_root(spark, root))
     store.replace(lake.orders, lake.profile, lake.items, lake.payments, lake.reviews)
     return store.audit()
+
+
+def unpaid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose payment did not arrive within 72 hours, from the order and payment notice feeds."""
+    data, checkpoint = _stream_dirs(spark, root, "unpaid_orders")
+    return unpaid.unpaid_orders(spark, root, data, checkpoint)
+
+
+def active_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary of buyers per region and day, and count active buyers from these alone."""
+    lake = Lake(spark, root)
+    path = layers.layer_path(lake_root(spark, root), "gold", "daily_buyers")
+    write_partitioned(activity.daily_buyers(lake.located_orders, lake.profile), path, gold.PERIOD)
+    return activity.active_buyers(spark.read.schema(activity.SUMMARY).parquet(path))

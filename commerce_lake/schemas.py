@@ -101,6 +101,13 @@ PRODUCT_CATEGORY_TRANSLATION = _schema(
     ("product_category_name_english", S),
 )
 
+# Feed of the payment provider; not part of the raw drop.
+PAYMENT_NOTICES = _schema(
+    ("order_id", S),
+    ("paid_at", TS),
+    ("received_at", TS),
+)
+
 # The nine raw tables in ingest order, by their stored names.
 RAW_TABLES: dict[str, StructType] = {
     "order_headers": ORDER_HEADERS,
