@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commerce_lake.plans import (
     active_buyers as activity,
+    allocation,
     baskets,
     changes,
     cities,
@@ -805,3 +806,9 @@ def active_buyers(spark: SparkSession, root: str) -> DataFrame:
     path = layers.layer_path(lake_root(spark, root), "gold", "daily_buyers")
     write_partitioned(activity.daily_buyers(lake.located_orders, lake.profile), path, gold.PERIOD)
     return activity.active_buyers(spark.read.schema(activity.SUMMARY).parquet(path))
+
+
+def payment_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's payments split among its items to the cent, to report money received by category or seller."""
+    lake = Lake(spark, root)
+    return allocation.payment_allocation(lake.payments, lake.items)
