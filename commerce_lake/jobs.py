@@ -22,6 +22,7 @@ from commerce_lake.plans import (
     coverage,
     customers,
     delivery,
+    erasure,
     facts,
     forecast,
     geo,
@@ -812,3 +813,14 @@ def payment_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Each order's payments split among its items to the cent, to report money received by category or seller."""
     lake = Lake(spark, root)
     return allocation.payment_allocation(lake.payments, lake.items)
+
+
+def erase_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Store a lake without the persons of ``erasure_requests`` and report what each dataset lost.
+
+    The lake lies apart from the one that other jobs rebuild from the same raw drop, which
+    still holds these persons. ``erasure.erase_persons`` works on any stored lake.
+    """
+    lake = f"{lake_root(spark, root)}/without_erased"
+    layers.medallion_refresh(spark, root, lake)
+    return erasure.erase_persons(spark, lake, spark.read.parquet(table_path(root, "erasure_requests")))

@@ -99,6 +99,14 @@ class Progress:
         self.done[key] = n
         return n
 
+    def run_all(self, layer: str, steps: dict[str, Callable[[], int]]) -> dict[str, int]:
+        """Like :meth:`run` for many quick steps, which are recorded together."""
+        if not all((layer, name) in self.done for name in steps):
+            rows = [(layer, name, step()) for name, step in steps.items()]
+            self._write(rows, "append")
+            self.done |= {(layer, name): n for _, name, n in rows}
+        return {name: self.done[layer, name] for name in steps}
+
     def finish(self) -> None:
         self._write([("_run", "complete", 0)], "append")
 
