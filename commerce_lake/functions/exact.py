@@ -50,8 +50,8 @@ def line_total(price: Column | str, freight: Column | str) -> Column:
 
 
 def _units(c: Column) -> Column:
-    # An exact decimal as a whole number of millionths.
-    return (exact(c) * F.lit(_SCALE)).cast(_UNITS)
+    # An exact decimal or an integer as a whole number of millionths.
+    return (c.cast(MONEY) * F.lit(_SCALE)).cast(_UNITS)
 
 
 def _floor_div(a: Column, b: Column) -> Column:

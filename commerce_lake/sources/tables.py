@@ -103,7 +103,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     except Exception:
         log.error("could not read dataset at %s", path)
         raise
-    if schema is not None:
+    if schema is not None and df.schema != schema:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
 
