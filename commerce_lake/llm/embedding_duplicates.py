@@ -1,11 +1,16 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
 Each tree cuts the vectors in two at the middle of a random projection, again and
-again; vectors close to a cut go to both sides. Vectors are compared within leaves,
-by exact cosine, and the links of all trees are united into groups. Cuts also go
-through large groups, whose members then miss each other in many leaves. So links
-are counted afterwards, between all members of each group: a large group is dealt
-into parts, and each pair of parts is compared on its own.
+again; vectors close to a cut go to both sides. The first cuts are fitted on one
+sample; leaves that are still too full then get further cuts, each fitted on a sample
+of its own leaf, so leaves stay small however large the table is. Vectors are compared
+within leaves, by exact cosine, and the links of all trees are united into groups.
+
+Cuts also go through large groups, whose members then miss each other in many leaves.
+So links are counted afterwards, between all members of each group. In a large group,
+vectors within half the permitted angle of its centre are all linked with each other
+and need no comparison. The others are dealt into parts, and each pair of parts is
+compared on its own.
 """
 
 from __future__ import annotations
@@ -26,6 +31,11 @@ TREES = 10
 LEAF = 256
 #: Distinct vectors that the cuts are fitted on, at most.
 SAMPLE = 50_000
+#: A leaf with more vectors than this is cut again, into about 2**MORE_CUTS leaves.
+FULL_LEAF = 16 * LEAF
+MORE_CUTS = 4
+#: Vectors of a leaf or group that its cuts or centre are fitted on, about.
+LOCAL_SAMPLE = 1_000
 #: Share of a node's vectors on each side of its cut that go to both sides.
 SPILL = 0.05
 #: Values of the vectors that a part of a group holds, about.
@@ -59,12 +69,15 @@ def grow(sample: np.ndarray, depth: int, seed: int, spill: float = SPILL) -> Tre
 
 
 def leaves(tree: Tree, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, leaf) pairs; a row near a cut has several leaves."""
+    """(row, leaf) pairs; a row near a cut has several leaves.
+
+    Where a cut falls on a value that many rows share, those rows go to one side only.
+    """
     row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
     projected = vectors @ tree.directions
     for level, (low, high) in enumerate(zip(tree.low, tree.high)):
         p = projected[row, level]
-        left, right = p <= high[node], p >= low[node]
+        left, right = (p <= high[node]) & ((low < high)[node] | (p < low[node])), p >= low[node]
         row = np.concatenate([row[left], row[right]])
         node = np.concatenate([2 * node[left], 2 * node[right] + 1])
     return row, node
@@ -82,6 +95,70 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, value) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _sampled(n: str) -> Column:
+    """About ``LOCAL_SAMPLE`` of ``n`` rows, chosen by their id."""
+    return F.pmod(F.xxhash64("id", F.lit("sample")), F.col(n)) < LOCAL_SAMPLE
+
+
+def _fit_leaf(table: pa.Table) -> pa.Table:
+    leaf = table["leaf"][0].as_py()
+    tree = grow(unit(table["vector"].combine_chunks()), MORE_CUTS, leaf % 2**63)
+    return pa.table({"leaf": [leaf], "low": [np.concatenate(tree.low)], "high": [np.concatenate(tree.high)]})
+
+
+def _cut_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    levels = np.cumsum(2 ** np.arange(MORE_CUTS - 1))
+    for batch in batches:
+        leaf = batch["leaf"].to_numpy()
+        for old in np.unique(leaf).tolist():
+            part = batch.filter(pa.array(leaf == old))
+            x = unit(part["vector"])
+            directions = np.random.default_rng(old % 2**63).normal(size=(x.shape[1], MORE_CUTS))
+            low, high = (np.split(np.array(part[side][0].as_py()), levels) for side in ("low", "high"))
+            row, node = leaves(Tree(directions, low, high), x)
+            some = part.take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([some["id"], some["vector"], pa.array(np.full(len(row), old)), pa.array(node)], names=["id", "vector", "leaf", "node"])
+
+
+def cut_full_leaves(pieces: DataFrame) -> DataFrame:
+    """(id, vector, leaf) with leaves of more than ``FULL_LEAF`` vectors cut again until they are small.
+
+    Vectors that no cut can tell apart stay in one leaf.
+    """
+    done, rounds = [], None
+    while True:
+        full = cut_lineage(pieces.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > FULL_LEAF))
+        largest = full.agg(F.max("n")).first()[0] or 0
+        if rounds is None:
+            rounds = 2 + int(np.log2(max(largest / LEAF, 1)) / (MORE_CUTS - 1))
+        if not largest or not rounds:
+            break
+        rounds -= 1
+        done.append(pieces.join(full, "leaf", "left_anti").select("id", "vector", "leaf"))
+        large = pieces.join(full, "leaf")
+        cuts = large.where(_sampled("n")).groupBy("leaf").applyInArrow(_fit_leaf, "leaf long, low array<double>, high array<double>")
+        cut = large.select("id", "vector", "leaf").join(cuts, "leaf").mapInArrow(_cut_leaves, "id long, vector array<double>, leaf long, node long")
+        pieces = cut_lineage(cut.select("id", "vector", F.xxhash64("leaf", "node").alias("leaf")))
+    for small in done:
+        pieces = pieces.union(small)
+    return pieces
+
+
+def _near_centre(members: DataFrame, at_least: float) -> DataFrame:
+    """``members`` of large groups with ``near``: within half the permitted angle of the group's centre."""
+
+    def centre(table: pa.Table) -> pa.Table:
+        mean = unit(table["vector"].combine_chunks()).mean(0)
+        return pa.table({"component": table["component"][:1], "centre": [mean / max(np.linalg.norm(mean), 1e-300)]})
+
+    centres = members.where(_sampled("n")).groupBy("component").applyInArrow(centre, "component long, centre array<double>")
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+    cosine = F.try_divide(total(F.zip_with("vector", "centre", lambda x, y: x * y)), F.sqrt(total(F.transform("vector", lambda x: x * x))))
+    # a little inside the bound, so that rounding cannot link a pair below it
+    near = cosine.between(np.cos(np.arccos(at_least) / 2) + 1e-9, 2.0)
+    return members.join(centres, "component", "left").withColumn("near", F.coalesce(near, F.lit(False))).drop("centre")
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, at_least: float = 0.9, key: str = "vec_id", vector: str = "embedding", seed: int = 5
 ) -> DataFrame:
@@ -166,25 +243,38 @@ def near_duplicate_vectors(
                 links[some] += near @ copies[others]
         return pa.table({"id": table["id"], "links": links.astype(np.int64)})
 
-    planted = distinct.select("id", "vector").mapInArrow(plant, "id long, vector array<double>, leaves array<long>")
-    found = planted.select("id", "vector", F.explode("leaves").alias("leaf")).groupBy("leaf").applyInArrow(compare, "id long, linked long")
+    planted = cut_lineage(distinct.select("id", "vector").mapInArrow(plant, "id long, vector array<double>, leaves array<long>"))
+    pieces = cut_full_leaves(planted.select("id", "vector", F.explode("leaves").alias("leaf")))
+    found = pieces.groupBy("leaf").applyInArrow(compare, "id long, linked long")
     groups = connected_components(found).withColumnRenamed("node", "id")
     members = distinct.select("id", "copies", "vector").join(groups, "id")
-    large = (
-        members.groupBy("component")
-        .agg(F.ceil(F.sum(F.size("vector")) / PART_VALUES).cast("int").alias("parts"))
-        .where("parts > 1")
-    )
+    sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.sum(F.size("vector")).alias("values"))
+    large = F.broadcast(sizes.where(F.col("values") > PART_VALUES))
     # small groups are packed, a sixteenth of a part at a time
     packs = 1 + 16 * values // PART_VALUES
+    packed = members.join(large, "component", "left_anti").select(
+        "id", "copies", "vector", "component", F.pmod(F.xxhash64("component"), F.lit(packs)).alias("pack"), *[F.lit(-1).alias(c) for c in ("part", "other")]
+    )
+    placed = cut_lineage(_near_centre(members.join(large, "component"), at_least))
+    parts = lambda near: F.ceil(F.coalesce(F.sum(F.when(near, F.size("vector"))), F.lit(0)) / PART_VALUES).cast("int")
+    split = placed.groupBy("component").agg(
+        parts(~F.col("near")).alias("far_parts"), parts(F.col("near")).alias("near_parts"), F.sum(F.when(F.col("near"), F.col("copies"))).alias("near_copies")
+    )
+    placed = placed.join(F.broadcast(split), "component")
+    # far members meet all parts, near ones only the parts of far members
+    far, near, part = F.col("far_parts"), F.col("near_parts"), F.xxhash64("id")
+    meets = F.when(~F.col("near"), F.sequence(F.lit(0), far + near - 1)).when(far > 0, F.sequence(F.lit(0), far - 1))
+    dealt = placed.select(
+        "id", "copies", "vector", "component", F.col("component").alias("pack"),
+        F.when(F.col("near"), far + F.pmod(part, near)).otherwise(F.pmod(part, far)).cast("int").alias("part"),
+        F.explode(meets).alias("other"),
+    )
     links = (
-        members.join(F.broadcast(large), "component", "left")
-        .withColumn("pack", F.coalesce(F.when(F.col("parts") > 1, F.col("component")), F.pmod(F.xxhash64("component"), F.lit(packs))))
-        .withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), "parts").cast("int"), F.lit(-1)))
-        .withColumn("other", F.explode(F.coalesce(F.sequence(F.lit(0), F.col("parts") - 1), F.array(F.lit(-1)))))
+        packed.union(dealt)
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other"), "length": F.size("vector")})
         .groupBy("length", "pack", "low", "high")
         .applyInArrow(count_links, "id long, links long")
+        .union(placed.where("near").select("id", F.col("near_copies") - F.col("copies")))
         .groupBy("id")
         .agg(F.sum("links").alias("links"))
     )

@@ -214,6 +214,33 @@ def test_every_link_of_a_large_group_of_near_copies_counts(spark, monkeypatch):
         assert got.sum() >= 0.999 * want.sum() and (got <= want).all()
 
 
+def test_full_leaves_are_cut_again(spark, monkeypatch):
+    """Pairs of near copies are found although the first trees leave everything in one leaf; copies in direction end."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 16))
+    x = np.concatenate([x, x + rng.normal(size=x.shape) * 0.15, x[0] * 2.0 ** np.arange(1, 301)[:, None]])
+    table = pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)})
+    for name, value in {"SAMPLE": 4, "LEAF": 32, "FULL_LEAF": 200, "LOCAL_SAMPLE": 150}.items():
+        monkeypatch.setattr(embedding_duplicates, name, value)
+    largest = []
+    cut = embedding_duplicates.cut_full_leaves
+
+    def measured(pieces):
+        out = cut(pieces)
+        largest.extend(r["count"] for r in out.groupBy("leaf").count().orderBy("count", ascending=False).collect())
+        return out
+
+    monkeypatch.setattr(embedding_duplicates, "cut_full_leaves", measured)
+    got = near_duplicate_vectors(spark.createDataFrame(table)).orderBy("vec_id").toArrow()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(1) - 1
+    links = got["n_links"].to_numpy()
+    assert (links <= want).all() and links.sum() >= 0.95 * want.sum()
+    assert (links[:3000] > 0).sum() >= 0.95 * (want[:3000] > 0).sum()
+    # only the 301 vectors of one direction, which no cut can part, may stay together
+    assert np.median(largest) <= 200 and max(largest) <= 600
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
