@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions import calendar_day_diff, hours_between
+from commerce_lake.operators.inner_products import largest_inner_products
 from commerce_lake.operators.ranking import dense_ids
 from commerce_lake.session import cut_lineage
 
@@ -325,7 +326,7 @@ def product_recommendations(
     """
     from pyspark.ml.recommendation import ALS
 
-    bought = (
+    bought = cut_lineage(
         items.select("order_id", "product_id")
         .join(orders.select("order_id", "customer_id").distinct(), "order_id")
         .join(profile.select("customer_id", "customer_unique_id"), "customer_id")
@@ -348,24 +349,14 @@ def product_recommendations(
         coldStartStrategy="drop",
     )
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(k).select(
-        "_person", F.posexplode("recommendations").alias("_pos", "_rec")
-    ).select(
-        "_person",
+    owned = ratings.groupBy("_person", "customer_unique_id").agg(F.collect_list("product_id").alias("_owned"))
+    tastes = model.userFactors.withColumnRenamed("id", "_person").join(owned, "_person").drop("_person")
+    traits = model.itemFactors.withColumnRenamed("id", "_product").join(products, "_product")
+    best = largest_inner_products(tastes, traits.select(F.col("product_id").alias("item"), "features"), k)
+    return best.select("customer_unique_id", "_owned", F.posexplode("best").alias("_pos", "_rec")).select(
+        "customer_unique_id",
         (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_rec._product").alias("_product"),
-        F.col("_rec.rating").alias("score"),
-    )
-    owned = ratings.select("_person", "_product", F.lit(True).alias("_owned"))
-    return (
-        recs.join(owned, ["_person", "_product"], "left")
-        .join(persons, "_person")
-        .join(products, "_product")
-        .select(
-            "customer_unique_id",
-            "rank",
-            "product_id",
-            "score",
-            F.coalesce("_owned", F.lit(False)).alias("already_bought"),
-        )
+        F.col("_rec.item").alias("product_id"),
+        F.col("_rec.score").alias("score"),
+        F.array_contains("_owned", F.col("_rec.item")).alias("already_bought"),
     )
