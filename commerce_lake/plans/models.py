@@ -297,7 +297,8 @@ def customer_segments(rfm: DataFrame, k: int = 4) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    data = rfm.select(
+    # Scaling, clustering and the result all read these rows.
+    data = cut_lineage(rfm).select(
         "*",
         F.log1p(F.col("recency_days").cast("double")).alias("_r"),
         F.log1p(F.col("frequency").cast("double")).alias("_f"),

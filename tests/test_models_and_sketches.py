@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commerce_lake import jobs
+from commerce_lake.plans import models
 from commerce_lake.schemas import RAW_TABLES
 from tests.conftest import data_dir
 
@@ -145,6 +146,23 @@ def test_customer_segments_cover_every_person_once(spark):
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
 
 
+def test_customer_segments_work_out_their_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(days):
+        read.add(1)
+        return days
+
+    rfm = spark.range(40).select(
+        F.col("id").cast("string").alias("customer_unique_id"),
+        F.udf(noted, "int")(F.col("id").cast("int")).alias("recency_days"),
+        (F.col("id") % 3 + 1).alias("frequency"),
+        (F.col("id") * 2.5).alias("monetary"),
+    )
+    assert len(models.customer_segments(rfm).collect()) == 40
+    assert read.value == 40
+
+
 def test_recommendations_rank_products_per_person(spark):
     root = data_dir(ROOT)
     recs = jobs.product_recommendations(spark, root)
