@@ -26,7 +26,7 @@ def mart_coverage(spark: SparkSession, lake: str) -> DataFrame:
     """Per stored mart: silver rows, rows lost in its joins, rows added by repeated orders, and rows counted.
 
     ``consistent`` is false for a mart that is stale or damaged: its counts are
-    not what its silver rows give. Rows are folded to one per order before any join.
+    not what its silver rows give. Rows are folded to one per order before they meet the orders.
     """
     orders, items = read_silver(spark, lake, "orders"), read_silver(spark, lake, "order_items")
     customers = read_silver(spark, lake, "customers").select("customer_id", F.lit(1).alias("times"))
@@ -37,12 +37,20 @@ def mart_coverage(spark: SparkSession, lake: str) -> DataFrame:
     def per_order(facts: DataFrame) -> DataFrame:
         return facts.groupBy("order_id").agg(F.count(F.lit(1)).alias("rows")).join(times, "order_id", "left")
 
-    sold = items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("rows")).join(products, "product_id", "left")
+    sold = (
+        items.join(products, "product_id", "left")
+        .groupBy("order_id")
+        .agg(F.count("known").alias("known"), F.count_if(F.col("known").isNull()).alias("unknown"))
+        .join(times, "order_id", "left")
+    )
+    # Items of unknown products are lost whether or not their order is known.
+    no_times = F.lit(None).cast("bigint").alias("times")
+    by_product = F.array(F.struct(F.col("known").alias("rows"), "times"), F.struct(F.col("unknown").alias("rows"), no_times))
     sources = {
         "orders_by_location": orders.groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("rows"))
         .join(customers, "customer_id", "left"),
-        "category_sales": sold.join(times, "order_id", "left").select("rows", F.when(F.col("known"), F.col("times")).alias("times")),
+        "category_sales": sold.select(F.inline(by_product)),
         "payment_mix": per_order(read_silver(spark, lake, "payments")),
         "review_distribution": per_order(read_silver(spark, lake, "reviews").where("review_id IS NOT NULL")),
     }

@@ -1,7 +1,9 @@
 """Bronze, silver and gold builds on disk: audits, read-back, reruns and resumed runs."""
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from commerce_lake import jobs
@@ -71,6 +73,22 @@ def test_rebuild_removes_stale_partitions(spark, scratch):
     assert multiset(spark.read.parquet(path).select("year", "month", "n")) == [(2020, 1, 5)]
 
 
+def test_marts_share_located_orders_and_ids_are_stored_compactly(spark, scratch, monkeypatch):
+    lake, plans, write = f"{scratch}/lake", [], layers.write_mart
+    layers.bronze_ingest(spark, data_dir(ROOT), lake)
+    layers.silver_build(spark, lake)
+
+    def noted(name, df, path):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(name, df, path)
+
+    monkeypatch.setattr(layers, "write_mart", noted)
+    layers.gold_build(spark, lake)
+    assert len(plans) == 7 and all("InMemoryRelation" in plan for plan in plans)
+    file = pq.ParquetFile(next(Path(lake, "silver", "order_items").glob("*.parquet")))
+    assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_discover_tables_registers_and_describes(spark):
     root = data_dir("sf0.001")
     described = jobs.discover_tables(spark, root)
