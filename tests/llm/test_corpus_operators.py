@@ -122,6 +122,25 @@ def test_a_banner_in_all_texts_is_not_sorted_at_once(spark, monkeypatch, module,
     assert sorted(remove(docs).collect()) == want
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_passages, lambda docs: remove_repeated_strings(docs, length=40)])
+def test_a_banner_in_all_texts_does_not_move_the_texts_twice(spark, monkeypatch, remove):
+    rng = random.Random(9)
+    banner = " ".join(f"b{i}" for i in range(20))
+    rows = [(i, f"{' '.join(rng.choices(WORDS, k=9))} {banner} {' '.join(rng.choices(WORDS, k=9))}") for i in range(100)]
+    plans, store = [], repeats.stored
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(repeats, "GROUP_CONTEXTS", 20)
+    monkeypatch.setattr(repeats, "stored", watched)
+    assert remove(spark.createDataFrame(rows, "doc_id long, text string")).count() == 100
+    # only the last step may join the texts with what was found
+    assert any("MapInArrow" in p for p in plans)
+    assert not any("Join" in p.partition("MapInArrow")[2] for p in plans)
+
+
 def test_suffix_array_sorts_suffixes():
     rng = random.Random(1)
     for _ in range(500):
